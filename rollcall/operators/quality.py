@@ -134,3 +134,58 @@ def voter_timelines(history: DataFrame) -> DataFrame:
         F.coalesce("counties", F.lit(0)).cast("bigint").alias("counties"),
         (F.col("_r1") - F.col("_r0") + 1 - F.col("snapshots")).cast("bigint").alias("gaps"),
     )
+
+
+# --- Reference SQL ------------------------------------------------------------------------
+# The same results in plain SQL over a view ``register_rows``, for the tests.
+
+_ALL = ", ".join(SOURCE_COLUMNS)
+
+SNAPSHOT_PROFILE_SQL = """
+WITH k AS (SELECT snapshot_date, ncid, count(*) AS c FROM register_rows GROUP BY ALL)
+SELECT r.snapshot_date, count(*) AS rows,
+  count(*) FILTER (WHERE status_cd = 'A') AS active,
+  count(*) FILTER (WHERE status_cd = 'A' AND precinct_abbrv IS NOT NULL
+                   AND race_code IS NOT NULL) AS eligible,
+  count(DISTINCT r.ncid) AS distinct_ncids,
+  count(*) FILTER (WHERE r.ncid IS NULL) AS null_ncid,
+  count(*) FILTER (WHERE k.c > 1) AS repeated_key_rows,
+  count(*) FILTER (WHERE precinct_abbrv IS NULL) AS null_precinct,
+  count(*) FILTER (WHERE precinct_abbrv = ' ') AS blank_precinct,
+  count(*) FILTER (WHERE race_code = ' ') AS blank_race,
+  count(*) FILTER (WHERE birth_year IS NULL) AS null_birth_year
+FROM register_rows r LEFT JOIN k ON k.snapshot_date = r.snapshot_date AND k.ncid = r.ncid
+GROUP BY r.snapshot_date
+"""
+
+DUPLICATE_NCIDS_SQL = f"""
+SELECT snapshot_date, ncid, count(*) AS rows, count(DISTINCT precinct_abbrv) AS distinct_precincts,
+  count(DISTINCT ({_ALL})) = 1 AS exact
+FROM register_rows WHERE ncid IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+COUNTY_NAME_CONFLICTS_SQL = """
+WITH s AS (SELECT snapshot_date, county_id, county_desc, count(*) AS rows FROM register_rows
+           WHERE county_id IS NOT NULL AND county_desc IS NOT NULL GROUP BY ALL)
+SELECT * FROM s WHERE (snapshot_date, county_id) IN (
+  SELECT (snapshot_date, county_id) FROM s GROUP BY ALL HAVING count(*) > 1)
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT snapshot_date, {_ALL}, count(*) AS copies FROM register_rows GROUP BY ALL
+HAVING count(*) > 1
+"""
+
+VOTER_TIMELINES_SQL = """
+WITH d AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS r
+           FROM (SELECT DISTINCT snapshot_date FROM register_rows)),
+p AS (SELECT ncid, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
+        count(DISTINCT snapshot_date) AS snapshots,
+        count(DISTINCT snapshot_date) FILTER (WHERE status_cd = 'A' AND precinct_abbrv IS NOT NULL
+          AND race_code IS NOT NULL) AS eligible_snapshots,
+        count(DISTINCT county_id) AS counties
+      FROM register_rows WHERE ncid IS NOT NULL GROUP BY ncid)
+SELECT p.ncid, first_seen, last_seen, snapshots, eligible_snapshots, counties,
+  d1.r - d0.r + 1 - snapshots AS gaps
+FROM p JOIN d d0 ON d0.snapshot_date = first_seen JOIN d d1 ON d1.snapshot_date = last_seen
+"""

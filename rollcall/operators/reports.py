@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import generation
-from rollcall.operators.changes import eligible
+from rollcall.operators.changes import CHANGE_ROWS_SQL, PAIRS_AND_ELIGIBLE_SQL, eligible
+from rollcall.operators.current import (
+    _GENERATION_SQL,
+    BUSIEST_COUNTY_SQL,
+    CURRENT_VIEW_SQL,
+    SEGMENT_VIEW_SQL,
+)
 from rollcall.schema import DIMENSIONS
 
 
@@ -106,8 +112,12 @@ def precinct_change_rates(changes: DataFrame, history: DataFrame) -> DataFrame:
         F.count_if(F.col("moved_counties") | F.col("moved_precints")).alias("moved_in"),
     )
     sizes = (
-        eligible(history.join(ch.select(F.col("delta_date").alias("snapshot_date")).distinct().hint("broadcast"), "snapshot_date", "left_semi"))
-        .groupBy(F.col("snapshot_date").alias("_d"), F.col("county_id").alias("_c"), F.col("precinct_abbrv").alias("_p"))
+        eligible(history)
+        .groupBy(
+            F.col("snapshot_date").alias("_d"),
+            F.col("county_id").alias("_c"),
+            F.col("precinct_abbrv").alias("_p"),
+        )
         .agg(_count().alias("eligible"))
     )
     j = ch.join(
@@ -167,9 +177,117 @@ def change_volume_anomalies(changes: DataFrame, delta_dates: DataFrame) -> DataF
     filled = grid.join(counts, ["county_id", "delta_date"], "left").withColumn(
         "changes", F.coalesce("changes", F.lit(0)).cast("bigint")
     )
+    # Per-county sums over the dates, as exact integers: n, sum and sum of squares. Then
+    # z = (n*c - sum) / sqrt(n*sumsq - sum^2), and |z| > 2 is decided without rounding as
+    # (n*c - sum)^2 > 4 * (n*sumsq - sum^2).
     w = Window.partitionBy("county_id")
-    mean = F.avg("changes").over(w)
-    std = F.stddev_pop("changes").over(w)
-    out = filled.select("county_id", "delta_date", "changes", mean.alias("mean"), std.alias("stddev"))
-    z = F.when(F.col("stddev") != 0, (F.col("changes") - F.col("mean")) / F.col("stddev"))
-    return out.withColumn("z", z).withColumn("anomalous", F.abs(F.col("z")) > 2)
+    c = F.col("changes").cast("decimal(38,0)")
+    n = F.count(F.lit(1)).over(w).cast("decimal(38,0)")
+    total = F.sum(c).over(w)
+    squares = F.sum(c * c).over(w)
+    out = filled.select(
+        "county_id", "delta_date", "changes",
+        n.alias("_n"), total.alias("_s"), squares.alias("_q"),
+    )
+    dev = F.col("_n") * F.col("changes") - F.col("_s")
+    spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
+    return out.select(
+        "county_id",
+        "delta_date",
+        "changes",
+        (F.col("_s").cast("double") / F.col("_n").cast("double")).alias("mean"),
+        F.sqrt(spread.cast("double")).alias("_root"),
+        (F.sqrt(spread.cast("double")) / F.col("_n").cast("double")).alias("stddev"),
+        dev.alias("_dev"),
+        spread.alias("_spread"),
+    ).select(
+        "county_id",
+        "delta_date",
+        "changes",
+        "mean",
+        "stddev",
+        F.when(F.col("_spread") != 0, F.col("_dev").cast("double") / F.col("_root")).alias("z"),
+        F.when(F.col("_spread") != 0, F.col("_dev") * F.col("_dev") > 4 * F.col("_spread")).alias(
+            "anomalous"
+        ),
+    )
+
+
+# --- Reference SQL ------------------------------------------------------------------------
+# The same results in plain SQL over a view ``register_rows``, for the tests.
+
+
+COUNTY_DELTA_DAYS_SQL = f"""
+SELECT delta_date AS delta_day, count(*) AS freq FROM ({CHANGE_ROWS_SQL})
+WHERE county_id = {BUSIEST_COUNTY_SQL} GROUP BY ALL
+"""
+
+PRECINCT_DELTA_DAYS_SQL = f"""
+WITH d AS ({CHANGE_ROWS_SQL}),
+p AS (SELECT precinct_abbrv FROM d WHERE county_id = {BUSIEST_COUNTY_SQL}
+      AND precinct_abbrv IS NOT NULL
+      GROUP BY ALL ORDER BY count(*) DESC, precinct_abbrv LIMIT 1)
+SELECT delta_date AS delta_day, count(*) AS freq FROM d
+WHERE county_id = {BUSIEST_COUNTY_SQL} AND precinct_abbrv = (SELECT precinct_abbrv FROM p)
+GROUP BY ALL
+"""
+
+BUSIEST_PRECINCT_SQL = f"""(
+  SELECT precinct_abbrv FROM ({CURRENT_VIEW_SQL}) WHERE county_id = {BUSIEST_COUNTY_SQL}
+  GROUP BY ALL ORDER BY count(*) DESC, precinct_abbrv LIMIT 1)"""
+
+PRECINCT_STATS_SQL = f"""
+SELECT count(*) AS freq, generation, party, has_phone, race, ethnicity FROM ({SEGMENT_VIEW_SQL})
+WHERE county_id = {BUSIEST_COUNTY_SQL} AND precinct_id = {BUSIEST_PRECINCT_SQL}
+GROUP BY ALL
+"""
+
+STATS_JSON_RECORDS_SQL = f"""
+SELECT CAST(json_object('freq', freq, 'generation', generation, 'party', party,
+  'has_phone', has_phone, 'race', race, 'ethnicity', ethnicity) AS VARCHAR) AS json
+FROM ({PRECINCT_STATS_SQL})
+"""
+
+ALL_PRECINCT_STATS_SQL = f"""
+SELECT county_id, precinct_id, generation, party, has_phone, race, ethnicity, count(*) AS freq
+FROM ({SEGMENT_VIEW_SQL}) GROUP BY ALL
+"""
+
+PRECINCT_CHANGE_RATES_SQL = f"""
+WITH d AS ({CHANGE_ROWS_SQL}),
+c AS (SELECT delta_date, county_id, precinct_abbrv, count(*) AS changes,
+        count(*) FILTER (WHERE new_registration) AS new_registrations,
+        count(*) FILTER (WHERE moved_counties OR moved_precints) AS moved_in
+      FROM d GROUP BY ALL),
+e AS (SELECT snapshot_date, county_id, precinct_abbrv, count(*) AS eligible FROM register_rows
+      WHERE status_cd = 'A' AND precinct_abbrv IS NOT NULL AND race_code IS NOT NULL GROUP BY ALL)
+SELECT c.*, e.eligible, CAST(c.changes AS DOUBLE) / e.eligible AS rate
+FROM c JOIN e ON e.snapshot_date = c.delta_date AND e.county_id IS NOT DISTINCT FROM c.county_id
+  AND e.precinct_abbrv = c.precinct_abbrv
+"""
+
+COHORT_TRENDS_SQL = f"""
+SELECT snapshot_date, county_id, {_GENERATION_SQL} AS generation, count(*) AS voters
+FROM register_rows
+WHERE status_cd = 'A' AND precinct_abbrv IS NOT NULL AND race_code IS NOT NULL
+GROUP BY ALL
+"""
+
+NEW_REGISTRATION_PROFILE_SQL = f"""
+SELECT delta_date, county_id, {_GENERATION_SQL} AS generation, count(*) AS freq
+FROM ({CHANGE_ROWS_SQL}) WHERE new_registration GROUP BY ALL
+"""
+
+CHANGE_VOLUME_ANOMALIES_SQL = PAIRS_AND_ELIGIBLE_SQL + f""",
+d AS (SELECT * FROM ({CHANGE_ROWS_SQL})),
+dd AS (SELECT snapshot_date AS delta_date FROM pairs WHERE prev_date IS NOT NULL),
+cc AS (SELECT DISTINCT county_id FROM d WHERE county_id IS NOT NULL),
+g AS (SELECT cc.county_id, dd.delta_date, (SELECT count(*) FROM d WHERE d.county_id = cc.county_id
+        AND d.delta_date = dd.delta_date) AS changes FROM cc, dd),
+s AS (SELECT *, avg(changes) OVER (PARTITION BY county_id) AS mean,
+        stddev_pop(changes) OVER (PARTITION BY county_id) AS stddev FROM g)
+SELECT county_id, delta_date, changes, mean, stddev,
+  CASE WHEN stddev <> 0 THEN (changes - mean) / stddev END AS z,
+  abs(CASE WHEN stddev <> 0 THEN (changes - mean) / stddev END) > 2 AS anomalous
+FROM s
+"""
