@@ -52,7 +52,7 @@ def drop_trailing_cr(text: Column) -> Column:
 def unquote(field: Column) -> Column:
     """A field wholly in double quotes loses them and doubled quotes become one."""
     quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    body = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+    body = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, body).otherwise(field)
 
 

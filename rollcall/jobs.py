@@ -20,8 +20,12 @@ from rollcall.operators import changes as ch
 from rollcall.operators import current as cur
 from rollcall.operators import quality as qa
 from rollcall.operators import reports as rp
+from rollcall.plans import ledger as lg
+from rollcall.plans import publish as pb
+from rollcall.plans import refresh as rf
 from rollcall.sources import catalog as cat
 from rollcall.sources import landed as ld
+from rollcall.session import new_run_dir
 from rollcall.sources.tables import latest_snapshot, load_history, load_table
 
 
@@ -297,3 +301,88 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def header_drift_check(spark: SparkSession, root: str) -> DataFrame:
     return ld.header_drift(load_table(spark, root, "landed_lines"))
+
+
+# --- publishing and refresh --------------------------------------------------------------
+
+
+
+def _warehouse(spark: SparkSession, label: str, warehouse: str | None) -> rf.RegisterWarehouse:
+    return rf.RegisterWarehouse(spark, warehouse or new_run_dir(spark, label))
+
+
+def _refresh(spark, root, wh, on_written=None) -> rf.RegisterRefresh:
+    return rf.RegisterRefresh(
+        wh,
+        base_history=_history(spark, root),
+        landed=load_table(spark, root, "landed_lines"),
+        catalog=load_table(spark, root, "snapshot_catalog"),
+        marks=load_table(spark, root, "build_marks"),
+        on_written=on_written,
+    )
+
+
+def pending_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """What a restarted refresh must still build, from the catalog and the existing marks."""
+    snapshots = cat.valid_snapshots(load_table(spark, root, "snapshot_catalog"))
+    return lg.pending_outputs(snapshots, lg.as_marks(load_table(spark, root, "build_marks")))
+
+
+def refresh_register(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Incremental refresh into ``warehouse`` (default: a fresh folder); one row per item built."""
+    return _refresh(spark, root, _warehouse(spark, "refresh", warehouse)).run()
+
+
+def refresh_after_stop(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """A refresh stopped right after its first write (before the mark), then resumed until it
+    builds nothing; returns the change table these runs published."""
+    wh = _warehouse(spark, "refresh-resume", warehouse)
+    state = {"stopped": False}
+
+    def stop_once(kind, for_date, prev_date):
+        if not state["stopped"]:
+            state["stopped"] = True
+            raise rf.RefreshStopped(f"stopped after writing {kind} {for_date}")
+
+    refresh = _refresh(spark, root, wh, on_written=stop_once)
+    refresh.run_until_done()
+    return wh.read_changes()
+
+
+def stage_landed_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Stage every landed file of a usable snapshot not yet in the history; returns the rows
+    added to the staged history (malformed lines go to the quarantine)."""
+    wh = _warehouse(spark, "stage", warehouse)
+    refresh = _refresh(spark, root, wh)
+    snapshots = cat.valid_snapshots(load_table(spark, root, "snapshot_catalog"))
+    staged_before = refresh.history().select("snapshot_date").distinct()
+    refresh.run_staging(snapshots)
+    staged = wh.staged_history()
+    if staged is None:
+        from rollcall.schema import HISTORY_SCHEMA
+
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return staged.join(F.broadcast(staged_before), "snapshot_date", "left_anti")
+
+
+def publish_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write the change set of every pair of the staged history that lacks a mark."""
+    wh = _warehouse(spark, "changes", warehouse)
+    if not wh.ledger.read().take(1):
+        wh.ledger.seed(load_table(spark, root, "build_marks"))
+    return rf.publish_pending_changes(_history(spark, root), wh)
+
+
+def publish_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the current register by county and precinct; returns it read back."""
+    wh = _warehouse(spark, "current", warehouse)
+    if not wh.ledger.read().take(1):
+        wh.ledger.seed(load_table(spark, root, "build_marks"))
+    return rf.publish_latest_current(_history(spark, root), wh).select(*pb.CURRENT_COLUMNS)
+
+
+def reload_published_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write the current register partitioned by county and precinct and read it back."""
+    location = (warehouse or new_run_dir(spark, "current")) + "/current"
+    pb.write_current(_current(spark, root), location)
+    return pb.read_current(spark, location)

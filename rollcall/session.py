@@ -34,19 +34,9 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def file_count(spark: SparkSession, path: str) -> int:
     """Number of data files Spark would read under ``path`` (0 when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
+    if not path_exists(spark, path):
         return 0
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            n += 1
-    return n
+    return len(spark.read.format("parquet").load(path).inputFiles())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

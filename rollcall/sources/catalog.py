@@ -29,7 +29,7 @@ def valid_snapshots(catalog: DataFrame) -> DataFrame:
         "dir_name",
         F.when(
             F.col("dir_name").rlike(DATE_NAME_PATTERN),
-            F.try_to_date(F.col("dir_name"), F.lit("yyyy-M-d")),
+            F.try_to_date(F.col("dir_name"), "yyyy-M-d"),
         ).alias("snapshot_date"),
         strip_tag(F.col("tag_text")).alias("tag"),
     ).filter(F.col("snapshot_date").isNotNull() & (F.col("tag") != ""))
@@ -62,3 +62,29 @@ def changed_snapshots(snapshots: DataFrame) -> DataFrame:
         .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("tag")))
         .drop("_prev")
     )
+
+
+# --- Reference SQL ------------------------------------------------------------------------
+# The same results in plain SQL over a view ``snapshot_catalog``, for the tests.
+
+VALID_SNAPSHOTS_SQL = r"""
+WITH v AS (
+  SELECT dir_name, CAST(try_strptime(dir_name, '%Y-%m-%d') AS DATE) AS snapshot_date,
+    regexp_replace(tag_text, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS tag
+  FROM snapshot_catalog WHERE regexp_full_match(dir_name, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+)
+SELECT snapshot_date, arg_min(tag, dir_name) AS tag FROM v
+WHERE snapshot_date IS NOT NULL AND tag <> '' GROUP BY snapshot_date
+"""
+
+SNAPSHOT_PAIRS_SQL = f"""
+SELECT * FROM (
+  SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+  FROM ({VALID_SNAPSHOTS_SQL})) WHERE prev_date IS NOT NULL
+"""
+
+CHANGED_SNAPSHOTS_SQL = f"""
+SELECT snapshot_date, tag FROM (
+  SELECT *, lag(tag) OVER (ORDER BY snapshot_date) AS prev_tag FROM ({VALID_SNAPSHOTS_SQL}))
+WHERE prev_tag IS NULL OR prev_tag <> tag
+"""

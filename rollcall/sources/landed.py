@@ -81,13 +81,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     data = decoded.filter(F.col("line_no") > 0).join(
         F.broadcast(positions), "dir_name", "left"
     )
-    fields = _split_fields(F.col("text"))
+    # Three projections: split once, pick each field once, then clean and type it. Keeping
+    # them apart lets common work be computed once and keeps generated code small.
+    split = data.withColumn("_fields", _split_fields(F.col("text")))
+    picked = split.select(
+        "dir_name",
+        "line_no",
+        "line",
+        "text",
+        "_n_fields",
+        F.size("_fields").alias("_size"),
+        *[
+            F.when(F.col(f"_pos_{name}") > 0, F.try_element_at("_fields", F.col(f"_pos_{name}")))
+            .alias(f"_raw_{name}")
+            for name in SOURCE_COLUMNS
+        ],
+    )
     values = {}
     valid_ints = []
     for name, _ in SOURCE_FIELDS:
-        pos = F.col(f"_pos_{name}")
-        raw = F.when(pos > 0, F.try_element_at(fields, pos))
-        value = null_if_empty(unquote(raw))
+        value = null_if_empty(unquote(F.col(f"_raw_{name}")))
         if name in INTEGER_COLUMNS:
             value, ok = strict_bigint(value)
             valid_ints.append((name, ok))
@@ -95,11 +108,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("text").isNull(), "byte not assigned in Windows-1252")
         .when(F.col("_n_fields").isNull(), "file has no header line")
-        .when(F.size(fields) != F.col("_n_fields"), "field count differs from header")
+        .when(F.col("_size") != F.col("_n_fields"), "field count differs from header")
     )
     for name, ok in valid_ints:
         reason = reason.when(~ok, f"{name} is not a bigint")
-    return data.select(
+    return picked.select(
         "dir_name",
         "line_no",
         "line",
