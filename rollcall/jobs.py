@@ -20,8 +20,10 @@ from rollcall.operators import changes as ch
 from rollcall.operators import current as cur
 from rollcall.operators import quality as qa
 from rollcall.operators import reports as rp
+from rollcall.operators import requests as rq
 from rollcall.plans import ledger as lg
 from rollcall.plans import publish as pb
+from rollcall.plans import extracts as ex
 from rollcall.plans import refresh as rf
 from rollcall.sources import catalog as cat
 from rollcall.sources import landed as ld
@@ -386,3 +388,92 @@ def reload_published_current(spark: SparkSession, root: str, warehouse: str | No
     location = (warehouse or new_run_dir(spark, "current")) + "/current"
     pb.write_current(_current(spark, root), location)
     return pb.read_current(spark, location)
+
+
+# --- extracts and request batches --------------------------------------------------------
+
+
+def _materialized_changes(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Change rows of the whole history written once to ``folder`` and read back, so that
+    several consumers share one computation and a short lineage."""
+    path = f"{folder}/changes"
+    delta_history(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def export_changes_csv(
+    spark: SparkSession, root: str, delta_date=None, county_id=None, precinct_id=None,
+    columns=None, out: str | None = None,
+) -> DataFrame:
+    """CSV extract of one date's change rows of a county or precinct.
+
+    The change set of that date is published first, and the extract reads only the
+    requested date and county partitions of the change table. Defaults: the newest change
+    date, the busiest county, the whole county, the default columns.
+    """
+    history = _history(spark, root)
+    folder = out or new_run_dir(spark, "extract-changes")
+    ex.check_columns("changes", columns)
+    if delta_date is None:
+        delta_date = _latest_pair(history)[0]
+    if county_id is None:
+        county_id = busiest_county(cur.current_view(history))
+    pair = ch.history_pairs(history).filter(F.col("snapshot_date") == F.lit(delta_date)).collect()
+    wh = rf.RegisterWarehouse(spark, folder)
+    if pair:
+        pb.write_change_set(
+            ch.snapshot_delta(history, delta_date, pair[0]["prev_date"]), wh.changes, delta_date
+        )
+        table = wh.read_changes()
+    else:
+        table = spark.createDataFrame([], pb.CHANGE_SCHEMA)
+    return ex.export_changes(table, f"{folder}/extract.csv", delta_date, county_id, precinct_id, columns)
+
+
+def export_current_csv(
+    spark: SparkSession, root: str, county_id=None, precinct_id=None, columns=None,
+    out: str | None = None,
+) -> DataFrame:
+    """CSV extract of the current rows of a county or precinct, read from the published
+    current register (county partitions only). Defaults: the busiest county, whole county."""
+    folder = out or new_run_dir(spark, "extract-current")
+    ex.check_columns("current", columns)
+    current = _current(spark, root)
+    if county_id is None:
+        county_id = busiest_county(current)
+    pb.write_current(current, f"{folder}/current")
+    table = pb.read_current(spark, f"{folder}/current")
+    return ex.export_current(table, f"{folder}/extract.csv", county_id, precinct_id, columns)
+
+
+def export_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Selectable columns of each extract kind, in default order, read from the register's
+    own schema: ``kind, position, column_name, in_default``."""
+    from rollcall.schema import FLAG_COLUMNS, extract_columns
+
+    source = [c for c in _history(spark, root).columns if c != "snapshot_date"]
+    rows = []
+    for kind in ("current", "changes"):
+        cols = extract_columns(kind, source)
+        names = cols + (FLAG_COLUMNS if kind == "changes" else [])
+        rows += [(kind, i + 1, c, c in cols) for i, c in enumerate(names)]
+    return spark.createDataFrame(
+        rows, "kind string, position int, column_name string, in_default boolean"
+    )
+
+
+def batch_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Answer every extract request: validate it, write its headed CSV under
+    ``out/request_id=N/`` and report its row count."""
+    folder = out or new_run_dir(spark, "extract-batch")
+    requests = load_table(spark, root, "extract_requests")
+    changes = _materialized_changes(spark, root, folder)
+    current = _current(spark, root)
+    ex.write_request_csvs(requests, changes, current, f"{folder}/extracts")
+    return rq.extract_counts(requests, changes, current)
+
+
+def batch_stats_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every cross-tab request in one job, rejecting invalid ones."""
+    requests = load_table(spark, root, "stats_requests")
+    return rq.batch_stats(requests, cur.segment_view(_current(spark, root)))
