@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import changes as ch
+from rollcall.operators import clusters as cl
 from rollcall.operators import current as cur
+from rollcall.operators import estimates as es
+from rollcall.operators import forecast as fc
 from rollcall.operators import quality as qa
 from rollcall.operators import reports as rp
 from rollcall.operators import requests as rq
@@ -28,7 +31,8 @@ from rollcall.plans import refresh as rf
 from rollcall.sources import catalog as cat
 from rollcall.sources import landed as ld
 from rollcall.session import new_run_dir
-from rollcall.sources.tables import latest_snapshot, load_history, load_table
+from rollcall.sources.tables import latest_snapshot, load_history, load_table, table_path
+from rollcall.streaming import arrivals as st
 
 
 def _history(spark, root):
@@ -236,8 +240,7 @@ def new_registration_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def change_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     history = _history(spark, root)
-    dates = ch.history_pairs(history).select(F.col("snapshot_date").alias("delta_date"))
-    return rp.change_volume_anomalies(ch.delta_history(history), dates)
+    return rp.change_volume_anomalies(ch.delta_history(history), _delta_dates(history))
 
 
 # --- validation --------------------------------------------------------------------------
@@ -313,13 +316,15 @@ def _warehouse(spark: SparkSession, label: str, warehouse: str | None) -> rf.Reg
     return rf.RegisterWarehouse(spark, warehouse or new_run_dir(spark, label))
 
 
-def _refresh(spark, root, wh, on_written=None) -> rf.RegisterRefresh:
+def _refresh(spark, root, wh, on_written=None, seed=True) -> rf.RegisterRefresh:
+    """A refresh of the tables in ``root`` into warehouse ``wh``; ``seed`` starts its ledger
+    from the marks found in the existing warehouse (``build_marks``)."""
     return rf.RegisterRefresh(
         wh,
         base_history=_history(spark, root),
         landed=load_table(spark, root, "landed_lines"),
         catalog=load_table(spark, root, "snapshot_catalog"),
-        marks=load_table(spark, root, "build_marks"),
+        marks=load_table(spark, root, "build_marks") if seed else None,
         on_written=on_written,
     )
 
@@ -477,3 +482,75 @@ def batch_stats_requests(spark: SparkSession, root: str) -> DataFrame:
     """Answer every cross-tab request in one job, rejecting invalid ones."""
     requests = load_table(spark, root, "stats_requests")
     return rq.batch_stats(requests, cur.segment_view(_current(spark, root)))
+
+
+# --- on arrival --------------------------------------------------------------------------
+
+
+def refresh_on_arrival(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh on every batch of landing directories read from the catalog as a stream;
+    returns the change table published once all listed directories were seen.
+
+    The stream publishes into its own new warehouse, so its change table holds every
+    consecutive pair of the catalog."""
+    wh = _warehouse(spark, "arrival", warehouse)
+    refresh = _refresh(spark, root, wh, seed=False)
+    st.refresh_on_arrival(spark, table_path(root, "snapshot_catalog"), refresh)
+    return wh.read_changes()
+
+
+def landed_line_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Validate landed lines as they arrive; good and malformed line counts per file."""
+    state = state or new_run_dir(spark, "line-monitor")
+    return st.monitor_landed_lines(spark, table_path(root, "landed_lines"), state)
+
+
+def running_change_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Per-county change counts kept up to date as staged snapshots arrive."""
+    state = state or new_run_dir(spark, "running-counts")
+    return st.running_change_counts(spark, table_path(root, "register_rows"), state)
+
+
+def stats_request_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Answer cross-tab requests as they arrive against the current register."""
+    state = state or new_run_dir(spark, "stats-stream")
+    segments = cur.segment_view(_current(spark, root))
+    return st.answer_stats_requests(spark, table_path(root, "stats_requests"), segments, state)
+
+
+def extract_request_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Answer extract requests as they arrive, one headed CSV each; returns the statuses."""
+    state = state or new_run_dir(spark, "extract-stream")
+    changes = _materialized_changes(spark, root, state)
+    return st.answer_extract_requests(
+        spark, table_path(root, "extract_requests"), changes, _current(spark, root), state
+    )
+
+
+# --- estimates, clusters and forecasts ---------------------------------------------------
+
+
+def approx_distinct_voters_by_county(spark: SparkSession, root: str) -> DataFrame:
+    return es.approx_distinct_voters_by_county(_history(spark, root))
+
+
+def approx_birth_year_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return es.approx_birth_year_quantiles(_current(spark, root))
+
+
+def approx_top_streets(spark: SparkSession, root: str) -> DataFrame:
+    return es.top_streets(_current(spark, root), 10)
+
+
+def shared_contact_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return cl.shared_contact_clusters(_current(spark, root))
+
+
+def _delta_dates(history: DataFrame) -> DataFrame:
+    return ch.history_pairs(history).select(F.col("snapshot_date").alias("delta_date"))
+
+
+def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-snapshot forecast of new registrations and moves per county."""
+    history = _history(spark, root)
+    return fc.churn_forecast(ch.delta_history(history), _delta_dates(history))
