@@ -243,8 +243,9 @@ GROUP BY ALL
 """
 
 STATS_JSON_RECORDS_SQL = f"""
-SELECT CAST(json_object('freq', freq, 'generation', generation, 'party', party,
-  'has_phone', has_phone, 'race', race, 'ethnicity', ethnicity) AS VARCHAR) AS json
+SELECT regexp_replace(CAST(json_object('freq', freq, 'generation', generation, 'party', party,
+  'has_phone', has_phone, 'race', race, 'ethnicity', ethnicity) AS VARCHAR),
+  ',"[a-z_]+":null', '', 'g') AS json
 FROM ({PRECINCT_STATS_SQL})
 """
 
