@@ -9,7 +9,9 @@ from rollcall import jobs
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @pytest.mark.parametrize(
