@@ -34,14 +34,24 @@ def has_unassigned_cp1252(binary: Column) -> Column:
     return latin1(binary).rlike(_UNASSIGNED_CLASS)
 
 
-def decode_cp1252(binary: Column) -> Column:
-    """Decode Windows-1252 bytes; null when a byte is unassigned.
+def cp1252_chars(binary: Column) -> Column:
+    """Windows-1252 bytes as text, unassigned bytes kept as U+0081 and so on.
 
     Spark's decoder has no Windows-1252 codec without a legacy setting, so the bytes are read
     as ISO-8859-1 and the 27 assigned characters of 0x80-0x9F are translated.
     """
-    text = latin1(binary)
-    return F.when(~text.rlike(_UNASSIGNED_CLASS), F.translate(text, _CP1252_SRC, _CP1252_DST))
+    return F.translate(latin1(binary), _CP1252_SRC, _CP1252_DST)
+
+
+def unassigned_free(text: Column) -> Column:
+    """True when text from ``cp1252_chars`` holds no unassigned byte."""
+    return ~text.rlike(_UNASSIGNED_CLASS)
+
+
+def decode_cp1252(binary: Column) -> Column:
+    """Decode Windows-1252 bytes; null when a byte is unassigned."""
+    text = cp1252_chars(binary)
+    return F.when(unassigned_free(text), text)
 
 
 def drop_trailing_cr(text: Column) -> Column:
@@ -60,6 +70,15 @@ def null_if_empty(field: Column) -> Column:
     return F.when(field != "", field)
 
 
+def clean_field(field: Column) -> Column:
+    """A delimited field as a value: unquoted when wholly in quotes, null when empty.
+
+    Meant for ``transform`` over the split fields of a line, where ``field`` is a lambda
+    variable and reading it repeatedly costs nothing.
+    """
+    return null_if_empty(unquote(field))
+
+
 def strict_bigint(field: Column) -> tuple[Column, Column]:
     """(value, valid) for an optional integer field: null is valid, anything else must be a
     plain optionally signed decimal that fits a bigint."""

@@ -17,9 +17,10 @@ is in street order. How rows reach the writer tasks differs by table:
 * The current register is range-partitioned on ``(county_id, precinct_abbrv, street_name)``.
   The range bounds come from a sample of a plain scan, so they are cheap; a very large
   precinct is cut by street into several tasks, and all writer tasks run in parallel.
-* A change set comes out of a join, which a range sample would compute twice. It is
-  rebalanced on the partition columns instead, so adaptive execution splits an oversized
-  precinct and packs small ones into tasks of the advisory size.
+* A change set comes out of a join, which a range sample would compute twice. Its rows are
+  first checkpointed into the shared checkpoint folder (a change set is a small part of a
+  snapshot), which also cuts the lineage so a lost executor does not redo the join during
+  the write; the checkpoint is then range-partitioned like the current register.
 
 Reading back pins the schema, so precinct codes such as ``'01'`` and ``'1'`` stay distinct
 text.
@@ -38,19 +39,12 @@ from rollcall.schema import (
     CURRENT_PARTITIONS,
     CURRENT_SCHEMA,
 )
-from rollcall.session import file_count
+from rollcall.session import file_count, shared_dir
 
 # Partition value Spark writes for null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def clustered(df: DataFrame, partitions: list[str], sort_by: str = "street_name") -> DataFrame:
-    """Rows grouped into tasks by the partition columns and sorted within each task."""
-    return df.hint("rebalance", *partitions).sortWithinPartitions(
-        *[F.col(c).asc_nulls_last() for c in partitions], F.col(sort_by).asc_nulls_last()
-    )
-
-
 def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -96,9 +90,11 @@ def write_change_set(rows: DataFrame, root: str, delta_date) -> tuple[int, int]:
     apart from one that was never written.
     """
     spark = rows.sparkSession
+    shared_dir(spark)
     path = change_set_path(root, delta_date)
     body = rows.filter(F.col("delta_date") == F.lit(delta_date)).select(*CHANGE_COLUMNS)
-    _write(clustered(body.drop("delta_date"), CHANGE_PARTITIONS[1:]), path, CHANGE_PARTITIONS[1:])
+    body = body.drop("delta_date").checkpoint()
+    _write(range_clustered(body, CHANGE_PARTITIONS[1:]), path, CHANGE_PARTITIONS[1:])
     n = read_changes(spark, root).filter(F.col("delta_date") == F.lit(delta_date)).count()
     if n == 0:
         empty = spark.createDataFrame([], CHANGE_SCHEMA).drop(*CHANGE_PARTITIONS)

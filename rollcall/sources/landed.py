@@ -5,7 +5,7 @@ Spark SQL expressions: the header of each file binds columns by name, fields are
 a field wholly in double quotes is unquoted, and empty fields are null. A data line is
 malformed when it holds a byte Windows-1252 does not assign, has another field count than its
 header, or has an integer field that is not a bigint. Header rows are one per file, so they are
-broadcast to the data lines; the lines themselves are never shuffled.
+broadcast to the data lines.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import (
-    decode_cp1252,
+    clean_field,
+    cp1252_chars,
     drop_trailing_cr,
-    null_if_empty,
     strict_bigint,
+    unassigned_free,
     unquote,
 )
 from rollcall.schema import SOURCE_COLUMNS, SOURCE_FIELDS, INTEGER_COLUMNS
@@ -27,20 +28,38 @@ class MalformedSnapshotError(ValueError):
     """A strict read met a line it cannot parse."""
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """``dir_name, line_no, text, valid``: each line decoded, one trailing CR removed.
+def _spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over the session's cores when the files arrive in fewer splits.
 
-    ``text`` is null and ``valid`` false when the line holds an unassigned byte.
+    Large landings already come in many splits and are left alone; a few big text files
+    would otherwise be parsed by a few tasks.
     """
-    text = drop_trailing_cr(decode_cp1252(F.col("line")))
-    return lines.select(
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def _decoded(lines: DataFrame, *keep: str) -> DataFrame:
+    """``dir_name, line_no, *keep, text``: one decode per line (text null if unassigned)."""
+    chars = lines.select("dir_name", "line_no", *keep, cp1252_chars(F.col("line")).alias("_chars"))
+    return chars.select(
         "dir_name",
         "line_no",
-        text.alias("text"),
-        text.isNotNull().alias("valid"),
+        *keep,
+        F.when(unassigned_free(F.col("_chars")), drop_trailing_cr(F.col("_chars"))).alias("text"),
     )
 
 
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """``dir_name, line_no, text, valid``: each line decoded, one trailing CR removed.
+
+    ``text`` is null and ``valid`` false when the line holds an unassigned byte.
+    """
+    return _decoded(lines).withColumn("valid", F.col("text").isNotNull())
+
+
 def _split_fields(text):
     return F.split(text, "\t", -1)
 
@@ -70,37 +89,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Columns: ``dir_name, line_no, line`` (raw bytes), the twenty source columns, and
     ``reason`` (null for a well-formed line).
+
+    Each line is decoded once and split once; every field is cleaned once by a ``transform``
+    over the split array; then each column is picked by its header position. Keeping these
+    steps in separate projections stops the optimiser from inlining the split into every
+    column, which would repeat it per field.
     """
-    decoded = lines.select(
-        "dir_name",
-        "line_no",
-        "line",
-        drop_trailing_cr(decode_cp1252(F.col("line"))).alias("text"),
-    )
+    decoded = _decoded(lines, "line")
     positions = _header_positions(headers(decoded.drop("line")))
-    data = decoded.filter(F.col("line_no") > 0).join(
+    data = _spread(decoded.filter(F.col("line_no") > 0)).join(
         F.broadcast(positions), "dir_name", "left"
     )
-    # Three projections: split once, pick each field once, then clean and type it. Keeping
-    # them apart lets common work be computed once and keeps generated code small.
-    split = data.withColumn("_fields", _split_fields(F.col("text")))
-    picked = split.select(
+    cells = data.withColumn(
+        "_cells", F.transform(_split_fields(F.col("text")), clean_field)
+    )
+    picked = cells.select(
         "dir_name",
         "line_no",
         "line",
         "text",
         "_n_fields",
-        F.size("_fields").alias("_size"),
+        F.size("_cells").alias("_size"),
         *[
-            F.when(F.col(f"_pos_{name}") > 0, F.try_element_at("_fields", F.col(f"_pos_{name}")))
-            .alias(f"_raw_{name}")
+            F.when(F.col(f"_pos_{name}") > 0, F.try_element_at("_cells", F.col(f"_pos_{name}")))
+            .alias(name)
             for name in SOURCE_COLUMNS
         ],
     )
     values = {}
     valid_ints = []
     for name, _ in SOURCE_FIELDS:
-        value = null_if_empty(unquote(F.col(f"_raw_{name}")))
+        value = F.col(name)
         if name in INTEGER_COLUMNS:
             value, ok = strict_bigint(value)
             valid_ints.append((name, ok))
