@@ -30,6 +30,7 @@ from rollcall.plans import extracts as ex
 from rollcall.plans import refresh as rf
 from rollcall.sources import catalog as cat
 from rollcall.sources import landed as ld
+from rollcall.schema import CHANGE_SCHEMA, CURRENT_COLUMNS, SOURCE_COLUMNS
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import latest_snapshot, load_history, load_table, table_path
 from rollcall.streaming import arrivals as st
@@ -385,7 +386,7 @@ def publish_current(spark: SparkSession, root: str, warehouse: str | None = None
     wh = _warehouse(spark, "current", warehouse)
     if not wh.ledger.read().take(1):
         wh.ledger.seed(load_table(spark, root, "build_marks"))
-    return rf.publish_latest_current(_history(spark, root), wh).select(*pb.CURRENT_COLUMNS)
+    return rf.publish_latest_current(_history(spark, root), wh).select(*CURRENT_COLUMNS)
 
 
 def reload_published_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -431,7 +432,7 @@ def export_changes_csv(
         )
         table = wh.read_changes()
     else:
-        table = spark.createDataFrame([], pb.CHANGE_SCHEMA)
+        table = spark.createDataFrame([], CHANGE_SCHEMA)
     return ex.export_changes(table, f"{folder}/extract.csv", delta_date, county_id, precinct_id, columns)
 
 
@@ -554,3 +555,35 @@ def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-snapshot forecast of new registrations and moves per county."""
     history = _history(spark, root)
     return fc.churn_forecast(ch.delta_history(history), _delta_dates(history))
+
+
+# --- ad-hoc diff of landed files ---------------------------------------------------------
+
+
+def _landed_history(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed landed lines as snapshots: the landing folder name is the snapshot date."""
+    rows = ld.read_lenient(load_table(spark, root, "landed_lines"))
+    return rows.select(
+        F.try_to_date("dir_name", "yyyy-M-d").alias("snapshot_date"), *SOURCE_COLUMNS
+    ).filter(F.col("snapshot_date").isNotNull())
+
+
+def adhoc_landed_diff(
+    spark: SparkSession, root: str, old_dir="2024-03-02", new_dir="2024-03-09",
+    out: str | None = None,
+) -> DataFrame:
+    """Ad-hoc diff of two landed files read leniently, written as a headed CSV with its
+    three row counts beside it; returns the diff rows. Defaults: the two landed files."""
+    folder = out or new_run_dir(spark, "adhoc-diff")
+    history = _landed_history(spark, root)
+    diff = ch.quick_diff(history, old_dir, new_dir)
+    ex.write_csv(diff, f"{folder}/diff.csv")
+    ex.write_csv(ch.diff_counts(history, old_dir, new_dir), f"{folder}/counts.csv")
+    return diff
+
+
+def adhoc_landed_diff_counts(
+    spark: SparkSession, root: str, old_dir="2024-03-02", new_dir="2024-03-09"
+) -> DataFrame:
+    """Row counts of the ad-hoc landed diff: ``old_t_cnt, new_t_cnt, delta_cnt``."""
+    return ch.diff_counts(_landed_history(spark, root), old_dir, new_dir)

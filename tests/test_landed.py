@@ -101,3 +101,33 @@ def test_line_without_header_is_quarantined(spark):
     lines = _lines(spark, ["ignored header", line(ncid="X")]).filter("line_no > 0")
     reasons = [r.reason for r in landed.quarantine(lines).collect()]
     assert reasons == ["file has no header line"]
+
+
+def test_adhoc_landed_diff_matches_line_model(spark, scratch):
+    import collections
+
+
+    from rollcall import jobs
+
+    root = data_root("sf0.001")
+    lines = load_table(spark, root, "landed_lines")
+    good, _ = parse([tuple(r) for r in lines.collect()])
+    old = [g for g in good if g[0] == "2024-03-02"]
+    new = [g for g in good if g[0] == "2024-03-09"]
+    key, status, precinct = 2, 6, 20  # positions in (dir_name, line_no, *source columns)
+    by_key = collections.defaultdict(list)
+    for o in old:
+        if o[key] is not None:
+            by_key[o[key]].append(o)
+    want = []
+    for n in new:
+        if n[status] != "A":
+            continue
+        matches = by_key.get(n[key], []) if n[key] is not None else []
+        if not matches:
+            want.append(n[2:])
+        want += [n[2:] for o in matches if o[precinct] is not None and n[precinct] is not None and o[precinct] != n[precinct]]
+    got = jobs.adhoc_landed_diff(spark, root, out=scratch)
+    assert collections.Counter(tuple(r) for r in got.collect()) == collections.Counter(want)
+    counts = jobs.adhoc_landed_diff_counts(spark, root).collect()[0]
+    assert (counts.old_t_cnt, counts.new_t_cnt, counts.delta_cnt) == (len(old), len(new), len(want))
