@@ -13,7 +13,9 @@ Scale notes
 * The older side is reduced to distinct ``(key, date, compared values)`` with a copy count
   before the join. A key repeated many times therefore joins as a handful of rows, and the
   multiplication that the semantics ask for happens only for rows that are output.
-* The pair table has one row per snapshot date (a catalog-sized table), so it is broadcast.
+* The pair table has one row per snapshot date (a catalog-sized table). It is collected and
+  applied as an ``IN`` filter, which reaches the Parquet scan, and as literal date maps, so
+  no join with it is needed.
 """
 
 from __future__ import annotations
@@ -24,8 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import eligible_flag, is_eligible, street_name
-from rollcall.schema import CHANGE_COLUMNS, FLAG_COLUMNS, SOURCE_COLUMNS
-from rollcall.sources.catalog import snapshot_pairs
+from rollcall.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, FLAG_COLUMNS, SOURCE_COLUMNS
 
 KEY = "ncid"
 
@@ -36,8 +37,16 @@ def eligible(df: DataFrame) -> DataFrame:
 
 
 def history_pairs(history: DataFrame) -> DataFrame:
-    """``(snapshot_date, prev_date)`` for every consecutive pair of distinct snapshot dates."""
-    return snapshot_pairs(history.select("snapshot_date").distinct())
+    """``(snapshot_date, prev_date)`` for every consecutive pair of distinct snapshot dates.
+
+    The dates are read once and the pair table is built as a small local table: it has one
+    row per snapshot, so every plan that uses it gets it as literals instead of rescanning
+    the history.
+    """
+    spark = history.sparkSession
+    dates = sorted(r[0] for r in history.select("snapshot_date").distinct().collect() if r[0])
+    rows = list(zip(dates[1:], dates[:-1]))
+    return spark.createDataFrame(rows, "snapshot_date date, prev_date date")
 
 
 def pair_table(spark, new_date, old_date) -> DataFrame:
@@ -51,27 +60,54 @@ def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def _with_prev(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Rows of each pair's newer snapshot, with the pair's older date as ``prev_date``."""
-    return rows.join(F.broadcast(pairs.select("snapshot_date", "prev_date")), "snapshot_date")
+class _Pairs:
+    """A pair table as literals: date filters and date-to-date maps.
 
+    A pair table has at most one row per snapshot date, so it is collected and becomes an
+    ``IN`` filter (pushed into the scan, pruning snapshot partitions) and literal maps,
+    which replace joins with the pair table.
+    """
 
-def _as_older(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Rows of each pair's older snapshot, keyed by ``prev_date`` (and carrying ``delta_date``)."""
-    p = pairs.select(
-        F.col("prev_date").alias("snapshot_date"), F.col("snapshot_date").alias("delta_date")
-    )
-    return rows.join(F.broadcast(p), "snapshot_date").withColumnRenamed(
-        "snapshot_date", "prev_date"
-    )
+    def __init__(self, pairs: DataFrame):
+        rows = pairs.select("snapshot_date", "prev_date").distinct().collect()
+        self.new_to_prev = {}
+        self.prev_to_new = {}
+        for new, prev in rows:
+            if new in self.new_to_prev or prev in self.prev_to_new:
+                raise ValueError("each snapshot may be the newer and the older side of one pair")
+            self.new_to_prev[new] = prev
+            self.prev_to_new[prev] = new
+
+    def __bool__(self) -> bool:
+        return bool(self.new_to_prev)
+
+    @staticmethod
+    def _lookup(mapping: dict, c: Column) -> Column:
+        pairs = [x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))]
+        return F.element_at(F.create_map(*pairs), c)
+
+    def dates(self) -> list:
+        return sorted(set(self.new_to_prev) | set(self.prev_to_new))
+
+    def newer(self, rows: DataFrame) -> DataFrame:
+        """Rows of each pair's newer snapshot, with ``prev_date``."""
+        d = F.col("snapshot_date")
+        return rows.filter(d.isin(list(self.new_to_prev))).withColumn(
+            "prev_date", self._lookup(self.new_to_prev, d)
+        )
 
+    def older(self, rows: DataFrame) -> DataFrame:
+        """Rows of each pair's older snapshot as ``prev_date``, with ``delta_date``."""
+        d = F.col("snapshot_date")
+        return (
+            rows.filter(d.isin(list(self.prev_to_new)))
+            .withColumn("delta_date", self._lookup(self.prev_to_new, d))
+            .withColumnRenamed("snapshot_date", "prev_date")
+        )
 
-def _restrict_to_pairs(history: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Keep only snapshots that take part in a pair (pruned at the scan when partitioned)."""
-    dates = pairs.select(F.col("snapshot_date").alias("d")).union(
-        pairs.select(F.col("prev_date").alias("d"))
-    )
-    return history.join(F.broadcast(dates.distinct()), history["snapshot_date"] == F.col("d"), "left_semi")
+    def restrict(self, history: DataFrame) -> DataFrame:
+        """Only the snapshots that take part in a pair."""
+        return history.filter(F.col("snapshot_date").isin(self.dates()))
 
 
 def _older_counts(old: DataFrame, cols: list[str]) -> DataFrame:
@@ -109,10 +145,13 @@ def change_rows(history: DataFrame, pairs: DataFrame) -> DataFrame:
     older rows multiply rows. A null county with a changed precinct gives a row with all
     three flags false.
     """
-    rows = eligible(_restrict_to_pairs(history, pairs))
-    new = _with_prev(rows, pairs)
+    p = _Pairs(pairs)
+    if not p:
+        return history.sparkSession.createDataFrame([], CHANGE_SCHEMA)
+    rows = eligible(p.restrict(history))
+    new = p.newer(rows)
     old = _older_counts(
-        _as_older(rows, pairs).select(
+        p.older(rows).select(
             KEY,
             "prev_date",
             F.col("county_id").alias("_old_county"),
@@ -181,11 +220,11 @@ def quick_diff(history: DataFrame, old_date, new_date) -> DataFrame:
     County, race and the old status are ignored. Output: the new row's source columns.
     """
     spark = history.sparkSession
-    pairs = pair_table(spark, new_date, old_date)
-    rows = _restrict_to_pairs(history, pairs)
-    new = _with_prev(rows, pairs).filter(F.col("status_cd") == "A")
+    p = _Pairs(pair_table(spark, new_date, old_date))
+    rows = p.restrict(history)
+    new = p.newer(rows).filter(F.col("status_cd") == "A")
     old = _older_counts(
-        _as_older(rows, pairs).select(KEY, "prev_date", F.col("precinct_abbrv").alias("_old_p")),
+        p.older(rows).select(KEY, "prev_date", F.col("precinct_abbrv").alias("_old_p")),
         ["_old_p"],
     )
     keyless = new.filter(F.col(KEY).isNull()).select(*SOURCE_COLUMNS)
@@ -223,9 +262,10 @@ def change_summary(changes: DataFrame) -> DataFrame:
 
 def _eligible_pair_sides(history: DataFrame, pairs: DataFrame, cols: list[str]):
     """(newer, older) eligible rows of each pair, keyed by ``(ncid, prev_date)``."""
-    rows = eligible(_restrict_to_pairs(history, pairs))
-    new = _with_prev(rows, pairs).filter(F.col(KEY).isNotNull())
-    old = _as_older(rows, pairs).filter(F.col(KEY).isNotNull())
+    p = _Pairs(pairs)
+    rows = eligible(p.restrict(history))
+    new = p.newer(rows).filter(F.col(KEY).isNotNull())
+    old = p.older(rows).filter(F.col(KEY).isNotNull())
     return new, old
 
 
@@ -283,9 +323,10 @@ def party_switches(history: DataFrame, pairs: DataFrame | None = None) -> DataFr
 def status_transitions(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Status changes of all rows (not only eligible) per date, equal statuses included."""
     pairs = pairs if pairs is not None else history_pairs(history)
-    rows = _restrict_to_pairs(history, pairs)
-    new = _with_prev(rows, pairs).filter(F.col(KEY).isNotNull())
-    old = _as_older(rows, pairs).filter(F.col(KEY).isNotNull())
+    p = _Pairs(pairs)
+    rows = p.restrict(history)
+    new = p.newer(rows).filter(F.col(KEY).isNotNull())
+    old = p.older(rows).filter(F.col(KEY).isNotNull())
     j = _counted_pair_join(
         new.select(KEY, "prev_date", "snapshot_date", F.col("status_cd").alias("to_status")),
         old.select(KEY, "prev_date", F.col("status_cd").alias("from_status")),
@@ -344,10 +385,11 @@ def reactivations(history: DataFrame, pairs: DataFrame | None = None) -> DataFra
     ``delta_date, county_id`` (of the new row), ``freq``.
     """
     pairs = pairs if pairs is not None else history_pairs(history)
-    rows = _restrict_to_pairs(history, pairs)
-    new = eligible(_with_prev(rows, pairs)).filter(F.col(KEY).isNotNull())
+    p = _Pairs(pairs)
+    rows = p.restrict(history)
+    new = eligible(p.newer(rows)).filter(F.col(KEY).isNotNull())
     old = (
-        _as_older(rows, pairs)
+        p.older(rows)
         .filter(F.col(KEY).isNotNull())
         .groupBy(KEY, "prev_date")
         .agg(F.max(eligible_flag()).alias("_any_eligible"))
@@ -361,18 +403,19 @@ def reactivations(history: DataFrame, pairs: DataFrame | None = None) -> DataFra
 def precinct_turnover(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Precincts (with a county) present in only one of two consecutive snapshots."""
     pairs = pairs if pairs is not None else history_pairs(history)
+    p = _Pairs(pairs)
     sizes = (
-        eligible(_restrict_to_pairs(history, pairs))
+        eligible(p.restrict(history))
         .filter(F.col("county_id").isNotNull())
         .groupBy("snapshot_date", "county_id", "precinct_abbrv")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     keys = ["delta_date", "county_id", "precinct_abbrv"]
-    new = _with_prev(sizes, pairs).select(
+    new = p.newer(sizes).select(
         F.col("snapshot_date").alias("delta_date"), "county_id", "precinct_abbrv",
         F.col("rows").alias("_new_rows"),
     )
-    old = _as_older(sizes, pairs).select(
+    old = p.older(sizes).select(
         "delta_date", "county_id", "precinct_abbrv", F.col("rows").alias("_old_rows")
     )
     j = new.join(old, keys, "full_outer")
