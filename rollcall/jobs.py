@@ -21,6 +21,7 @@ from rollcall.operators import clusters as cl
 from rollcall.operators import current as cur
 from rollcall.operators import estimates as es
 from rollcall.operators import forecast as fc
+from rollcall.operators import propensity as pr
 from rollcall.operators import quality as qa
 from rollcall.operators import reports as rp
 from rollcall.operators import requests as rq
@@ -438,17 +439,20 @@ def export_changes_csv(
 
 def export_current_csv(
     spark: SparkSession, root: str, county_id=None, precinct_id=None, columns=None,
-    out: str | None = None,
+    out: str | None = None, warehouse: str | None = None,
 ) -> DataFrame:
-    """CSV extract of the current rows of a county or precinct, read from the published
-    current register (county partitions only). Defaults: the busiest county, whole county."""
+    """CSV extract of the current rows of a county or precinct.
+
+    With a ``warehouse``, the extract reads the published current register named by its
+    ledger (county partitions only); otherwise it reads the newest snapshot directly, with
+    the county filter pushed into the scan. Defaults: the busiest county, whole county.
+    """
     folder = out or new_run_dir(spark, "extract-current")
     ex.check_columns("current", columns)
-    current = _current(spark, root)
+    location = rf.RegisterWarehouse(spark, warehouse).current_location() if warehouse else None
+    table = pb.read_current(spark, location) if location else _current(spark, root)
     if county_id is None:
-        county_id = busiest_county(current)
-    pb.write_current(current, f"{folder}/current")
-    table = pb.read_current(spark, f"{folder}/current")
+        county_id = busiest_county(table)
     return ex.export_current(table, f"{folder}/extract.csv", county_id, precinct_id, columns)
 
 
@@ -587,3 +591,28 @@ def adhoc_landed_diff_counts(
 ) -> DataFrame:
     """Row counts of the ad-hoc landed diff: ``old_t_cnt, new_t_cnt, delta_cnt``."""
     return ch.diff_counts(_landed_history(spark, root), old_dir, new_dir)
+
+
+# --- move propensity ---------------------------------------------------------------------
+
+
+def move_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each current voter moves county or precinct by the next snapshot,
+    from a logistic regression trained on every consecutive pair of the history."""
+    history = _history(spark, root)
+    return pr.move_propensity(history, ch.delta_history(history))
+
+
+def move_propensity_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out quality of the move model: area under the ROC curve on the newest pair for a
+    model fitted on the earlier pairs, with the number of examples and moves scored."""
+    history = _history(spark, root)
+    examples = pr.training_examples(history, ch.delta_history(history))
+    auc = pr.evaluate(examples)
+    newest = examples.agg(F.max("next_date")).scalar()
+    held = examples.filter(F.col("next_date") == F.lit(newest))
+    return held.agg(
+        F.lit(newest).alias("held_out_date"),
+        F.count(F.lit(1)).alias("examples"),
+        F.sum("label").cast("bigint").alias("moves"),
+    ).withColumn("auc", F.lit(float(auc)))

@@ -127,3 +127,27 @@ def test_forecast_runs_per_county_and_backtests(spark, history):
     assert f.filter("new_registrations < 0 OR moved_counties < 0").count() == 0
     scores = forecast.backtest(delta, dates).collect()
     assert {r.measure for r in scores} == set(forecast.MEASURES)
+
+
+def test_move_labels_and_scores(spark, history):
+    from rollcall.operators import propensity
+
+    delta = changes.delta_history(history)
+    examples = propensity.training_examples(history, delta)
+    moved = {
+        (r.ncid, r.delta_date)
+        for r in delta.filter("(moved_counties OR moved_precints) AND ncid IS NOT NULL").collect()
+    }
+    for r in examples.select("ncid", "next_date", "label").collect():
+        assert r.label == (1.0 if (r.ncid, r.next_date) in moved else 0.0)
+    auc = propensity.evaluate(examples)
+    assert 0.0 <= auc <= 1.0
+    scores = propensity.move_propensity(history, delta)
+    newest = history.agg(F.max("snapshot_date")).collect()[0][0]
+    people = (
+        history.filter(F.col("snapshot_date") == F.lit(newest))
+        .filter("status_cd = 'A' AND precinct_abbrv IS NOT NULL AND race_code IS NOT NULL AND ncid IS NOT NULL")
+        .select("ncid").distinct().count()
+    )
+    assert scores.count() == people
+    assert scores.filter("move_probability < 0 OR move_probability > 1").count() == 0
