@@ -21,6 +21,7 @@ from rollcall.operators import clusters as cl
 from rollcall.operators import current as cur
 from rollcall.operators import estimates as es
 from rollcall.operators import forecast as fc
+from rollcall.operators import linkage as lk
 from rollcall.operators import propensity as pr
 from rollcall.operators import quality as qa
 from rollcall.operators import reports as rp
@@ -616,3 +617,16 @@ def move_propensity_evaluation(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("examples"),
         F.sum("label").cast("bigint").alias("moves"),
     ).withColumn("auc", F.lit(float(auc)))
+
+
+def churn_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the county forecast would have predicted the newest date from the earlier
+    ones, next to repeating the previous date: ``measure, forecast_mae, naive_mae``."""
+    history = _history(spark, root)
+    return fc.backtest(ch.delta_history(history), _delta_dates(history))
+
+
+def duplicate_person_linkage(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations of the current register under different keys that belong to one person,
+    linked by shared identity keys (name and birth year, phone, address)."""
+    return lk.duplicate_person_linkage(_current(spark, root))

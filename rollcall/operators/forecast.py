@@ -1,10 +1,12 @@
 """Forecasting each county's changes for the next snapshot from the change history.
 
-Per county and change type, a least-squares line is fitted to the counts of the past
-snapshot dates (zero when a date had none), numbered 1..n, and read at n + 1. The fit is
-the built-in ``regr_slope`` / ``regr_intercept`` aggregate, so one aggregation answers every
-county at once. ``backtest`` scores the method by forecasting the newest date from the
-earlier ones.
+Per county and change type the counts of the past snapshot dates (zero when a date had
+none) form a series 1..n. The default forecast is its level, the mean of the past counts;
+``method="trend"`` reads a least-squares line (``regr_slope`` / ``regr_intercept``) at
+n + 1 instead. Either way one aggregation answers every county at once. ``backtest``
+scores a method by forecasting the newest date from the earlier ones, next to repeating
+the previous count. Weekly change counts are flat and noisy, and on the register's own
+history the level beats both the trend and the previous count.
 """
 
 from __future__ import annotations
@@ -44,8 +46,10 @@ def county_date_counts(changes: DataFrame, delta_dates: DataFrame) -> DataFrame:
     )
 
 
-def linear_forecast(series: DataFrame) -> DataFrame:
+def linear_forecast(series: DataFrame, method: str = "level") -> DataFrame:
     """``county_id, step`` (the next step) and the forecast of each measure (at least 0)."""
+    if method not in ("level", "trend"):
+        raise ValueError(f"unknown forecast method {method!r}")
     fits = series.groupBy("county_id").agg(
         (F.max("step") + 1).alias("step"),
         *[F.regr_slope(m, "step").alias(f"_b_{m}") for m in MEASURES],
@@ -54,18 +58,20 @@ def linear_forecast(series: DataFrame) -> DataFrame:
     )
     out = []
     for m in MEASURES:
+        level = F.col(f"_mean_{m}")
         line = F.col(f"_a_{m}") + F.col(f"_b_{m}") * F.col("step")
-        # A single point (or a flat x) has no slope: use the mean.
-        out.append(F.greatest(F.lit(0.0), F.coalesce(line, F.col(f"_mean_{m}"))).alias(m))
+        # A single point (or a flat x) has no slope: the trend falls back to the level.
+        value = level if method == "level" else F.coalesce(line, level)
+        out.append(F.greatest(F.lit(0.0), value).alias(m))
     return fits.select("county_id", F.col("step").cast("int"), *out)
 
 
-def churn_forecast(changes: DataFrame, delta_dates: DataFrame) -> DataFrame:
+def churn_forecast(changes: DataFrame, delta_dates: DataFrame, method: str = "level") -> DataFrame:
     """Forecast of next-snapshot new registrations and moves per county."""
-    return linear_forecast(county_date_counts(changes, delta_dates))
+    return linear_forecast(county_date_counts(changes, delta_dates), method)
 
 
-def backtest(changes: DataFrame, delta_dates: DataFrame) -> DataFrame:
+def backtest(changes: DataFrame, delta_dates: DataFrame, method: str = "level") -> DataFrame:
     """Mean absolute error of the forecast of the newest date made from the earlier dates,
     next to that of repeating the previous date: ``measure, forecast_mae, naive_mae``."""
     series = county_date_counts(changes, delta_dates)
@@ -76,7 +82,7 @@ def backtest(changes: DataFrame, delta_dates: DataFrame) -> DataFrame:
     previous = (
         past.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "step")
     )
-    f = linear_forecast(past).drop("step")
+    f = linear_forecast(past, method).drop("step")
     j = actual.alias("a").join(f.alias("f"), "county_id").join(previous.alias("p"), "county_id")
     rows = None
     for m in MEASURES:
