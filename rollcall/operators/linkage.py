@@ -22,8 +22,9 @@ from rollcall.operators.clusters import connected_components
 
 def _norm(c: Column) -> Column:
     """Upper case, letters only (accents and punctuation dropped), for name comparison."""
-    return F.regexp_replace(F.upper(F.translate(c, "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ’'",
-                                                "AAAAAEEEEIIIIOOOOOUUUUNC")), "[^A-Z]", "")
+    # Accented capitals and their plain letters; the two apostrophes are dropped.
+    folded = F.translate(F.upper(c), "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ’'", "AAAAAEEEEIIIIOOOOOUUUUNC")
+    return F.regexp_replace(folded, "[^A-Z]", "")
 
 
 def identity_keys(rows: DataFrame) -> DataFrame:
