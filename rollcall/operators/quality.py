@@ -95,8 +95,8 @@ def voter_timelines(history: DataFrame) -> DataFrame:
     """Per person: first and last snapshot, snapshots present, eligible snapshots, distinct
     counties and gaps (snapshot dates of the table between first and last without a row).
 
-    Gaps come from the dense rank of the first and last dates among all snapshot dates;
-    the rank table has one row per snapshot and is broadcast.
+    Gaps come from the rank of the first and last dates among all snapshot dates; the
+    dates (one per snapshot) are read once and applied as a literal date-to-rank map.
     """
     keyed = history.filter(F.col("ncid").isNotNull())
     per_date = keyed.groupBy("ncid", "snapshot_date").agg(F.max(eligible_flag()).alias("_elig"))
@@ -113,18 +113,9 @@ def voter_timelines(history: DataFrame) -> DataFrame:
         .groupBy("ncid")
         .agg(_count().alias("counties"))
     )
-    ranks = (
-        history.select("snapshot_date")
-        .distinct()
-        .withColumn("_rank", F.row_number().over(Window.orderBy("snapshot_date")))
-    )
-    first = ranks.select(F.col("snapshot_date").alias("first_seen"), F.col("_rank").alias("_r0"))
-    last = ranks.select(F.col("snapshot_date").alias("last_seen"), F.col("_rank").alias("_r1"))
-    out = (
-        person.join(counties, "ncid", "left")
-        .join(F.broadcast(first), "first_seen")
-        .join(F.broadcast(last), "last_seen")
-    )
+    dates = sorted(r[0] for r in history.select("snapshot_date").distinct().collect() if r[0])
+    rank_of = F.create_map(*[x for i, d in enumerate(dates, 1) for x in (F.lit(d), F.lit(i))])
+    out = person.join(counties, "ncid", "left")
     return out.select(
         "ncid",
         "first_seen",
@@ -132,7 +123,14 @@ def voter_timelines(history: DataFrame) -> DataFrame:
         "snapshots",
         "eligible_snapshots",
         F.coalesce("counties", F.lit(0)).cast("bigint").alias("counties"),
-        (F.col("_r1") - F.col("_r0") + 1 - F.col("snapshots")).cast("bigint").alias("gaps"),
+        (
+            F.element_at(rank_of, F.col("last_seen"))
+            - F.element_at(rank_of, F.col("first_seen"))
+            + 1
+            - F.col("snapshots")
+        )
+        .cast("bigint")
+        .alias("gaps"),
     )
 
 
