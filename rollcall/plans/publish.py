@@ -94,8 +94,10 @@ def write_change_set(rows: DataFrame, root: str, delta_date) -> tuple[int, int]:
     path = change_set_path(root, delta_date)
     body = rows.filter(F.col("delta_date") == F.lit(delta_date)).select(*CHANGE_COLUMNS)
     body = body.drop("delta_date").checkpoint()
+    # Counted from the checkpoint, not by listing the change table, whose folder tree
+    # grows with every date published.
+    n = body.count()
     _write(range_clustered(body, CHANGE_PARTITIONS[1:]), path, CHANGE_PARTITIONS[1:])
-    n = read_changes(spark, root).filter(F.col("delta_date") == F.lit(delta_date)).count()
     if n == 0:
         empty = spark.createDataFrame([], CHANGE_SCHEMA).drop(*CHANGE_PARTITIONS)
         empty.coalesce(1).write.mode("overwrite").parquet(
