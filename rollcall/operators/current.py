@@ -259,3 +259,16 @@ WITH c AS (
 SELECT a.county_id, a.code AS code_a, b.code AS code_b, a.n AS rows_a, b.n AS rows_b
 FROM c a JOIN c b ON a.county_id = b.county_id AND a.norm = b.norm AND a.code < b.code
 """
+
+BUSIEST_PRECINCT_OF_BUSIEST_COUNTY_SQL = f"""(
+  SELECT precinct_abbrv FROM ({CURRENT_VIEW_SQL}) WHERE county_id = {BUSIEST_COUNTY_SQL}
+  AND precinct_abbrv IS NOT NULL
+  GROUP BY ALL ORDER BY count(*) DESC, precinct_abbrv LIMIT 1)"""
+
+PRECINCT_WALK_LIST_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY street_name NULLS LAST, res_street_address NULLS LAST,
+    ncid NULLS LAST) AS INTEGER) AS position,
+  ncid, last_name, first_name, res_street_address, street_name, res_city_desc, zip_code
+FROM ({CURRENT_VIEW_SQL})
+WHERE county_id = {BUSIEST_COUNTY_SQL} AND precinct_abbrv = {BUSIEST_PRECINCT_OF_BUSIEST_COUNTY_SQL}
+"""
