@@ -46,7 +46,7 @@ def _current(spark, root):
     return cur.current_view(_history(spark, root))
 
 
-def _top(df: DataFrame, key: str, by: DataFrame | None = None):
+def _top(df: DataFrame, key: str):
     """The most frequent value of ``key`` (ties broken by the smallest value)."""
     row = (
         df.filter(F.col(key).isNotNull())
@@ -62,10 +62,12 @@ def _top(df: DataFrame, key: str, by: DataFrame | None = None):
 
 
 def busiest_county(current: DataFrame) -> int:
+    """The county with the most rows."""
     return _top(current, "county_id")
 
 
 def busiest_precinct(rows: DataFrame, county_id: int) -> str:
+    """The precinct of ``county_id`` with the most rows."""
     return _top(rows.filter(F.col("county_id") == county_id), "precinct_abbrv")
 
 
@@ -112,30 +114,37 @@ def change_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def removed_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """People eligible in one snapshot with no eligible row in the next, per pair."""
     return ch.removed_registrations(_history(spark, root))
 
 
 def county_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between counties, origin to destination, counted per snapshot date."""
     return ch.county_flows(_history(spark, root))
 
 
 def party_switches(spark: SparkSession, root: str) -> DataFrame:
+    """Party changes of people present in consecutive snapshots, per date and county."""
     return ch.party_switches(_history(spark, root))
 
 
 def reactivations(spark: SparkSession, root: str) -> DataFrame:
+    """New registrations of people who were listed, but not eligible, in the previous snapshot."""
     return ch.reactivations(_history(spark, root))
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How registration statuses change between consecutive snapshots, equal ones included."""
     return ch.status_transitions(_history(spark, root))
 
 
 def address_changes_in_place(spark: SparkSession, root: str) -> DataFrame:
+    """Address changes that kept county and precinct, which make no change row."""
     return ch.address_changes_in_place(_history(spark, root))
 
 
 def precinct_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Precincts that appear or vanish between consecutive snapshots."""
     return ch.precinct_turnover(_history(spark, root))
 
 
@@ -148,44 +157,56 @@ def latest_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_view(spark: SparkSession, root: str) -> DataFrame:
+    """The current register: eligible rows of the newest snapshot with their street name."""
     return _current(spark, root)
 
 
 def segment_view(spark: SparkSession, root: str) -> DataFrame:
+    """The five demographic dimensions of every current row."""
     return cur.segment_view(_current(spark, root))
 
 
 def list_counties(spark: SparkSession, root: str) -> DataFrame:
+    """Counties of the current register with their names, ordered by name."""
     return cur.list_counties(_current(spark, root))
 
 
 def list_precincts(spark: SparkSession, root: str, county_id=None) -> DataFrame:
+    """Precincts of one county (default: the busiest) with their descriptions."""
     current = _current(spark, root)
     county_id = busiest_county(current) if county_id is None else county_id
     return cur.list_precincts(current, county_id)
 
 
 def party_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Party codes present in the current register."""
     return cur.party_domain(_current(spark, root))
 
 
 def code_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Race and ethnicity code pairs of the current register with labels and counts."""
     return cur.code_labels(_current(spark, root))
 
 
 def domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension values of the current register outside their code sets."""
     return cur.domain_violations(cur.segment_view(_current(spark, root)))
 
 
 def address_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Per county: current addresses missing, without a street, or parsed."""
     return cur.address_parse_failures(_current(spark, root))
 
 
 def precinct_code_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Precinct codes of one county that a careless reader would merge."""
     return cur.precinct_code_collisions(_current(spark, root))
 
 
-def precinct_walk_list(spark: SparkSession, root: str, county_id=None, precinct_id=None) -> DataFrame:
+def precinct_walk_list(
+    spark: SparkSession, root: str, county_id=None, precinct_id=None
+) -> DataFrame:
+    """One precinct's current voters in street order, for canvassing."""
     current = _current(spark, root)
     county_id = busiest_county(current) if county_id is None else county_id
     precinct_id = busiest_precinct(current, county_id) if precinct_id is None else precinct_id
@@ -196,12 +217,16 @@ def precinct_walk_list(spark: SparkSession, root: str, county_id=None, precinct_
 
 
 def county_delta_days(spark: SparkSession, root: str, county_id=None) -> DataFrame:
+    """Change rows per date for one county (default: the busiest)."""
     changes = delta_history(spark, root)
     county_id = busiest_county(_current(spark, root)) if county_id is None else county_id
     return rp.county_delta_days(changes, county_id)
 
 
-def precinct_delta_days(spark: SparkSession, root: str, county_id=None, precinct_id=None) -> DataFrame:
+def precinct_delta_days(
+    spark: SparkSession, root: str, county_id=None, precinct_id=None
+) -> DataFrame:
+    """Change rows per date for one precinct (default: the busiest of the busiest county)."""
     changes = delta_history(spark, root)
     county_id = busiest_county(_current(spark, root)) if county_id is None else county_id
     precinct_id = busiest_precinct(changes, county_id) if precinct_id is None else precinct_id
@@ -211,6 +236,7 @@ def precinct_delta_days(spark: SparkSession, root: str, county_id=None, precinct
 def precinct_stats(
     spark: SparkSession, root: str, county_id=None, precinct_id=None, aggs=None, **filters
 ) -> DataFrame:
+    """Cross-tab of one precinct by chosen dimensions, with optional equality filters."""
     current = _current(spark, root)
     county_id = busiest_county(current) if county_id is None else county_id
     precinct_id = busiest_precinct(current, county_id) if precinct_id is None else precinct_id
@@ -220,28 +246,34 @@ def precinct_stats(
 def stats_json_records(
     spark: SparkSession, root: str, county_id=None, precinct_id=None, aggs=None, **filters
 ) -> DataFrame:
+    """The precinct cross-tab as compact JSON records without null fields."""
     stats = precinct_stats(spark, root, county_id, precinct_id, aggs, **filters)
     return rp.stats_json(stats, rp.check_dimensions(aggs))
 
 
 def all_precinct_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-tab of every precinct by all five dimensions at once."""
     return rp.all_precinct_stats(cur.segment_view(_current(spark, root)))
 
 
 def precinct_change_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows of each precinct and date against its eligible size that day."""
     history = _history(spark, root)
     return rp.precinct_change_rates(ch.delta_history(history), history)
 
 
 def cohort_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible voters per snapshot, county and generation."""
     return rp.cohort_trends(_history(spark, root))
 
 
 def new_registration_profile(spark: SparkSession, root: str) -> DataFrame:
+    """New registrations per date, county and generation."""
     return rp.new_registration_profile(delta_history(spark, root))
 
 
 def change_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """County-dates whose change count is unusual against the county's own history."""
     history = _history(spark, root)
     return rp.change_volume_anomalies(ch.delta_history(history), _delta_dates(history))
 
@@ -250,22 +282,27 @@ def change_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes, eligibility and common defects of every staged snapshot."""
     return qa.snapshot_profile(_history(spark, root))
 
 
 def duplicate_ncids(spark: SparkSession, root: str) -> DataFrame:
+    """Person keys listed more than once within one snapshot."""
     return qa.duplicate_ncids(_history(spark, root))
 
 
 def county_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counties spelled more than one way within a snapshot."""
     return qa.county_name_conflicts(_history(spark, root))
 
 
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Register rows delivered more than once, identical in every column."""
     return qa.exact_duplicate_rows(_history(spark, root))
 
 
 def voter_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's presence, eligibility, counties and gaps across the history."""
     return qa.voter_timelines(_history(spark, root))
 
 
@@ -280,18 +317,22 @@ def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changed_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots the download guard admits: the tag differs from the last admitted one."""
     return cat.changed_snapshots(cat.valid_snapshots(load_table(spark, root, "snapshot_catalog")))
 
 
 def snapshot_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each usable snapshot with the previous usable one."""
     return cat.snapshot_pairs(cat.valid_snapshots(load_table(spark, root, "snapshot_catalog")))
 
 
 def decode_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed line decoded from Windows-1252, flagged when a byte is unassigned."""
     return ld.decode_lines(load_table(spark, root, "landed_lines"))
 
 
 def scan_tsv_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every well-formed landed line; malformed lines are skipped."""
     return ld.read_lenient(load_table(spark, root, "landed_lines"))
 
 
@@ -304,10 +345,12 @@ def scan_tsv_strict(spark: SparkSession, root: str, dir_name=None) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines that cannot be read, with their file, line number and reason."""
     return ld.quarantine(load_table(spark, root, "landed_lines"))
 
 
 def header_drift_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed header against the known column layout: moved, unknown, missing."""
     return ld.header_drift(load_table(spark, root, "landed_lines"))
 
 
@@ -359,7 +402,9 @@ def refresh_after_stop(spark: SparkSession, root: str, warehouse: str | None = N
     return wh.read_changes()
 
 
-def stage_landed_snapshots(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def stage_landed_snapshots(
+    spark: SparkSession, root: str, warehouse: str | None = None
+) -> DataFrame:
     """Stage every landed file of a usable snapshot not yet in the history; returns the rows
     added to the staged history (malformed lines go to the quarantine)."""
     wh = _warehouse(spark, "stage", warehouse)
@@ -391,7 +436,9 @@ def publish_current(spark: SparkSession, root: str, warehouse: str | None = None
     return rf.publish_latest_current(_history(spark, root), wh).select(*CURRENT_COLUMNS)
 
 
-def reload_published_current(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def reload_published_current(
+    spark: SparkSession, root: str, warehouse: str | None = None
+) -> DataFrame:
     """Write the current register partitioned by county and precinct and read it back."""
     location = (warehouse or new_run_dir(spark, "current")) + "/current"
     pb.write_current(_current(spark, root), location)
@@ -435,7 +482,8 @@ def export_changes_csv(
         table = wh.read_changes()
     else:
         table = spark.createDataFrame([], CHANGE_SCHEMA)
-    return ex.export_changes(table, f"{folder}/extract.csv", delta_date, county_id, precinct_id, columns)
+    path = f"{folder}/extract.csv"
+    return ex.export_changes(table, path, delta_date, county_id, precinct_id, columns)
 
 
 def export_current_csv(
@@ -537,18 +585,22 @@ def extract_request_stream(spark: SparkSession, root: str, state: str | None = N
 
 
 def approx_distinct_voters_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct people ever held by each county (HyperLogLog++)."""
     return es.approx_distinct_voters_by_county(_history(spark, root))
 
 
 def approx_birth_year_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated birth-year quartiles of each county's current voters."""
     return es.approx_birth_year_quantiles(_current(spark, root))
 
 
 def approx_top_streets(spark: SparkSession, root: str) -> DataFrame:
+    """The ten streets with the most current voters in each county."""
     return es.top_streets(_current(spark, root), 10)
 
 
 def shared_contact_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Current registrations linked by shared phones or addresses, as clusters."""
     return cl.shared_contact_clusters(_current(spark, root))
 
 
