@@ -48,18 +48,27 @@ def snapshot_profile(history: DataFrame) -> DataFrame:
 
 def duplicate_ncids(history: DataFrame) -> DataFrame:
     """Keys listed more than once in one snapshot, with their distinct precincts and whether
-    all their rows are identical (nulls equal to nulls)."""
+    all their rows are identical (nulls equal to nulls).
+
+    Repeated keys are found first from ``(snapshot_date, ncid)`` alone, a narrow shuffle
+    with map-side counts; only their rows then travel whole to be compared.
+    """
+    keyed = history.filter(F.col("ncid").isNotNull())
+    repeated = (
+        keyed.groupBy("snapshot_date", "ncid")
+        .agg(_count().alias("rows"))
+        .filter(F.col("rows") > 1)
+    )
+    rows = keyed.join(repeated.select("snapshot_date", "ncid"), ["snapshot_date", "ncid"], "left_semi")
     row = F.struct(*SOURCE_COLUMNS)
     return (
-        history.filter(F.col("ncid").isNotNull())
-        .groupBy("snapshot_date", "ncid")
+        rows.groupBy("snapshot_date", "ncid")
         .agg(
             _count().alias("rows"),
             F.count_distinct("precinct_abbrv").alias("distinct_precincts"),
             F.min(row).alias("_lo"),
             F.max(row).alias("_hi"),
         )
-        .filter(F.col("rows") > 1)
         .select(
             "snapshot_date",
             "ncid",
@@ -86,9 +95,21 @@ def county_name_conflicts(history: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(history: DataFrame) -> DataFrame:
-    """Rows identical in every column that occur more than once, with ``copies``."""
+    """Rows identical in every column that occur more than once, with ``copies``.
+
+    A 64-bit hash of each row is counted first (a narrow shuffle with map-side counts);
+    only rows whose hash repeats are then grouped on all their columns, which settles hash
+    collisions and null placement exactly.
+    """
     cols = history.columns
-    return history.groupBy(*cols).agg(_count().alias("copies")).filter(F.col("copies") > 1)
+    hashed = history.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    repeated = hashed.groupBy("_h").agg(_count().alias("_n")).filter(F.col("_n") > 1)
+    candidates = hashed.join(repeated.select("_h"), "_h", "left_semi")
+    return (
+        candidates.groupBy(*cols)
+        .agg(_count().alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
 
 
 def voter_timelines(history: DataFrame) -> DataFrame:
