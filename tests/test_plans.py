@@ -39,3 +39,27 @@ def test_current_view_pushes_status_filter_to_scan(spark):
 def test_keyless_rows_skip_the_join(spark):
     plan = plan_of(jobs.delta_history(spark, data_root("sf0.001")))
     assert "isnull(ncid" in plan.replace(" ", "")
+
+
+def test_change_extract_reads_only_its_partitions(spark, scratch):
+    import datetime as dt
+
+    from rollcall.operators import changes
+    from rollcall.plans import extracts, publish
+    from rollcall.sources.tables import load_history
+
+    history = load_history(spark, data_root("sf0.001"))
+    root = f"{scratch}/changes"
+    for p in changes.history_pairs(history).collect()[-2:]:
+        publish.write_change_set(
+            changes.snapshot_delta(history, p.snapshot_date, p.prev_date), root, p.snapshot_date
+        )
+    table = publish.read_changes(spark, root)
+    d = dt.date(2024, 2, 24)
+    out = extracts.export_changes(table, f"{scratch}/x.csv", d, 37)
+    plan = plan_of(out)
+    assert "PartitionFilters" in plan
+    assert "delta_date" in plan.split("PartitionFilters")[1].split("\n")[0]
+    assert "county_id" in plan.split("PartitionFilters")[1].split("\n")[0]
+    want = table.filter((table.delta_date == d) & (table.county_id == 37)).count()
+    assert out.count() == want
