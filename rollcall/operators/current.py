@@ -16,6 +16,7 @@ from rollcall.functions.expressions import (
 )
 from rollcall.operators.changes import eligible
 from rollcall.schema import CURRENT_COLUMNS, SOURCE_COLUMNS
+from rollcall.session import shared_dir
 from rollcall.sources.tables import latest_snapshot
 
 
@@ -145,24 +146,41 @@ def precinct_code_collisions(current: DataFrame) -> DataFrame:
 def precinct_walk_list(current: DataFrame, county_id: int, precinct_id: str) -> DataFrame:
     """One precinct's current voters in street order, numbered from 1.
 
-    The ordering window is partitioned by nothing but runs over one precinct only, which the
-    filter has already cut down before the sort.
+    Numbering does not pass the precinct through one task: the rows are range-sorted over
+    many tasks and checkpointed, each task's row count is collected (one number per task),
+    and a row's position is its task's offset plus its index within the task.
     """
-    from pyspark.sql import Window
-
+    spark = current.sparkSession
+    shared_dir(spark)
+    cols = ["ncid", "last_name", "first_name", "res_street_address", "street_name",
+            "res_city_desc", "zip_code"]
     rows = current.filter(
         (F.col("county_id") == county_id) & (F.col("precinct_abbrv") == precinct_id)
+    ).select(*cols)
+    ordered = (
+        rows.orderBy(*_asc("street_name", "res_street_address", "ncid"))
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    counts = sorted(
+        (r[0], r[1]) for r in ordered.groupBy("_task").count().collect()
+    )
+    offsets, total = {}, 0
+    for task, n in counts:
+        offsets[task] = total
+        total += n
+    offset = (
+        F.element_at(
+            F.create_map(*[x for t, o in offsets.items() for x in (F.lit(t), F.lit(o))]),
+            F.col("_task"),
+        )
+        if offsets
+        else F.lit(0)
     )
-    order = _asc("street_name", "res_street_address", "ncid")
-    return rows.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-        "ncid",
-        "last_name",
-        "first_name",
-        "res_street_address",
-        "street_name",
-        "res_city_desc",
-        "zip_code",
+    index = F.col("_id") - F.shiftleft(F.col("_task").cast("bigint"), 33)
+    return ordered.select(
+        (offset + index + 1).cast("int").alias("position"), *cols
     )
 
 

@@ -65,3 +65,29 @@ def test_empty_change_set_still_leaves_a_file(spark, scratch):
     files, n = publish.write_change_set(change_rows(spark, d, []), root, d)
     assert n == 0 and files == 1
     assert publish.read_changes(spark, root).count() == 1
+
+
+def test_walk_list_numbering_across_tasks(spark):
+    from rollcall.operators.current import precinct_walk_list
+
+    streets = [f"{i % 37}  ST {i % 11}  " for i in range(400)]
+    rows = []
+    for i, addr in enumerate(streets):
+        v = dict.fromkeys(SOURCE_COLUMNS)
+        v.update(ncid=f"P{i:04d}", county_id=5, precinct_abbrv="01", res_street_address=addr)
+        street = None if i % 50 == 0 else addr.split("  ")[1]
+        rows.append((*[v[c] for c in SOURCE_COLUMNS], street))
+    df = spark.createDataFrame(rows, CURRENT_SCHEMA).repartition(7)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = precinct_walk_list(df, 5, "01").collect()
+    finally:
+        spark.conf.set(key, before)
+    def sort_key(r):
+        return (r.street_name is None, r.street_name or "", r.res_street_address, r.ncid)
+
+    want = sorted((r for r in df.collect()), key=sort_key)
+    assert [r.position for r in sorted(got, key=lambda r: r.position)] == list(range(1, 401))
+    assert [r.ncid for r in sorted(got, key=lambda r: r.position)] == [r.ncid for r in want]
