@@ -29,11 +29,6 @@ def latin1(binary: Column) -> Column:
     return F.decode(binary, "ISO-8859-1")
 
 
-def has_unassigned_cp1252(binary: Column) -> Column:
-    """True when the bytes hold a value Windows-1252 does not assign."""
-    return latin1(binary).rlike(_UNASSIGNED_CLASS)
-
-
 def cp1252_chars(binary: Column) -> Column:
     """Windows-1252 bytes as text, unassigned bytes kept as U+0081 and so on.
 

@@ -184,10 +184,6 @@ def precinct_walk_list(current: DataFrame, county_id: int, precinct_id: str) ->
     )
 
 
-def source_only(current: DataFrame) -> DataFrame:
-    return current.select(*SOURCE_COLUMNS)
-
-
 # --- Reference SQL ------------------------------------------------------------------------
 # The same results in plain SQL over a view ``register_rows``, for the tests.
 

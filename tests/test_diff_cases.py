@@ -150,3 +150,12 @@ def test_history_equals_union_of_pairs(spark):
         part = changes.snapshot_delta(history, p.snapshot_date, p.prev_date)
         parts = part if parts is None else parts.unionByName(part)
     assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+
+
+def test_diff_of_two_snapshot_frames(spark):
+    old = spark.createDataFrame([row(OLD, "P1", "A", 1, "01", "W")], HISTORY_SCHEMA).drop("snapshot_date")
+    new = spark.createDataFrame(
+        [row(NEW, "P1", "A", 2, "01", "W"), row(NEW, "P2", "A", 1, "01", "W")], HISTORY_SCHEMA
+    ).drop("snapshot_date")
+    got = {r.ncid: (r.delta_date, r.new_registration, r.moved_counties) for r in changes.diff_frames(new, old, NEW).collect()}
+    assert got == {"P1": (NEW, False, True), "P2": (NEW, True, False)}

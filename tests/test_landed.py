@@ -131,3 +131,13 @@ def test_adhoc_landed_diff_matches_line_model(spark, scratch):
     assert collections.Counter(tuple(r) for r in got.collect()) == collections.Counter(want)
     counts = jobs.adhoc_landed_diff_counts(spark, root).collect()[0]
     assert (counts.old_t_cnt, counts.new_t_cnt, counts.delta_cnt) == (len(old), len(new), len(want))
+
+
+def test_decode_cp1252_column(spark):
+    from pyspark.sql import functions as F
+
+    from rollcall.functions.text import decode_cp1252
+
+    df = spark.createDataFrame([(b"\x80\x91\x92 ok",), (b"\x9d",), (b"plain\r",)], "b binary")
+    got = [r[0] for r in df.select(decode_cp1252(F.col("b"))).collect()]
+    assert got == ["€‘’ ok", None, "plain\r"]
