@@ -84,14 +84,18 @@ def stage_snapshot(lines: DataFrame, snapshot_date, staged_root: str, quarantine
     quarantine with their line number and reason.
     """
     spark = lines.sparkSession
-    parsed = parse_lines(lines)
-    good = parsed.filter(F.col("reason").isNull()).select(
-        F.lit(snapshot_date).alias("snapshot_date"), *SOURCE_COLUMNS
-    )
-    path = f"{staged_root}/snapshot_date={snapshot_date}"
-    good.drop("snapshot_date").write.mode("overwrite").option("compression", "zstd").parquet(path)
-    bad = parsed.filter(F.col("reason").isNotNull()).select("dir_name", "line_no", "line", "reason")
-    bad.write.mode("overwrite").parquet(f"{quarantine_root}/snapshot_date={snapshot_date}")
+    # Parsed once for both writes; the cache can always be recomputed from the lines.
+    parsed = parse_lines(lines).persist()
+    try:
+        good = parsed.filter(F.col("reason").isNull()).select(*SOURCE_COLUMNS)
+        path = f"{staged_root}/snapshot_date={snapshot_date}"
+        good.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        bad = parsed.filter(F.col("reason").isNotNull()).select(
+            "dir_name", "line_no", "line", "reason"
+        )
+        bad.write.mode("overwrite").parquet(f"{quarantine_root}/snapshot_date={snapshot_date}")
+    finally:
+        parsed.unpersist()
     return file_count(spark, path), spark.read.parquet(path).count()
 
 
