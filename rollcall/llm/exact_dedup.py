@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.frames import free_names, id_or_least, saved, text_or_empty
+from rollcall.llm.frames import free_names, id_or_least, text_or_empty
+from rollcall.session import saved
 
 #: At most 1 / SUPPORT digests are treated as frequent and broadcast (about 100 bytes each).
 SUPPORT = 0.0002

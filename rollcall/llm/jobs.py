@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import exact_dedup as exact
-from rollcall.llm import line_dedup, mixing, sharding
+from rollcall.llm import line_dedup, mixing, neighbours, packing, quality, secrets, sharding
+from rollcall.llm import near_duplicates as near
+from rollcall.llm import token_counts as counting
 
 SHARDS = 8
 
@@ -37,3 +41,57 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(_table(spark, tables_dir, "documents"), SHARDS).withColumn(
         "law", F.lit("key")
     )
+
+
+def _vocabulary(tokenizer: str | None) -> str:
+    return tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """For every piece of every document: the training sequence that holds it, and where."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """For every document: its number of words and of unigram tokens."""
+    return counting.count_tokens(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: the secrets in it, counted by kind and listed as kind:start:end."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    base = [rule.kind for rule in secrets.BASE_RULES]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: how likely it is good, learnt without the held-out third of ids."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    rules = quality.fit_rules(docs, labels.filter(~held_out))
+    return quality.score_quality(docs, rules).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: its class of near copies and its number of links."""
+    return near.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(neighbours.build_index(vectors), vectors.filter(F.col("vec_id") % 100 == 0))
