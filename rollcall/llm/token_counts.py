@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from rollcall.llm.frames import text_or_empty
 from rollcall.llm.tokens import pieces, vocabulary
 
-#: Nodes (about 300 bytes each) that a worker keeps; beyond that it starts a new trie.
-MOST_NODES = 400_000
+#: Nodes (about 200 bytes each) that a worker keeps; beyond that it starts a new trie.
+MOST_NODES = 1_200_000
 _LONGEST_STORED = 48
 
 
@@ -35,6 +35,10 @@ def zipf_scores(path: str) -> dict[str, float]:
     return {piece: -math.log(rank) - total for piece, rank in ranks.items()}
 
 
+#: Best score, number of pieces, and the following nodes by letter (None until there are any).
+Node = list
+
+
 class WordTrie(dict):
     """Maps a word to its number of tokens. The scores must cover every single byte."""
 
@@ -46,27 +50,29 @@ class WordTrie(dict):
 
     def _reset(self) -> None:
         self.clear()
-        self._root: tuple[float, int, dict] = (0.0, 0, {})
+        self._root: Node = [0.0, 0, None]
         self._nodes = 0
 
-    def _extend(self, letters: str, path: list[tuple[float, int, dict]]) -> tuple[float, int, dict]:
+    def _extend(self, letters: str, path: list[Node]) -> Node:
         """The node for ``letters``, given those of all its shorter beginnings."""
         end, best, count = len(letters), -math.inf, 0
         for start in range(max(0, end - self._longest), end):
             score = self._scores.get(letters[start:])
             if score is not None and path[start][0] + score > best:
                 best, count = path[start][0] + score, path[start][1] + 1
-        return best, count, {}
+        return [best, count, None]
 
     def __missing__(self, word: str) -> int:
         letters = word.encode("utf-8", "replace").decode("latin-1")
         node, path, stored = self._root, [self._root], len(letters) <= _LONGEST_STORED
         for end, letter in enumerate(letters, 1):
-            following = node[2].get(letter)
+            following = node[2].get(letter) if node[2] else None
             if following is None:
                 first = max(0, end - self._longest)
                 following = self._extend(letters[first:end], path[first:] if first else path)
                 if stored:
+                    if node[2] is None:
+                        node[2] = {}
                     node[2][letter] = following
                     self._nodes += 1
             node = following
