@@ -357,7 +357,6 @@ def header_drift_check(spark: SparkSession, root: str) -> DataFrame:
 # --- publishing and refresh --------------------------------------------------------------
 
 
-
 def _warehouse(spark: SparkSession, label: str, warehouse: str | None) -> rf.RegisterWarehouse:
     return rf.RegisterWarehouse(spark, warehouse or new_run_dir(spark, label))
 
@@ -510,7 +509,7 @@ def export_columns(spark: SparkSession, root: str) -> DataFrame:
     own schema: ``kind, position, column_name, in_default``."""
     from rollcall.schema import FLAG_COLUMNS, extract_columns
 
-    source = [c for c in _history(spark, root).columns if c != "snapshot_date"]
+    source = [c for c in load_table(spark, root, "register_rows").columns if c != "snapshot_date"]
     rows = []
     for kind in ("current", "changes"):
         cols = extract_columns(kind, source)

@@ -113,15 +113,11 @@ class _Pairs:
 def _older_counts(old: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct ``(ncid, prev_date, cols)`` of the older side with their number of copies.
 
-    Repartitioning on the join key first lets the aggregate and the following join share
-    one exchange.
+    Copies are counted before they are shuffled, so a key repeated many times costs one row
+    per task.
     """
     keyed = old.filter(F.col(KEY).isNotNull())
-    return (
-        keyed.repartition(KEY, "prev_date")
-        .groupBy(KEY, "prev_date", *cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    return keyed.groupBy(KEY, "prev_date", *cols).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def _repeat(df: DataFrame, times: Column) -> DataFrame:
@@ -172,7 +168,7 @@ def change_rows(history: DataFrame, pairs: DataFrame) -> DataFrame:
             (
                 matched
                 & same_county
-                & (F.coalesce(F.col("_old_precinct"), F.lit("")) != F.col("precinct_abbrv"))
+                & (F.col("_old_precinct") != F.col("precinct_abbrv"))
             ).alias("moved_precints"),
             street_name().alias("street_name"),
         )
@@ -442,40 +438,6 @@ elig AS (
   WHERE status_cd = 'A' AND precinct_abbrv IS NOT NULL AND race_code IS NOT NULL
 )"""
 
-CHANGE_ROWS_SQL = PAIRS_AND_ELIGIBLE_SQL + f"""
-SELECT {_SOURCE_LIST}, p.snapshot_date AS delta_date,
-  o.ncid IS NULL AS new_registration,
-  coalesce(o.county_id != n.county_id, false) AS moved_counties,
-  coalesce(o.county_id = n.county_id, false)
-    AND coalesce(o.precinct_abbrv, '') != n.precinct_abbrv AS moved_precints,
-  regexp_extract(n.res_street_address, '[^ ]+  ?(.+)  ', 1) AS street_name
-FROM elig n JOIN pairs p ON n.snapshot_date = p.snapshot_date AND p.prev_date IS NOT NULL
-LEFT JOIN elig o ON o.snapshot_date = p.prev_date AND o.ncid = n.ncid
-WHERE o.ncid IS NULL OR o.county_id != n.county_id OR o.precinct_abbrv != n.precinct_abbrv
-"""
-
-LATEST_PAIR_CHANGE_ROWS_SQL = f"""
-SELECT * FROM ({CHANGE_ROWS_SQL}) WHERE delta_date = (SELECT max(snapshot_date) FROM register_rows)
-"""
-
-QUICK_DIFF_SQL = f"""
-WITH n AS (SELECT * FROM register_rows WHERE snapshot_date = DATE '2024-02-03'),
-o AS (SELECT * FROM register_rows WHERE snapshot_date = DATE '2024-01-27')
-SELECT {_SOURCE_LIST} FROM n LEFT JOIN o ON o.ncid = n.ncid
-WHERE (o.ncid IS NULL OR o.precinct_abbrv != n.precinct_abbrv) AND n.status_cd = 'A'
-"""
-
-DIFF_COUNTS_SQL = f"""
-SELECT
-  (SELECT count(*) FROM register_rows WHERE snapshot_date = DATE '2024-01-27') AS old_t_cnt,
-  (SELECT count(*) FROM register_rows WHERE snapshot_date = DATE '2024-02-03') AS new_t_cnt,
-  (SELECT count(*) FROM ({QUICK_DIFF_SQL})) AS delta_cnt
-"""
-
-CHANGE_SUMMARY_SQL = f"""
-SELECT delta_date, county_id, new_registration, moved_counties, moved_precints, count(*) AS freq
-FROM ({CHANGE_ROWS_SQL}) GROUP BY ALL
-"""
 
 MATCHED_PAIRS_SQL = PAIRS_AND_ELIGIBLE_SQL + """,
 m AS (

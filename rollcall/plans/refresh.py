@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.changes import CHANGE_ROWS_SQL, snapshot_delta
+from rollcall.operators.changes import snapshot_delta
 from rollcall.operators.current import current_view
 from rollcall.plans.ledger import Ledger, pending_outputs
 from rollcall.plans.publish import read_changes, write_change_set, write_current
@@ -63,11 +63,14 @@ class RegisterWarehouse:
     def read_changes(self) -> DataFrame:
         return read_changes(self.spark, self.changes)
 
-    def current_location(self) -> str | None:
-        """Folder of the newest published current register, from the ledger."""
+    def current_location(self, for_date: dt.date | None = None) -> str | None:
+        """Folder of the current register published for a date (the newest one without a
+        date), from the ledger."""
+        marks = self.ledger.read()
+        if for_date is not None:
+            marks = marks.filter(F.col("for_date") == F.lit(for_date))
         row = (
-            self.ledger.read()
-            .filter((F.col("kind") == "current") & (F.col("file_count") > 0))
+            marks.filter((F.col("kind") == "current") & (F.col("file_count") > 0))
             .filter(F.col("location").isNotNull())
             .orderBy(F.col("for_date").desc(), F.col("mark_id").desc())
             .select("location")
@@ -136,20 +139,22 @@ class RegisterRefresh:
     def run_staging(self, snapshots: DataFrame | None = None) -> DataFrame:
         """Stage pending landed snapshots only; one row per snapshot staged."""
         snapshots = snapshots if snapshots is not None else valid_snapshots(self.catalog)
-        pending = pending_outputs(snapshots, self.wh.ledger.read()).collect()
         dir_of = {r["snapshot_date"]: r["dir_name"] for r in snapshots.collect()}
-        return self.spark.createDataFrame(self._stage(pending, dir_of), BUILT_SCHEMA)
+        return self.spark.createDataFrame(self._stage(dir_of), BUILT_SCHEMA)
 
-    def _stage(self, pending, dir_of) -> list[tuple]:
+    def _stage(self, dir_of) -> list[tuple]:
+        """Stage each landed snapshot that the history lacks. Marks count only for snapshots
+        that were written to this warehouse; any other mark says nothing about the rows."""
         built = []
-        base_dates = {
+        staged_dates = {
             r[0] for r in self.base_history.select("snapshot_date").distinct().collect()
         }
+        marks = self.wh.ledger.read().filter((F.col("kind") == "staged") & (F.col("file_count") > 0))
+        own = marks.filter(F.col("location").isNotNull()).select("for_date").distinct()
+        staged_dates |= {r[0] for r in own.collect()}
         landed_dirs = {r[0] for r in self.landed.select("dir_name").distinct().collect()}
-        for item in sorted((p for p in pending if p["kind"] == "staged"), key=lambda p: p["for_date"]):
-            d = item["for_date"]
-            name = dir_of.get(d)
-            if d in base_dates or name not in landed_dirs:
+        for d, name in sorted(dir_of.items()):
+            if d in staged_dates or name not in landed_dirs:
                 continue
             files, rows = stage_snapshot(
                 self.landed.filter(F.col("dir_name") == name), d, self.wh.staged, self.wh.quarantine
@@ -167,7 +172,7 @@ class RegisterRefresh:
         dir_of = {r["snapshot_date"]: r["dir_name"] for r in snapshots.collect()}
         built = []
 
-        built.extend(self._stage(pending, dir_of))
+        built.extend(self._stage(dir_of))
 
         history = self.history()
         available = {r[0] for r in history.select("snapshot_date").distinct().collect()}
@@ -194,10 +199,10 @@ class RegisterRefresh:
 
         return self.spark.createDataFrame(built, BUILT_SCHEMA)
 
-    def run_until_done(self, max_runs: int = 10) -> list[DataFrame]:
+    def run_until_done(self) -> list[DataFrame]:
         """Run again after an interruption until a run builds nothing."""
         results = []
-        for _ in range(max_runs):
+        while True:
             try:
                 out = self.run()
             except RefreshStopped:
@@ -205,7 +210,6 @@ class RegisterRefresh:
             results.append(out)
             if out.isEmpty():
                 return results
-        raise RuntimeError(f"refresh did not settle after {max_runs} runs")
 
 
 def publish_pending_changes(history: DataFrame, warehouse: RegisterWarehouse) -> DataFrame:
@@ -237,36 +241,16 @@ def publish_pending_changes(history: DataFrame, warehouse: RegisterWarehouse) ->
 
 
 def publish_latest_current(history: DataFrame, warehouse: RegisterWarehouse) -> DataFrame:
-    """Publish the current register of the newest snapshot unless the ledger already holds
-    it with files; returns the published table read back."""
-    from rollcall.plans.ledger import done_marks
+    """Publish the current register of the newest snapshot of ``history`` unless the ledger
+    names a folder that holds it; returns the published table read back."""
     from rollcall.plans.publish import read_current
 
     spark = warehouse.spark
     newest = history.agg(F.max("snapshot_date")).collect()[0][0]
-    done = (
-        done_marks(warehouse.ledger.read())
-        .filter((F.col("kind") == "current") & (F.col("for_date") == F.lit(newest)))
-        .count()
-    )
-    location = warehouse.current_location() if done else None
+    location = warehouse.current_location(newest)
     if location is None:
         location = f"{warehouse.current_root}/{newest}"
         rows = history.filter(F.col("snapshot_date") == F.lit(newest))
         files, n = write_current(current_view(rows), location)
         warehouse.ledger.append("current", newest, None, files, n, location)
     return read_current(spark, location)
-
-
-
-# --- Reference SQL ------------------------------------------------------------------------
-# Change rows of the pairs of ``register_rows`` that have no changes mark in ``build_marks``.
-
-PENDING_CHANGE_ROWS_SQL = f"""
-WITH d AS (SELECT * FROM ({CHANGE_ROWS_SQL})),
-dates AS (SELECT DISTINCT snapshot_date FROM register_rows),
-pairs AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date FROM dates)
-SELECT d.* FROM d JOIN pairs p ON p.snapshot_date = d.delta_date
-WHERE NOT EXISTS (SELECT 1 FROM build_marks m WHERE m.kind = 'changes' AND m.file_count > 0
-  AND m.for_date = p.snapshot_date AND m.prev_date = p.prev_date)
-"""

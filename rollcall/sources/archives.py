@@ -32,8 +32,8 @@ def _archive_lines(member: str | None):
                     members = [i.filename for i in zf.infolist() if not i.is_dir()]
                     names = [member] if member else members
                     for name in names:
-                        if name not in zf.namelist():
-                            continue
+                        if name not in members:
+                            raise FileNotFoundError(f"{path} has no member {name}")
                         out = []
                         with zf.open(name) as fh:
                             for n, raw in enumerate(fh):
@@ -50,7 +50,8 @@ def _archive_lines(member: str | None):
 def read_zip_lines(spark: SparkSession, archives: str, member: str | None = None) -> DataFrame:
     """Lines of one named member, or of every member, of the zip archives at ``archives``
     (a path or glob): ``dir_name`` (the archive's folder), ``archive``, ``member``,
-    ``line_no`` (0-based) and the raw ``line`` bytes without the line feed."""
+    ``line_no`` (0-based) and the raw ``line`` bytes without the line feed. An archive that
+    lacks the named member is an error, so that no delivery is left out unnoticed."""
     files = spark.read.format("binaryFile").load(archives).select("path", "content")
     return files.mapInPandas(_archive_lines(member), LINE_SCHEMA)
 

@@ -21,11 +21,13 @@ def load_history(spark: SparkSession, root: str, name: str = "register_rows") ->
     """The staged snapshot history, pinned to the register's types.
 
     Reading with an explicit schema keeps codes such as precinct '01' as text and fails
-    loudly, instead of silently retyping, if the files drift.
+    loudly, instead of silently retyping, if the files drift. A missing column is an error.
     """
-    return spark.read.schema(HISTORY_SCHEMA).parquet(table_path(root, name)).select(
-        "snapshot_date", *SOURCE_COLUMNS
-    )
+    path = table_path(root, name)
+    missing = set(HISTORY_SCHEMA.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{name} lacks columns: {sorted(missing)}")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("snapshot_date", *SOURCE_COLUMNS)
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
