@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.frames import id_or_least, text_or_empty
+from rollcall.llm.frames import id_or_least, small_if_counted, text_or_empty
 from rollcall.session import saved
 
 FANOUT = 2
@@ -106,8 +106,9 @@ def drop_common_lines(
             batch = batch.filter(F.col("id") >= lower)
         runs.add(batch.select("line", "id"))
         upper = lower
+    common = small_if_counted(runs.common(), "common-lines")
     dropped = (
-        places.join(runs.common(), "line")
+        places.join(common, "line")
         .filter(F.col("id") != F.col("keeper"))
         .groupBy("id", "version")
         .agg(F.collect_set("place").alias("gone"))
