@@ -13,6 +13,8 @@ what an operator looks at first.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,18 @@ from rollcall.operators import current as cur
 from rollcall.operators import estimates as es
 from rollcall.operators import forecast as fc
 from rollcall.operators import linkage as lk
+from rollcall.operators import pages as pg
 from rollcall.operators import propensity as pr
 from rollcall.operators import quality as qa
 from rollcall.operators import reports as rp
 from rollcall.operators import requests as rq
+from rollcall.operators import reviews as rv
+from rollcall.operators import versions as vs
 from rollcall.plans import ledger as lg
 from rollcall.plans import publish as pb
 from rollcall.plans import extracts as ex
 from rollcall.plans import refresh as rf
+from rollcall.plans import withdraw as wd
 from rollcall.sources import catalog as cat
 from rollcall.sources import landed as ld
 from rollcall.schema import CHANGE_SCHEMA, CURRENT_COLUMNS, SOURCE_COLUMNS
@@ -37,6 +43,8 @@ from rollcall.session import new_run_dir
 from rollcall.sources.tables import latest_snapshot, load_history, load_table, table_path
 from rollcall.streaming import arrivals as st
 
+log = logging.getLogger(__name__)
+
 
 def _history(spark, root):
     return load_history(spark, root)
@@ -148,6 +156,11 @@ def precinct_turnover(spark: SparkSession, root: str) -> DataFrame:
     return ch.precinct_turnover(_history(spark, root))
 
 
+def redrawn_precincts(spark: SparkSession, root: str) -> DataFrame:
+    """Precinct changes within a county, with how many people kept their address."""
+    return ch.redrawn_precincts(_history(spark, root))
+
+
 # --- current register --------------------------------------------------------------------
 
 
@@ -444,6 +457,39 @@ def reload_published_current(
     return pb.read_current(spark, location)
 
 
+def withdraw_snapshot(
+    spark: SparkSession, root: str, withdrawn_date="2024-02-14", warehouse: str | None = None
+) -> DataFrame:
+    """Take a faulty snapshot back and repair what was published from it; returns the change
+    table. Without a ``warehouse``, the history is first staged and published into a new one."""
+    wh = _warehouse(spark, "withdraw", warehouse)
+    if warehouse is None:
+        history = wd.stage_history(_history(spark, root), wh)
+        rf.publish_pending_changes(history, wh)
+        rf.publish_latest_current(history, wh)
+    wd.withdraw_snapshot(wh, withdrawn_date)
+    return wh.read_changes()
+
+
+def report_pages(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Every answer of the report service as JSON, from the published tables of ``warehouse``
+    (by default the history is first published into a new one)."""
+    wh = _warehouse(spark, "pages", warehouse)
+    if warehouse is None:
+        history = _history(spark, root)
+        rf.publish_pending_changes(history, wh)
+        rf.publish_latest_current(history, wh)
+    return pg.report_pages(pb.read_current(spark, wh.current_location()), wh.read_changes())
+
+
+def register_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All snapshots compacted into a table of versions, from which
+    ``operators.versions.restore_snapshot`` gives back any of them."""
+    path = f"{out or new_run_dir(spark, 'versions')}/versions"
+    vs.register_versions(_history(spark, root)).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- extracts and request batches --------------------------------------------------------
 
 
@@ -681,3 +727,21 @@ def duplicate_person_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Registrations of the current register under different keys that belong to one person,
     linked by shared identity keys (name and birth year, phone, address)."""
     return lk.duplicate_person_linkage(_current(spark, root))
+
+
+# --- clerks' reviews ---------------------------------------------------------------------
+
+
+def score_open_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Undecided pairs of registrations, scored by what clerks decided on other pairs. The
+    quality reached on held-out decisions is logged."""
+    reviewed = load_table(spark, root, "reviewed_pairs")
+    log.info("held-out quality of the review scores: %.4f", rv.held_out_quality(reviewed))
+    return rv.score_open_reviews(reviewed)
+
+
+def open_reviews_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """How well review scores tell hidden decisions apart: ``decided, auc``."""
+    reviewed = load_table(spark, root, "reviewed_pairs")
+    auc = rv.held_out_quality(reviewed)
+    return reviewed.agg(F.count("same_person").alias("decided")).withColumn("auc", F.lit(float(auc)))

@@ -362,6 +362,36 @@ def address_changes_in_place(history: DataFrame, pairs: DataFrame | None = None)
     )
 
 
+def redrawn_precincts(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Precinct changes within a county, and how many of these people kept their address.
+
+    Many people with a new precinct and the old address mean that the border moved, not they.
+    ``delta_date, county_id, from_precinct, to_precinct, changed, same_address``.
+    """
+    pairs = pairs if pairs is not None else history_pairs(history)
+    new, old = _eligible_pair_sides(history, pairs, [])
+    j = _counted_pair_join(
+        new.select(
+            KEY, "prev_date", "snapshot_date", "county_id", F.col("precinct_abbrv").alias("to_precinct"),
+            F.col("res_street_address").alias("_new_address"),
+        ),
+        old.select(
+            KEY, "prev_date", F.col("county_id").alias("_old_county"),
+            F.col("precinct_abbrv").alias("from_precinct"),
+            F.col("res_street_address").alias("_old_address"),
+        ),
+        ["county_id", "to_precinct", "_new_address"],
+        ["_old_county", "from_precinct", "_old_address"],
+    )
+    moved = j.filter(
+        (F.col("_old_county") == F.col("county_id")) & (F.col("from_precinct") != F.col("to_precinct"))
+    )
+    kept = F.when(F.col("_old_address") == F.col("_new_address"), F.col("n")).otherwise(0)
+    return moved.groupBy("delta_date", "county_id", "from_precinct", "to_precinct").agg(
+        F.sum("n").alias("changed"), F.sum(kept).alias("same_address")
+    )
+
+
 def removed_registrations(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Eligible people of the older snapshot with no eligible row in the newer one.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,9 @@ MARK_SCHEMA = T.StructType(
 )
 MARK_COLUMNS = MARK_SCHEMA.fieldNames()
 
+#: The file count of a mark that takes back all earlier marks of the same output.
+REVOKED = -1
+
 
 def as_marks(df: DataFrame) -> DataFrame:
     """Bring a mark table to the ledger's columns (missing ones become null)."""
@@ -41,15 +44,23 @@ def as_marks(df: DataFrame) -> DataFrame:
     )
 
 
-def done_marks(marks: DataFrame) -> DataFrame:
-    """Marks that count: at least one file, each ``(kind, for_date, prev_date)`` once."""
+def live_marks(marks: DataFrame) -> DataFrame:
+    """Marks that name at least one file and were not revoked later."""
+    number = F.coalesce("mark_id", F.lit(0))
+    output = Window.partitionBy("kind", "for_date", "prev_date")
+    revoked = F.max(F.when(F.col("file_count") == REVOKED, number)).over(output)
     return (
-        marks.filter(F.col("file_count") > 0)
-        .select("kind", "for_date", "prev_date")
-        .distinct()
+        marks.withColumn("_revoked", revoked)
+        .filter((F.col("file_count") > 0) & (F.col("_revoked").isNull() | (number > F.col("_revoked"))))
+        .drop("_revoked")
     )
 
 
+def done_marks(marks: DataFrame) -> DataFrame:
+    """Marks that count, each ``(kind, for_date, prev_date)`` once."""
+    return live_marks(marks).select("kind", "for_date", "prev_date").distinct()
+
+
 def pending_outputs(snapshots: DataFrame, marks: DataFrame) -> DataFrame:
     """What a refresh still has to build: ``kind, for_date, prev_date``.
 
@@ -120,6 +131,10 @@ class Ledger:
             self.path
         )
 
+    def revoke(self, kind, for_date, prev_date=None) -> None:
+        """Make earlier marks of an output count no longer."""
+        self.append(kind, for_date, prev_date, REVOKED, None, None)
+
 
 # Reference SQL of ``pending_outputs`` over views ``snapshot_catalog`` and ``build_marks``.
 PENDING_OUTPUTS_SQL = f"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.changes import snapshot_delta
 from rollcall.operators.current import current_view
-from rollcall.plans.ledger import Ledger, pending_outputs
+from rollcall.plans.ledger import Ledger, live_marks, pending_outputs
 from rollcall.plans.publish import read_changes, write_change_set, write_current
 from rollcall.schema import HISTORY_SCHEMA, SOURCE_COLUMNS
 from rollcall.session import file_count, path_exists
@@ -66,11 +66,11 @@ class RegisterWarehouse:
     def current_location(self, for_date: dt.date | None = None) -> str | None:
         """Folder of the current register published for a date (the newest one without a
         date), from the ledger."""
-        marks = self.ledger.read()
+        marks = live_marks(self.ledger.read())
         if for_date is not None:
             marks = marks.filter(F.col("for_date") == F.lit(for_date))
         row = (
-            marks.filter((F.col("kind") == "current") & (F.col("file_count") > 0))
+            marks.filter(F.col("kind") == "current")
             .filter(F.col("location").isNotNull())
             .orderBy(F.col("for_date").desc(), F.col("mark_id").desc())
             .select("location")
@@ -149,7 +149,7 @@ class RegisterRefresh:
         staged_dates = {
             r[0] for r in self.base_history.select("snapshot_date").distinct().collect()
         }
-        marks = self.wh.ledger.read().filter((F.col("kind") == "staged") & (F.col("file_count") > 0))
+        marks = live_marks(self.wh.ledger.read()).filter(F.col("kind") == "staged")
         own = marks.filter(F.col("location").isNotNull()).select("for_date").distinct()
         staged_dates |= {r[0] for r in own.collect()}
         landed_dirs = {r[0] for r in self.landed.select("dir_name").distinct().collect()}
