@@ -31,6 +31,7 @@ from rollcall.operators import reports as rp
 from rollcall.operators import requests as rq
 from rollcall.operators import reviews as rv
 from rollcall.operators import versions as vs
+from rollcall.plans import archived as ar
 from rollcall.plans import ledger as lg
 from rollcall.plans import publish as pb
 from rollcall.plans import extracts as ex
@@ -482,6 +483,13 @@ def report_pages(spark: SparkSession, root: str, warehouse: str | None = None) -
     return pg.report_pages(pb.read_current(spark, wh.current_location()), wh.read_changes())
 
 
+def refresh_from_archives(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh from deliveries still in zip archives, keeping every column they bring; returns
+    the published change rows of the archived dates."""
+    archives = load_table(spark, root, "landed_archives")
+    return ar.refresh_from_archives(archives, _history(spark, root), _warehouse(spark, "archives", warehouse))
+
+
 def register_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All snapshots compacted into a table of versions, from which
     ``operators.versions.restore_snapshot`` gives back any of them."""

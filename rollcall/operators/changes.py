@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import eligible_flag, is_eligible, street_name
-from rollcall.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, FLAG_COLUMNS, SOURCE_COLUMNS
+from rollcall.schema import CHANGE_SCHEMA, FLAG_COLUMNS, SOURCE_COLUMNS, further_columns
 
 KEY = "ncid"
 
@@ -130,7 +130,7 @@ def _repeat(df: DataFrame, times: Column) -> DataFrame:
 def change_rows(history: DataFrame, pairs: DataFrame) -> DataFrame:
     """Change rows for the given pairs of snapshots of ``history``.
 
-    Output: the newer row's source columns, ``delta_date`` (the newer date), the three flags
+    Output: the newer row's columns, ``delta_date`` (the newer date), the three flags
     and ``street_name``.
 
     * ``new_registration``: no eligible older row with the same non-null key.
@@ -160,6 +160,7 @@ def change_rows(history: DataFrame, pairs: DataFrame) -> DataFrame:
         same_county = F.coalesce(F.col("_old_county") == F.col("county_id"), F.lit(False))
         return df.select(
             *SOURCE_COLUMNS,
+            *further_columns(history),
             F.col("snapshot_date").alias("delta_date"),
             (~matched).alias("new_registration"),
             (matched & F.coalesce(F.col("_old_county") != F.col("county_id"), F.lit(False))).alias(
@@ -183,8 +184,7 @@ def change_rows(history: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     kept = joined.filter(~matched | F.coalesce(differs, F.lit(False)))
     kept = _repeat(kept, F.coalesce(F.col("_copies"), F.lit(1)))
-    out = finish(kept, matched).unionByName(finish(keyless, F.lit(False)))
-    return out.select(*CHANGE_COLUMNS)
+    return finish(kept, matched).unionByName(finish(keyless, F.lit(False)))
 
 
 def delta_history(history: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from rollcall.functions.expressions import (
     street_name,
 )
 from rollcall.operators.changes import eligible
-from rollcall.schema import CURRENT_COLUMNS, SOURCE_COLUMNS
+from rollcall.schema import SOURCE_COLUMNS, further_columns
 from rollcall.session import shared_dir
 from rollcall.sources.tables import latest_snapshot
 
@@ -26,7 +26,8 @@ def with_street_name(df: DataFrame) -> DataFrame:
 
 def current_view(history: DataFrame) -> DataFrame:
     """Every eligible row of the newest snapshot with its street name; repeats stay."""
-    return with_street_name(eligible(latest_snapshot(history))).select(*CURRENT_COLUMNS)
+    columns = [*SOURCE_COLUMNS, *further_columns(history), "street_name"]
+    return with_street_name(eligible(latest_snapshot(history))).select(*columns)
 
 
 def segment_view(current: DataFrame) -> DataFrame:

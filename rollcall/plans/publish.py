@@ -30,14 +30,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollcall.schema import (
-    CHANGE_COLUMNS,
     CHANGE_PARTITIONS,
     CHANGE_SCHEMA,
-    CURRENT_COLUMNS,
     CURRENT_PARTITIONS,
     CURRENT_SCHEMA,
+    SOURCE_COLUMNS,
 )
 from rollcall.session import file_count, shared_dir
 
@@ -63,20 +63,23 @@ def range_clustered(df: DataFrame, partitions: list[str], sort_by: str = "street
 
 def write_current(current: DataFrame, path: str) -> tuple[int, int]:
     """Write a current register to its own folder; returns ``(files, rows)``."""
-    body = range_clustered(current.select(*CURRENT_COLUMNS), CURRENT_PARTITIONS)
+    body = range_clustered(current, CURRENT_PARTITIONS)
     _write(body, path, CURRENT_PARTITIONS)
     spark = current.sparkSession
     return file_count(spark, path), read_current(spark, path).count()
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, further: list[str] | None) -> DataFrame:
+    """A published table with ``schema`` and, after the source columns, the ``further`` ones."""
+    more = [T.StructField(c, T.StringType()) for c in further or []]
+    n = len(SOURCE_COLUMNS)
+    wanted = T.StructType([*schema.fields[:n], *more, *schema.fields[n:]])
+    return spark.read.schema(wanted).option("basePath", path).parquet(path).select(*wanted.names)
+
+
+def read_current(spark: SparkSession, path: str, further: list[str] | None = None) -> DataFrame:
     """A published current register, with the register's types and column order."""
-    return (
-        spark.read.schema(CURRENT_SCHEMA)
-        .option("basePath", path)
-        .parquet(path)
-        .select(*CURRENT_COLUMNS)
-    )
+    return _read(spark, path, CURRENT_SCHEMA, further)
 
 
 def change_set_path(root: str, delta_date) -> str:
@@ -92,7 +95,7 @@ def write_change_set(rows: DataFrame, root: str, delta_date) -> tuple[int, int]:
     spark = rows.sparkSession
     shared_dir(spark)
     path = change_set_path(root, delta_date)
-    body = rows.filter(F.col("delta_date") == F.lit(delta_date)).select(*CHANGE_COLUMNS)
+    body = rows.filter(F.col("delta_date") == F.lit(delta_date))
     body = body.drop("delta_date").checkpoint()
     # Counted from the checkpoint, not by listing the change table, whose folder tree
     # grows with every date published.
@@ -106,11 +109,6 @@ def write_change_set(rows: DataFrame, root: str, delta_date) -> tuple[int, int]:
     return file_count(spark, path), n
 
 
-def read_changes(spark: SparkSession, root: str) -> DataFrame:
+def read_changes(spark: SparkSession, root: str, further: list[str] | None = None) -> DataFrame:
     """The published change table, with the register's types and column order."""
-    return (
-        spark.read.schema(CHANGE_SCHEMA)
-        .option("basePath", root)
-        .parquet(root)
-        .select(*CHANGE_COLUMNS)
-    )
+    return _read(spark, root, CHANGE_SCHEMA, further)

@@ -72,6 +72,12 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+def further_columns(df) -> list[str]:
+    """Columns that a delivery brought beyond the known ones."""
+    known = {"snapshot_date", "delta_date", "street_name", *SOURCE_COLUMNS, *FLAG_COLUMNS}
+    return [c for c in df.columns if c not in known]
+
+
 def extract_columns(kind: str, source_columns: list[str] | None = None) -> list[str]:
     """Default column order of a CSV extract.
 
@@ -87,7 +93,7 @@ def extract_columns(kind: str, source_columns: list[str] | None = None) -> list[
     return lead + [c for c in source_columns if c not in lead]
 
 
-def selectable_columns(kind: str) -> list[str]:
+def selectable_columns(kind: str, source_columns: list[str] | None = None) -> list[str]:
     """Columns a user may name in an extract: the defaults, plus the flags for changes."""
-    cols = extract_columns(kind)
+    cols = extract_columns(kind, source_columns)
     return cols + FLAG_COLUMNS if kind == "changes" else cols

@@ -19,21 +19,22 @@ def strip_tag(tag):
     return F.regexp_replace(tag, _EDGE_SPACE, "")
 
 
+def usable_directories(catalog: DataFrame) -> DataFrame:
+    """Rows of ``catalog`` whose name is a calendar date and whose stripped tag is not empty,
+    with ``snapshot_date`` and ``tag``."""
+    name = F.col("dir_name")
+    date = F.when(name.rlike(DATE_NAME_PATTERN), F.try_to_date(name, "yyyy-M-d"))
+    dated = catalog.withColumns({"snapshot_date": date, "tag": strip_tag(F.col("tag_text"))})
+    return dated.filter(F.col("snapshot_date").isNotNull() & (F.col("tag") != ""))
+
+
 def valid_snapshots(catalog: DataFrame) -> DataFrame:
     """Usable snapshots: ``(snapshot_date, tag)``.
 
     A directory is usable when its name is a calendar date and its stripped tag is not
     empty. Two names of one date keep the one that sorts first.
     """
-    parsed = catalog.select(
-        "dir_name",
-        F.when(
-            F.col("dir_name").rlike(DATE_NAME_PATTERN),
-            F.try_to_date(F.col("dir_name"), "yyyy-M-d"),
-        ).alias("snapshot_date"),
-        strip_tag(F.col("tag_text")).alias("tag"),
-    ).filter(F.col("snapshot_date").isNotNull() & (F.col("tag") != ""))
-    return parsed.groupBy("snapshot_date").agg(
+    return usable_directories(catalog).groupBy("snapshot_date").agg(
         F.min_by("tag", "dir_name").alias("tag"), F.min("dir_name").alias("dir_name")
     )
 

@@ -59,31 +59,33 @@ def headers(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _header_positions(hdr: DataFrame) -> DataFrame:
+def _header_positions(hdr: DataFrame, columns: list[str]) -> DataFrame:
     """Per file: the field count and the 1-based position of each known column (0 if absent)."""
     return hdr.select(
         "dir_name",
         F.size("header").alias("_n_fields"),
         *[
             F.array_position("header", name).cast("int").alias(f"_pos_{name}")
-            for name in SOURCE_COLUMNS
+            for name in columns
         ],
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, further: list[str] | None = None) -> DataFrame:
     """Every data line (``line_no > 0``) with its typed columns and ``reason``.
 
-    Columns: ``dir_name, line_no, line`` (raw bytes), the twenty source columns, and
-    ``reason`` (null for a well-formed line).
+    Columns: ``dir_name, line_no, line`` (raw bytes), the twenty source columns,
+    the ``further`` columns named (text, null in files without them) and ``reason`` (null for a
+    well-formed line).
 
     Each line is decoded once and split once; every field is cleaned once by a ``transform``
     over the split array; then each column is picked by its header position. Keeping these
     steps in separate projections stops the optimiser from inlining the split into every
     column, which would repeat it per field.
     """
+    further = further or []
     decoded = _decoded(lines, "line")
-    positions = _header_positions(headers(decoded.drop("line")))
+    positions = _header_positions(headers(decoded.drop("line")), SOURCE_COLUMNS + further)
     data = decoded.filter(F.col("line_no") > 0).join(
         F.broadcast(positions), "dir_name", "left"
     )
@@ -100,7 +102,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *[
             F.when(F.col(f"_pos_{name}") > 0, F.try_element_at("_cells", F.col(f"_pos_{name}")))
             .alias(name)
-            for name in SOURCE_COLUMNS
+            for name in SOURCE_COLUMNS + further
         ],
     )
     values = {}
@@ -123,6 +125,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         *[values[n].alias(n) for n in SOURCE_COLUMNS],
+        *further,
         reason.alias("reason"),
     )
 
