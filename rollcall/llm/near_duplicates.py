@@ -210,44 +210,50 @@ def _links(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame
     )
 
 
-def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, class_id, links`` for every row of ``docs``.
-
-    Two documents are linked when the Jaccard similarity of their sets of five-word shingles
-    is at least ``threshold``; words are separated by white space, and a text of fewer than
-    five words is one shingle. ``links`` counts a document's linked documents, exact copies
-    included. ``class_id`` is the smallest id among all documents that links connect. Texts
-    without words (null, empty, white space) are linked only to equal ones. A null id counts
-    as the smallest and makes the class id null. Other columns are ignored.
-    """
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """``id, key, root, least, links`` for every row: ``root`` names its class, ``least`` is the
+    smallest id there."""
     texts = docs.select(id_or_least("doc_id").alias("id"), text_or_empty().alias("text"))
     texts = texts.withColumn("key", _text_key(F.col("text")))
     sketches = saved(_sketches(texts, prefix_length(threshold)), "sketches")
     links = saved(_links(texts, sketches, threshold), "links")
     classes = connected_components(links.select(F.col("key").alias("a"), F.col("tie").alias("b")))
     counted = links.groupBy("key").agg(F.sum("links").alias("links"))
-    alike = sketches.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
+    alike = sketches.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
     known = alike.join(classes.toDF("key", "root"), "key", "left").join(counted, "key", "left")
     known = known.withColumn("root", F.coalesce("root", "key"))
-    least = known.groupBy("root").agg(F.min("least").alias("class_id"))
+    least = known.groupBy("root").agg(F.min("first").alias("least"))
     known = known.join(least, "root").select(
-        "key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
+        "key", "root", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
     )
+    return sketches.select("id", "key").join(known, "key")
+
+
+def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id, class_id, links`` for every row of ``docs``.
+
+    Two documents are linked when the Jaccard similarity of their sets of five-word shingles
+    is at least ``threshold``; words are separated by white space, and a text of fewer than
+    five words is one shingle. ``links`` counts a document's linked documents, exact copies
+    included. ``class_id`` is the smallest id among all documents that links connect. Texts
+    without words (null, empty, white space) are linked only to equal ones. A null id counts
+    as the smallest and makes the class id null. Other columns are ignored.
+    """
     none = F.lit(-(2**63))
-    return sketches.select("id", "key").join(known, "key").select(
-        F.nullif("id", none).alias("doc_id"), F.nullif("class_id", none).alias("class_id"), "links"
+    return _classes(docs, threshold).select(
+        F.nullif("id", none).alias("doc_id"), F.nullif("least", none).alias("class_id"), "links"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row of ``docs`` for each class of :func:`near_duplicates`: that with the smallest id,
-    with all its columns."""
-    key, number = free_names(docs, "key", "number")
-    kept = near_duplicates(docs, threshold).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    kept = kept.select(id_or_least("doc_id").alias(key)).distinct()
+    """One row of ``docs`` for each class of :func:`near_duplicates`: one with the smallest id,
+    with all its columns. Rows that share an id but not their passages all stay."""
+    number, key = free_names(docs, "number", "key")
+    kept = _classes(docs, threshold).filter("id = least").groupBy("root")
+    kept = kept.agg(F.first("id").alias(number), F.min("key").alias(key)).select(number, key)
     return (
-        docs.withColumn(key, id_or_least("doc_id"))
-        .join(kept, key, "left_semi")
+        docs.withColumns({number: id_or_least("doc_id"), key: _text_key(text_or_empty())})
+        .join(kept, [number, key], "left_semi")
+        .dropDuplicates([number, key])
         .select(*(F.col(f"`{c}`") for c in docs.columns))
-        .dropDuplicates(["doc_id"])
     )

@@ -85,3 +85,11 @@ def test_near_duplicates_of_odd_rows(odd):
     assert {r.class_id for r in rows if r.doc_id in (5, 6)} == {5}
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns and kept.filter("doc_id in (5, 6)").count() == 1
+    assert sorted(r.text for r in kept.filter("doc_id = 8").collect()) == ["other", "é" * 30 + "\n" + "é" * 30]
+
+
+def test_near_copies_with_one_id_stay_once(make):
+    words = [f"w{n}" for n in range(100)]
+    docs = make((3, " ".join(words)), (3, " ".join([*words, "end"])), (4, " ".join(words[1:])), (3, "apart"))
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert [r.doc_id for r in kept] == [3, 3] and "apart" in {r.text for r in kept}
