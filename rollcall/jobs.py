@@ -37,6 +37,7 @@ from rollcall.plans import publish as pb
 from rollcall.plans import extracts as ex
 from rollcall.plans import refresh as rf
 from rollcall.plans import withdraw as wd
+from rollcall.sources import archives as az
 from rollcall.sources import catalog as cat
 from rollcall.sources import landed as ld
 from rollcall.schema import CHANGE_SCHEMA, CURRENT_COLUMNS, SOURCE_COLUMNS
@@ -51,8 +52,17 @@ def _history(spark, root):
     return load_history(spark, root)
 
 
-def _current(spark, root):
-    return cur.current_view(_history(spark, root))
+def _current(spark, root, warehouse=None):
+    """The current register: published in ``warehouse`` if one is given, else from the history."""
+    location = rf.RegisterWarehouse(spark, warehouse).current_location() if warehouse else None
+    return pb.read_current(spark, location) if location else cur.current_view(_history(spark, root))
+
+
+def _changes(spark, root, warehouse=None):
+    """All change rows: published in ``warehouse`` if one is given, else from the history."""
+    if warehouse:
+        return rf.RegisterWarehouse(spark, warehouse).read_changes()
+    return delta_history(spark, root)
 
 
 def _top(df: DataFrame, key: str):
@@ -180,21 +190,23 @@ def segment_view(spark: SparkSession, root: str) -> DataFrame:
     return cur.segment_view(_current(spark, root))
 
 
-def list_counties(spark: SparkSession, root: str) -> DataFrame:
+def list_counties(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Counties of the current register with their names, ordered by name."""
-    return cur.list_counties(_current(spark, root))
+    return cur.list_counties(_current(spark, root, warehouse))
 
 
-def list_precincts(spark: SparkSession, root: str, county_id=None) -> DataFrame:
+def list_precincts(
+    spark: SparkSession, root: str, county_id=None, warehouse: str | None = None
+) -> DataFrame:
     """Precincts of one county (default: the busiest) with their descriptions."""
-    current = _current(spark, root)
+    current = _current(spark, root, warehouse)
     county_id = busiest_county(current) if county_id is None else county_id
     return cur.list_precincts(current, county_id)
 
 
-def party_domain(spark: SparkSession, root: str) -> DataFrame:
+def party_domain(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Party codes present in the current register."""
-    return cur.party_domain(_current(spark, root))
+    return cur.party_domain(_current(spark, root, warehouse))
 
 
 def code_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -230,38 +242,45 @@ def precinct_walk_list(
 # --- reports -----------------------------------------------------------------------------
 
 
-def county_delta_days(spark: SparkSession, root: str, county_id=None) -> DataFrame:
+# Reports that take a ``warehouse`` read its published tables and compare no snapshots.
+
+
+def county_delta_days(
+    spark: SparkSession, root: str, county_id=None, warehouse: str | None = None
+) -> DataFrame:
     """Change rows per date for one county (default: the busiest)."""
-    changes = delta_history(spark, root)
-    county_id = busiest_county(_current(spark, root)) if county_id is None else county_id
+    changes = _changes(spark, root, warehouse)
+    county_id = busiest_county(_current(spark, root, warehouse)) if county_id is None else county_id
     return rp.county_delta_days(changes, county_id)
 
 
 def precinct_delta_days(
-    spark: SparkSession, root: str, county_id=None, precinct_id=None
+    spark: SparkSession, root: str, county_id=None, precinct_id=None, warehouse: str | None = None
 ) -> DataFrame:
     """Change rows per date for one precinct (default: the busiest of the busiest county)."""
-    changes = delta_history(spark, root)
-    county_id = busiest_county(_current(spark, root)) if county_id is None else county_id
+    changes = _changes(spark, root, warehouse)
+    county_id = busiest_county(_current(spark, root, warehouse)) if county_id is None else county_id
     precinct_id = busiest_precinct(changes, county_id) if precinct_id is None else precinct_id
     return rp.precinct_delta_days(changes, county_id, precinct_id)
 
 
 def precinct_stats(
-    spark: SparkSession, root: str, county_id=None, precinct_id=None, aggs=None, **filters
+    spark: SparkSession, root: str, county_id=None, precinct_id=None, aggs=None,
+    warehouse: str | None = None, **filters
 ) -> DataFrame:
     """Cross-tab of one precinct by chosen dimensions, with optional equality filters."""
-    current = _current(spark, root)
+    current = _current(spark, root, warehouse)
     county_id = busiest_county(current) if county_id is None else county_id
     precinct_id = busiest_precinct(current, county_id) if precinct_id is None else precinct_id
     return rp.precinct_stats(cur.segment_view(current), county_id, precinct_id, aggs, **filters)
 
 
 def stats_json_records(
-    spark: SparkSession, root: str, county_id=None, precinct_id=None, aggs=None, **filters
+    spark: SparkSession, root: str, county_id=None, precinct_id=None, aggs=None,
+    warehouse: str | None = None, **filters
 ) -> DataFrame:
     """The precinct cross-tab as compact JSON records without null fields."""
-    stats = precinct_stats(spark, root, county_id, precinct_id, aggs, **filters)
+    stats = precinct_stats(spark, root, county_id, precinct_id, aggs, warehouse, **filters)
     return rp.stats_json(stats, rp.check_dimensions(aggs))
 
 
@@ -368,6 +387,14 @@ def header_drift_check(spark: SparkSession, root: str) -> DataFrame:
     return ld.header_drift(load_table(spark, root, "landed_lines"))
 
 
+def scan_zip_member(spark: SparkSession, root: str, member: str | None = ar.MEMBER) -> DataFrame:
+    """Raw lines of one member, or of every member (``None``), of all landed zip archives;
+    archives that cannot be read have a row that names the problem."""
+    archives = load_table(spark, root, "landed_archives")
+    named = archives.withColumn("dir_name", F.concat_ws("/", "dir_name", "archive_id"))
+    return az.archive_lines(named, member)
+
+
 # --- publishing and refresh --------------------------------------------------------------
 
 
@@ -503,10 +530,10 @@ def register_versions(spark: SparkSession, root: str, out: str | None = None) ->
 
 def _materialized_changes(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Change rows of the whole history written once to ``folder`` and read back, so that
-    several consumers share one computation and a short lineage."""
-    path = f"{folder}/changes"
-    delta_history(spark, root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    several consumers share one computation and each reads only the dates it needs."""
+    path, changes = f"{folder}/changes", delta_history(spark, root)
+    changes.write.mode("overwrite").partitionBy("delta_date").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
 
 
 def export_changes_csv(
@@ -551,8 +578,7 @@ def export_current_csv(
     """
     folder = out or new_run_dir(spark, "extract-current")
     ex.check_columns("current", columns)
-    location = rf.RegisterWarehouse(spark, warehouse).current_location() if warehouse else None
-    table = pb.read_current(spark, location) if location else _current(spark, root)
+    table = _current(spark, root, warehouse)
     if county_id is None:
         county_id = busiest_county(table)
     return ex.export_current(table, f"{folder}/extract.csv", county_id, precinct_id, columns)
@@ -732,9 +758,11 @@ def churn_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_person_linkage(spark: SparkSession, root: str) -> DataFrame:
-    """Registrations of the current register under different keys that belong to one person,
-    linked by shared identity keys (name and birth year, phone, address)."""
-    return lk.duplicate_person_linkage(_current(spark, root))
+    """Registrations of the current register under different keys that belong to one person, by
+    what clerks decided about other pairs."""
+    reviewed = load_table(spark, root, "reviewed_pairs")
+    decisions = rv.fit_decisions(reviewed.filter(F.col("same_person").isNotNull()))
+    return lk.duplicate_person_linkage(_current(spark, root), decisions)
 
 
 # --- clerks' reviews ---------------------------------------------------------------------

@@ -4,13 +4,10 @@ Two people are linked when their current rows share a phone number (not blank) o
 ZIP code and street address (with a parsable street). Clusters are the connected components
 of these links.
 
-The links are never expanded into pairs. Each person is joined to the *contact groups* it
-belongs to (one row per person and group), and components are found by min-label
-propagation over that bipartite graph: every group takes the smallest label of its members,
-every person the smallest label of its groups, until no label changes. Both steps are
-aggregations that combine map-side, so a phone shared by millions of rows costs one partial
-row per task. Labels are checkpointed into the shared checkpoint folder each round, which
-keeps the plan short and lets a lost executor recompute only the last round.
+The links are never expanded into pairs. Each person is tied to the smallest key of each
+*contact group* it belongs to, which connects the same people with one link for each member.
+Group minima combine map-side, and are stored before the members meet them, so a phone shared
+by millions of rows can be split over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.components import connected_components
+from rollcall.session import saved
+
 
 def contact_groups(current: DataFrame) -> DataFrame:
     """``ncid, group``: each person's contact groups (phone, and ZIP with address)."""
@@ -37,38 +37,23 @@ def contact_groups(current: DataFrame) -> DataFrame:
     return phone.unionByName(address).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``ncid, label``: the smallest ``ncid`` reachable through shared groups.
+def linked_people(groups: DataFrame) -> DataFrame:
+    """``ncid, label`` for everyone who shares a group (``ncid``, ``group``) with another person,
+    directly or through others; ``label`` is the smallest ``ncid`` reached."""
+    groups = saved(groups.select("ncid", "group").distinct(), "contact-groups")
+    hubs = groups.groupBy("group").agg(F.min("ncid").alias("hub"), F.max("ncid").alias("last"))
+    hubs = saved(hubs.filter("hub != last").select("group", "hub"), "contact-hubs")
+    links = groups.join(hubs, "group").select(F.col("ncid").alias("a"), F.col("hub").alias("b"))
+    return connected_components(links).toDF("ncid", "label")
+
 
-    ``edges`` has one row per (``ncid``, ``group``). Runs until no label changes; each round
-    costs two aggregations and one count on the driver.
-    """
-    edges = edges.select("ncid", "group").distinct().checkpoint()
-    labels = edges.select("ncid").distinct().withColumn("label", F.col("ncid")).checkpoint()
-    while True:
-        group_min = (
-            edges.join(labels, "ncid").groupBy("group").agg(F.min("label").alias("_g"))
-        )
-        proposed = (
-            edges.join(group_min, "group").groupBy("ncid").agg(F.min("_g").alias("_p"))
-        )
-        updated = (
-            labels.join(proposed, "ncid", "left")
-            .select("ncid", F.least("label", F.coalesce("_p", "label")).alias("label"), "label")
-            .toDF("ncid", "label", "_old")
-        ).checkpoint()
-        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            return labels
+def sized(labels: DataFrame) -> DataFrame:
+    """``ncid, label, size``: each person with the number of people under the same label."""
+    sizes = saved(labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")), "cluster-sizes")
+    return labels.join(sizes, "label").select("ncid", "label", "size")
 
 
 def shared_contact_clusters(current: DataFrame) -> DataFrame:
     """``ncid, cluster_id, size`` for every person in a cluster of two or more people;
     ``cluster_id`` is the cluster's smallest ``ncid``."""
-    labels = connected_components(contact_groups(current))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (
-        labels.join(sizes.filter(F.col("size") >= 2), "label")
-        .select("ncid", F.col("label").alias("cluster_id"), F.col("size").cast("bigint"))
-    )
+    return sized(linked_people(contact_groups(current))).withColumnRenamed("label", "cluster_id")

@@ -4,7 +4,8 @@ Edges are rewired in rounds until every node hangs on the smallest node of its c
 the first half of a round each node ties its larger neighbours to its smallest one, in the
 second half it ties its smaller neighbours and itself to the smallest. The number of rounds
 grows with the logarithm of the longest path. Every step is an aggregation that combines
-map-side and an equi-join, so a node with millions of neighbours is never gathered in memory.
+map-side and an equi-join of two stored tables, which adaptive execution can split, so a node
+with millions of neighbours is neither gathered in memory nor left to one task.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from rollcall.session import saved
 
 def _to_smallest(ties: DataFrame) -> DataFrame:
     """Each (``a``, ``b``) with ``least``: the smallest of ``a`` and all its ``b``."""
-    smallest = ties.groupBy("a").agg(F.min("b").alias("least"))
+    smallest = saved(ties.groupBy("a").agg(F.min("b").alias("least")), "smallest")
     return ties.join(smallest, "a").withColumn("least", F.least("a", "least"))
 
 

@@ -1,85 +1,82 @@
 """Registrations under different keys that belong to one person.
 
-A person is recognised by *identity keys*: normalised full name with birth year, phone
-with birth year and first name, and address with ZIP, first name and birth year. Keys that
-several different ``ncid`` values share link those registrations, and the people are the
-connected components of these links, found by the same min-label propagation as contact
-clusters. No pairs are ever formed: every registration is joined only to its own keys, so
-a key shared by very many registrations costs one partial aggregate row per task.
-
-Each linked registration gets ``person_id`` (the smallest ``ncid`` of its component),
-``keys`` (registrations in the component) and ``evidence`` (how many of its own identity
-keys are shared with another registration), which ranks the links for review.
+Clerks have decided for many pairs of registrations whether both are one person, and the review
+scores (:mod:`rollcall.operators.reviews`) learn from them. Here the same scores decide about the
+whole register. Candidates are people who share two details of different kinds, such as a phone
+and a first name; a name with a birth year is not enough. In a group that shares such details,
+everyone is compared with the member of the smallest key, so a group of any size costs one
+comparison for each member. Pairs that score as one person are joined into connected components.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.clusters import connected_components
+from rollcall.operators.clusters import sized
+from rollcall.operators.components import connected_components
+from rollcall.operators.reviews import TEXTS, score_pairs
+from rollcall.session import saved
 
+COMPARED = [*TEXTS, "birth_year"]
 
-def _norm(c: Column) -> Column:
-    """Upper case, letters only (accents and punctuation dropped), for name comparison."""
-    # Accented capitals and their plain letters; the two apostrophes are dropped.
-    folded = F.translate(F.upper(c), "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ’'", "AAAAAEEEEIIIIOOOOOUUUUNC")
-    return F.regexp_replace(folded, "[^A-Z]", "")
+#: Details that two registrations must share to be compared.
+SHARED = [
+    ("full_phone_number", "first_name"),
+    ("full_phone_number", "birth_year"),
+    ("res_street_address", "zip_code", "first_name"),
+    ("res_street_address", "zip_code", "birth_year"),
+    ("last_name", "first_name", "birth_year", "zip_code"),
+]
 
 
-def identity_keys(rows: DataFrame) -> DataFrame:
-    """``ncid, group``: the identity keys of each registration (rows with a key only)."""
-    keyed = rows.filter(F.col("ncid").isNotNull()).select(
-        "ncid",
-        _norm(F.col("last_name")).alias("_last"),
-        _norm(F.col("first_name")).alias("_first"),
-        F.col("birth_year").cast("string").alias("_year"),
-        F.trim(F.col("full_phone_number")).alias("_phone"),
-        F.regexp_replace(F.trim(F.col("res_street_address")), " +", " ").alias("_addr"),
-        F.col("zip_code").alias("_zip"),
-    )
-    specs = {
-        "name": ["_last", "_first", "_year"],
-        "phone": ["_phone", "_first", "_year"],
-        "address": ["_addr", "_zip", "_first", "_year"],
-    }
-    parts = []
-    for label, cols in specs.items():
-        present = None
-        for c in cols:
-            cond = F.col(c).isNotNull() & (F.col(c) != "")
-            present = cond if present is None else present & cond
-        parts.append(
-            keyed.filter(present).select(
-                "ncid", F.concat_ws("|", F.lit(label), *[F.col(c) for c in cols]).alias("group")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def _plain(name: str) -> Column:
+    """A detail in upper case with single spaces; null when it is blank."""
+    text = F.regexp_replace(F.trim(F.upper(F.col(name).cast("string"))), " +", " ")
+    return F.nullif(text, F.lit(""))
 
 
-def duplicate_person_linkage(rows: DataFrame) -> DataFrame:
-    """``ncid, person_id, keys, evidence`` for registrations linked to another key."""
-    groups = identity_keys(rows)
-    shared = (
-        groups.groupBy("group")
-        .agg(F.count(F.lit(1)).alias("_members"))
-        .filter(F.col("_members") > 1)
-        .select("group")
-    )
-    edges = groups.join(shared, "group")
-    labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("keys"))
-    evidence = edges.groupBy("ncid").agg(F.count(F.lit(1)).alias("evidence"))
-    return (
-        labels.join(sizes.filter(F.col("keys") > 1), "label")
-        .join(evidence, "ncid")
-        .select(
-            "ncid",
-            F.col("label").alias("person_id"),
-            F.col("keys").cast("bigint"),
-            F.col("evidence").cast("bigint"),
+def candidate_pairs(people: DataFrame) -> DataFrame:
+    """``ncid_a, ncid_b`` and the compared details of both sides (``_a``, ``_b``), from one row
+    for each ``ncid``."""
+    blocks = [
+        F.when(
+            reduce(Column.__and__, [_plain(c).isNotNull() for c in shared]),
+            F.to_json(F.struct(F.lit(number).alias("kind"), *(_plain(c).alias(c) for c in shared))),
         )
+        for number, shared in enumerate(SHARED)
+    ]
+    members = people.select("ncid", F.explode(F.array_compact(F.array(*blocks))).alias("block"))
+    members = saved(members, "linkage-blocks")
+    hubs = members.groupBy("block").agg(F.min("ncid").alias("ncid_b"), F.max("ncid").alias("last"))
+    hubs = saved(hubs.filter("ncid_b != last").drop("last"), "linkage-hubs")
+    pairs = members.withColumnRenamed("ncid", "ncid_a").join(hubs, "block").drop("block")
+    pairs = pairs.filter("ncid_a != ncid_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(people.toDF(*(f"{c}_{side}" for c in people.columns)), f"ncid_{side}")
+    return pairs
+
+
+def duplicate_person_linkage(
+    rows: DataFrame, decisions: RandomForestClassificationModel, least: float = 0.5
+) -> DataFrame:
+    """``ncid, person_id, keys, score`` for every registration linked to another key.
+
+    ``person_id`` is the smallest ``ncid`` of the person, ``keys`` the number of registrations
+    and ``score`` how surely this one belongs to another of them. Rows without a key are left
+    out; of rows that repeat a key, the one with the smallest details is compared.
+    """
+    details = F.min(F.struct(*COMPARED)).alias("details")
+    people = rows.filter(F.col("ncid").isNotNull()).groupBy("ncid").agg(details)
+    people = saved(people.select("ncid", "details.*"), "people")
+    links = score_pairs(candidate_pairs(people), decisions).filter(F.col("score") >= least)
+    links = saved(links.select(F.col("ncid_a").alias("a"), F.col("ncid_b").alias("b"), "score"), "person-links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("ncid"), "score")
+    surest = ends.groupBy("ncid").agg(F.max("score").alias("score"))
+    persons = sized(connected_components(links).toDF("ncid", "label"))
+    return persons.join(surest, "ncid").select(
+        "ncid", F.col("label").alias("person_id"), F.col("size").alias("keys"), "score"
     )

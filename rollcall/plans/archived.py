@@ -8,12 +8,6 @@ and the current register; older snapshots hold nulls there.
 
 from __future__ import annotations
 
-import io
-import zipfile
-import zlib
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,42 +17,11 @@ from rollcall.plans.publish import read_changes
 from rollcall.plans.refresh import RegisterWarehouse, publish_latest_current, publish_pending_changes
 from rollcall.schema import HISTORY_SCHEMA, SOURCE_COLUMNS, further_columns
 from rollcall.session import file_count, path_exists, saved
+from rollcall.sources.archives import archive_lines
 from rollcall.sources.catalog import usable_directories
 from rollcall.sources.landed import decode_lines, headers, parse_lines
 
 MEMBER = "register_export.txt"
-BATCH_LINES = 10_000
-LINE_SCHEMA = "dir_name string, line_no bigint, line binary, problem string"
-
-
-def archive_lines(archives: DataFrame, member: str = MEMBER) -> DataFrame:
-    """``dir_name, line_no, line, problem`` of the member of each archive (``dir_name, archive``).
-
-    An archive that cannot be read to its end has a row with the ``problem`` and no line.
-    """
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def frame(name, first, lines, problem=None):
-            numbers = range(first, first + len(lines))
-            return pd.DataFrame({"dir_name": name, "line_no": numbers, "line": lines, "problem": problem})
-
-        for batch in batches:
-            for name, content in zip(batch["dir_name"], batch["archive"]):
-                first, lines = 0, []
-                try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as file:
-                        for raw in file:
-                            lines.append(raw.removesuffix(b"\n"))
-                            if len(lines) == BATCH_LINES:
-                                yield frame(name, first, lines)
-                                first, lines = first + len(lines), []
-                    yield frame(name, first, lines)
-                except KeyError:
-                    yield frame(name, 0, [None], f"no member {member}")
-                except (zipfile.BadZipFile, zlib.error, EOFError) as err:
-                    yield frame(name, 0, [None], f"damaged archive: {err}")
-
-    return archives.select("dir_name", "archive").mapInPandas(read, LINE_SCHEMA)
 
 
 def _date_of(part: str = "dir_name"):
@@ -72,7 +35,7 @@ def stage_archives(archives: DataFrame, base_history: DataFrame, warehouse: Regi
     known = base_history.select("snapshot_date").union(staged.select("for_date")).distinct()
     waiting = usable_directories(archives).join(F.broadcast(known), "snapshot_date", "left_anti")
     named = waiting.withColumn("dir_name", F.concat_ws("/", "snapshot_date", "archive_id"))
-    lines = saved(archive_lines(named), "archive-lines")
+    lines = saved(archive_lines(named, MEMBER), "archive-lines")
 
     problems = lines.filter(F.col("problem").isNotNull()).select("dir_name", "problem")
     if not problems.isEmpty():

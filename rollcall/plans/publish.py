@@ -17,10 +17,10 @@ is in street order. How rows reach the writer tasks differs by table:
 * The current register is range-partitioned on ``(county_id, precinct_abbrv, street_name)``.
   The range bounds come from a sample of a plain scan, so they are cheap; a very large
   precinct is cut by street into several tasks, and all writer tasks run in parallel.
-* A change set comes out of a join, which a range sample would compute twice. Its rows are
-  first checkpointed into the shared checkpoint folder (a change set is a small part of a
-  snapshot), which also cuts the lineage so a lost executor does not redo the join during
-  the write; the checkpoint is then range-partitioned like the current register.
+* Change sets come out of a join, which a range sample would compute twice. Their rows are
+  first saved in the shared checkpoint folder (a change set is a small part of a snapshot), so
+  that a lost executor does not redo the join during the write, and then range-partitioned
+  like the current register. All dates that the table does not hold yet are written by one job.
 
 Reading back pins the schema, so precinct codes such as ``'01'`` and ``'1'`` stay distinct
 text.
@@ -39,15 +39,16 @@ from rollcall.schema import (
     CURRENT_SCHEMA,
     SOURCE_COLUMNS,
 )
-from rollcall.session import file_count, shared_dir
+from rollcall.session import file_count, path_exists, saved
 
 # Partition value Spark writes for null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
+def _write(df: DataFrame, path: str, partitions: list[str], mode: str = "overwrite") -> None:
     (
-        df.write.mode("overwrite")
+        range_clustered(df, partitions)
+        .write.mode(mode)
         .option("compression", "zstd")
         .partitionBy(*partitions)
         .parquet(path)
@@ -63,8 +64,7 @@ def range_clustered(df: DataFrame, partitions: list[str], sort_by: str = "street
 
 def write_current(current: DataFrame, path: str) -> tuple[int, int]:
     """Write a current register to its own folder; returns ``(files, rows)``."""
-    body = range_clustered(current, CURRENT_PARTITIONS)
-    _write(body, path, CURRENT_PARTITIONS)
+    _write(current, path, CURRENT_PARTITIONS)
     spark = current.sparkSession
     return file_count(spark, path), read_current(spark, path).count()
 
@@ -86,27 +86,35 @@ def change_set_path(root: str, delta_date) -> str:
     return f"{root.rstrip('/')}/delta_date={delta_date}"
 
 
-def write_change_set(rows: DataFrame, root: str, delta_date) -> tuple[int, int]:
-    """Replace one date's change rows; returns ``(files, rows)``.
+def write_change_sets(rows: DataFrame, root: str, dates: list) -> dict:
+    """Replace the change rows of ``dates``; returns ``{date: (files, rows)}``.
 
     An empty change set still leaves one empty file, so that a finished empty set is told
     apart from one that was never written.
     """
     spark = rows.sparkSession
-    shared_dir(spark)
-    path = change_set_path(root, delta_date)
-    body = rows.filter(F.col("delta_date") == F.lit(delta_date))
-    body = body.drop("delta_date").checkpoint()
-    # Counted from the checkpoint, not by listing the change table, whose folder tree
-    # grows with every date published.
-    n = body.count()
-    _write(range_clustered(body, CHANGE_PARTITIONS[1:]), path, CHANGE_PARTITIONS[1:])
-    if n == 0:
-        empty = spark.createDataFrame([], CHANGE_SCHEMA).drop(*CHANGE_PARTITIONS)
-        empty.coalesce(1).write.mode("overwrite").parquet(
-            f"{path}/county_id={NULL_PARTITION}/precinct_abbrv={NULL_PARTITION}"
-        )
-    return file_count(spark, path), n
+    kept = saved(rows.filter(F.col("delta_date").isin(dates)), "change-sets")
+    counts = {str(d): n for d, n in kept.groupBy("delta_date").count().collect()}
+    new = [d for d in dates if str(d) in counts and not path_exists(spark, change_set_path(root, d))]
+    if new:
+        _write(kept.filter(F.col("delta_date").isin(new)), root, CHANGE_PARTITIONS, "append")
+    for d in dates:
+        path = change_set_path(root, d)
+        if d in new:
+            continue
+        body = kept.filter(F.col("delta_date") == F.lit(d)).drop("delta_date")
+        _write(body, path, CHANGE_PARTITIONS[1:])
+        if str(d) not in counts:
+            empty = spark.createDataFrame([], CHANGE_SCHEMA).drop(*CHANGE_PARTITIONS)
+            empty.coalesce(1).write.mode("overwrite").parquet(
+                f"{path}/county_id={NULL_PARTITION}/precinct_abbrv={NULL_PARTITION}"
+            )
+    return {d: (file_count(spark, change_set_path(root, d)), counts.get(str(d), 0)) for d in dates}
+
+
+def write_change_set(rows: DataFrame, root: str, delta_date) -> tuple[int, int]:
+    """Replace one date's change rows; returns ``(files, rows)``."""
+    return write_change_sets(rows, root, [delta_date])[delta_date]
 
 
 def read_changes(spark: SparkSession, root: str, further: list[str] | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ A refresh compares the landing catalog with the ledger and builds only what is m
 
 Every write replaces only its own folder and is followed by a ledger mark, so a refresh
 stopped at any point is resumed by running it again: a write without a mark is simply
-redone. Only the list of pending items (a few per new snapshot) reaches the driver; each
-item is one distributed job that reads just the snapshots it needs.
+redone. Only the list of pending items (a few per new snapshot) reaches the driver. All
+pending pairs are compared in one distributed job that reads just the snapshots it needs.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.changes import snapshot_delta
+from rollcall.operators.changes import change_rows, history_pairs
 from rollcall.operators.current import current_view
-from rollcall.plans.ledger import Ledger, live_marks, pending_outputs
-from rollcall.plans.publish import read_changes, write_change_set, write_current
-from rollcall.schema import HISTORY_SCHEMA, SOURCE_COLUMNS
+from rollcall.plans.ledger import Ledger, done_marks, live_marks, pending_outputs
+from rollcall.plans.publish import read_changes, read_current, write_change_sets, write_current
+from rollcall.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, SOURCE_COLUMNS
 from rollcall.session import file_count, path_exists
 from rollcall.sources.catalog import valid_snapshots
 from rollcall.sources.landed import parse_lines
@@ -176,12 +176,9 @@ class RegisterRefresh:
 
         history = self.history()
         available = {r[0] for r in history.select("snapshot_date").distinct().collect()}
-        changes = sorted((p for p in pending if p["kind"] == "changes"), key=lambda p: p["for_date"])
-        for item in changes:
-            d, prev = item["for_date"], item["prev_date"]
-            if d not in available or prev not in available:
-                continue
-            files, rows = write_change_set(snapshot_delta(history, d, prev), self.wh.changes, d)
+        pairs = [(p["for_date"], p["prev_date"]) for p in pending if p["kind"] == "changes"]
+        pairs = sorted(pair for pair in pairs if available.issuperset(pair))
+        for d, prev, files, rows in _write_pairs(history, pairs, self.wh):
             self._written("changes", d, prev)
             self.wh.ledger.append("changes", d, prev, files, rows, self.wh.changes)
             built.append(("changes", d, prev, rows))
@@ -212,12 +209,18 @@ class RegisterRefresh:
                 return results
 
 
+def _write_pairs(history: DataFrame, pairs: list[tuple], warehouse: RegisterWarehouse) -> list[tuple]:
+    """Compare and write the (newer, older) ``pairs``; returns ``(newer, older, files, rows)``."""
+    if not pairs:
+        return []
+    table = warehouse.spark.createDataFrame(pairs, "snapshot_date date, prev_date date")
+    written = write_change_sets(change_rows(history, table), warehouse.changes, [d for d, _ in pairs])
+    return [(d, prev, *written[d]) for d, prev in pairs]
+
+
 def publish_pending_changes(history: DataFrame, warehouse: RegisterWarehouse) -> DataFrame:
     """Write the change set of every consecutive pair of ``history`` that lacks a changes
     mark for the same two dates; returns the rows written, read back."""
-    from rollcall.operators.changes import history_pairs
-    from rollcall.plans.ledger import done_marks
-
     spark = warehouse.spark
     done = done_marks(warehouse.ledger.read()).filter(F.col("kind") == "changes")
     pending = (
@@ -227,24 +230,16 @@ def publish_pending_changes(history: DataFrame, warehouse: RegisterWarehouse) ->
         .orderBy("for_date")
         .collect()
     )
-    written = []
-    for item in pending:
-        d, prev = item["for_date"], item["prev_date"]
-        files, rows = write_change_set(snapshot_delta(history, d, prev), warehouse.changes, d)
-        warehouse.ledger.append("changes", d, prev, files, rows, warehouse.changes)
-        written.append(d)
-    if not written:
-        from rollcall.schema import CHANGE_SCHEMA
-
+    if not pending:
         return spark.createDataFrame([], CHANGE_SCHEMA)
-    return warehouse.read_changes().filter(F.col("delta_date").isin(written))
+    for d, prev, files, rows in _write_pairs(history, [tuple(p) for p in pending], warehouse):
+        warehouse.ledger.append("changes", d, prev, files, rows, warehouse.changes)
+    return warehouse.read_changes().filter(F.col("delta_date").isin([p["for_date"] for p in pending]))
 
 
 def publish_latest_current(history: DataFrame, warehouse: RegisterWarehouse) -> DataFrame:
     """Publish the current register of the newest snapshot of ``history`` unless the ledger
     names a folder that holds it; returns the published table read back."""
-    from rollcall.plans.publish import read_current
-
     spark = warehouse.spark
     newest = history.agg(F.max("snapshot_date")).collect()[0][0]
     location = warehouse.current_location(newest)

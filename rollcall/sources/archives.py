@@ -1,63 +1,76 @@
 """Reading lines out of zip archives of landed snapshots.
 
-Each landing directory holds one zip archive. The archives are listed with Spark's
-``binaryFile`` source and each one is opened inside a task, so archives are read in
-parallel, one task per archive; lines leave the task in bounded batches. A member is read
-as a stream, never decompressed whole in memory. ``binaryFile`` holds one archive as one
-value, which caps an archive at 2 GiB; larger deliveries should be split upstream.
+Archives are opened inside tasks, so they are read in parallel; lines leave a task in bounded
+batches, and a member is read as a stream, never decompressed whole. A task holds one archive
+at a time in memory, of at most 2 GiB, the most that one value can hold; larger deliveries must
+be split before they land.
 """
 
 from __future__ import annotations
 
 import io
-import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINE_SCHEMA = "dir_name string, archive string, member string, line_no bigint, line binary"
-COLUMNS = ["dir_name", "archive", "member", "line_no", "line"]
+LINE_SCHEMA = "dir_name string, member string, line_no bigint, line binary, problem string"
 BATCH_LINES = 10_000
 
 
-def _archive_lines(member: str | None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def archive_lines(archives: DataFrame, member: str | None = None, strict: bool = False) -> DataFrame:
+    """``dir_name, member, line_no, line, problem`` of the named member, or of every member, of
+    each archive (``dir_name, archive``). Lines are raw bytes without their line feed, numbered
+    from 0.
+
+    An archive that lacks the member or cannot be read to its end has a row with the ``problem``
+    and no line, or is an error if ``strict``, so that no delivery is left out unnoticed.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def frame(dir_name, name, first, lines, problem=None):
+            numbers = range(first, first + len(lines))
+            return pd.DataFrame(
+                {"dir_name": dir_name, "member": name, "line_no": numbers, "line": lines, "problem": problem}
+            )
+
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                dir_name = posixpath.basename(posixpath.dirname(path))
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    members = [i.filename for i in zf.infolist() if not i.is_dir()]
-                    names = [member] if member else members
-                    for name in names:
-                        if name not in members:
-                            raise FileNotFoundError(f"{path} has no member {name}")
-                        out = []
-                        with zf.open(name) as fh:
-                            for n, raw in enumerate(fh):
-                                out.append((dir_name, path, name, n, raw.rstrip(b"\n")))
-                                if len(out) >= BATCH_LINES:
-                                    yield pd.DataFrame(out, columns=COLUMNS)
-                                    out = []
-                        if out:
-                            yield pd.DataFrame(out, columns=COLUMNS)
-
-    return run
+            for dir_name, content in zip(batch["dir_name"], batch["archive"]):
+                name = member
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                        files = [i.filename for i in archive.infolist() if not i.is_dir()]
+                        for name in [member] if member else files:
+                            first, lines = 0, []
+                            with archive.open(name) as file:
+                                for raw in file:
+                                    lines.append(raw.removesuffix(b"\n"))
+                                    if len(lines) == BATCH_LINES:
+                                        yield frame(dir_name, name, first, lines)
+                                        first, lines = first + len(lines), []
+                            yield frame(dir_name, name, first, lines)
+                except (KeyError, zipfile.BadZipFile, zlib.error, EOFError) as err:
+                    lacking = isinstance(err, KeyError)
+                    problem = f"has no member {name}" if lacking else f"is damaged: {err}"
+                    if strict:
+                        raise ValueError(f"archive in {dir_name} {problem}") from err
+                    yield frame(dir_name, name, 0, [None], problem)
+
+    return archives.select("dir_name", "archive").mapInPandas(read, LINE_SCHEMA)
 
 
 def read_zip_lines(spark: SparkSession, archives: str, member: str | None = None) -> DataFrame:
-    """Lines of one named member, or of every member, of the zip archives at ``archives``
-    (a path or glob): ``dir_name`` (the archive's folder), ``archive``, ``member``,
-    ``line_no`` (0-based) and the raw ``line`` bytes without the line feed. An archive that
-    lacks the named member is an error, so that no delivery is left out unnoticed."""
-    files = spark.read.format("binaryFile").load(archives).select("path", "content")
-    return files.mapInPandas(_archive_lines(member), LINE_SCHEMA)
+    """:func:`archive_lines`, strict, of the zip archives at a path or glob; ``dir_name`` is the
+    folder that an archive lies in."""
+    files = spark.read.format("binaryFile").load(archives)
+    folder = F.element_at(F.split("path", "/"), -2)
+    files = files.select(folder.alias("dir_name"), F.col("content").alias("archive"))
+    return archive_lines(files, member, strict=True)
 
 
 def as_landed_lines(lines: DataFrame) -> DataFrame:
     """Archive lines in the layout of the landed-lines table: ``dir_name, line_no, line``."""
-    return lines.select("dir_name", "line_no", "line").withColumn(
-        "line_no", F.col("line_no").cast("bigint")
-    )
+    return lines.filter(F.col("problem").isNull()).select("dir_name", "line_no", "line")

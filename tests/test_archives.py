@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import zipfile
 
@@ -23,5 +24,17 @@ def test_named_member_and_all_members(spark, scratch):
     assert {r.dir_name for r in named} == {"2024-05-01"}
     every = archives.read_zip_lines(spark, glob).collect()
     assert sorted({r.member for r in every}) == ["notes.txt", "register.txt"] and len(every) == 5
-    text = landed.decode_lines(archives.as_landed_lines(spark.createDataFrame(named))).collect()
+    text = landed.decode_lines(archives.as_landed_lines(spark.createDataFrame(named, archives.LINE_SCHEMA))).collect()
     assert text[2].text == "PEÑA\t8\t"
+    assert {r.problem for r in every} == {None}
+
+
+def test_unreadable_archives_are_named(spark):
+    small = io.BytesIO()
+    with zipfile.ZipFile(small, "w") as zf:
+        zf.writestr("notes.txt", b"one")
+    landed_archives = [("2024-05-01", small.getvalue()), ("2024-05-02", b"deliberately no archive")]
+    df = spark.createDataFrame(landed_archives, "dir_name string, archive binary")
+    rows = archives.archive_lines(df, "other.txt").orderBy("dir_name").collect()
+    assert [r.line for r in rows] == [None, None]
+    assert rows[0].problem == "has no member other.txt" and rows[1].problem.startswith("is damaged")

@@ -153,22 +153,26 @@ def test_move_labels_and_scores(spark, history):
     assert scores.filter("move_probability < 0 OR move_probability > 1").count() == 0
 
 
-def test_linkage_joins_keys_sharing_identity(spark):
-    from rollcall.operators import linkage
+def test_linkage_tells_persons_apart_as_clerks_do(spark):
+    from conftest import data_root
+    from rollcall.operators import linkage, reviews
+    from rollcall.sources.tables import load_table
 
+    decided = load_table(spark, data_root("sf0.01"), "reviewed_pairs").filter("same_person is not null")
     # Invented registrations for the test.
     people = [
-        ("K1", "Peña", "Ana", 1980, "9195550100", "1  OAK ST  ", "27000"),
-        ("K2", "PENA", "ANA", 1980, None, None, None),  # same name and year as K1
-        ("K3", "Smith", "Bo", 1975, "9195550100", None, None),  # shares K1's phone, not name
-        ("K4", "Smith", "Bo", 1975, None, "1  OAK ST  ", "27000"),  # same as K3 by name
-        ("K5", "Jones", "Cy", 1990, None, "1  OAK ST  ", "27000"),
-        ("K5", "Jones", "Cy", 1990, None, None, None),  # one key twice is not a link
-        (None, "Peña", "Ana", 1980, None, None, None),
+        ("K1", "PENA", "ANA", 1980, "9195550100", "1 OAK ST", "27000"),
+        ("K2", "Pena", "Ana", 1980, "9195550100", "1  OAK ST", "27000"),  # K1 again
+        ("K3", "PENA", "ANA", 1980, "7045550111", "977 MILL CREEK RD", "28999"),  # a namesake far away
+        ("K4", "WHITAKER", "ROBERT", 1951, "9195550100", "1 OAK ST", "27000"),  # lives with K1
+        ("K5", "JONES", "CYNTHIA", 1990, None, "12 ELM AVE", "27001"),
+        ("K5", "JONES", "CYNTHIA", 1990, None, None, None),  # one key twice is not a link
+        (None, "PENA", "ANA", 1980, "9195550100", "1 OAK ST", "27000"),
     ]
     cols = ["ncid", "last_name", "first_name", "birth_year", "full_phone_number",
             "res_street_address", "zip_code"]
     df = spark.createDataFrame(people, ", ".join(
         f"{c} {'bigint' if c == 'birth_year' else 'string'}" for c in cols))
-    got = {r.ncid: (r.person_id, r.keys) for r in linkage.duplicate_person_linkage(df).collect()}
-    assert got == {"K1": ("K1", 2), "K2": ("K1", 2), "K3": ("K3", 2), "K4": ("K3", 2)}
+    model = reviews.fit_decisions(decided)
+    got = {r.ncid: (r.person_id, r["keys"]) for r in linkage.duplicate_person_linkage(df, model).collect()}
+    assert got == {"K1": ("K1", 2), "K2": ("K1", 2)}
