@@ -4,8 +4,9 @@ Clerks have decided for many pairs of registrations whether both are one person,
 scores (:mod:`rollcall.operators.reviews`) learn from them. Here the same scores decide about the
 whole register. Candidates are people who share two details of different kinds, such as a phone
 and a first name; a name with a birth year is not enough. In a group that shares such details,
-everyone is compared with the member of the smallest key, so a group of any size costs one
-comparison for each member. Pairs that score as one person are joined into connected components.
+everyone is compared with everyone. A large group is cut into blocks and each pair of blocks is
+compared on its own, so that the group is spread over many tasks, and only pairs that score as one
+person are stored. These are joined into connected components.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ SHARED = [
     ("last_name", "first_name", "birth_year", "zip_code"),
 ]
 
+#: Members of a group that are compared with each other at once.
+BLOCK = 1000
+
 
 def _plain(name: str) -> Column:
     """A detail in upper case with single spaces; null when it is blank."""
@@ -39,25 +43,37 @@ def _plain(name: str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def candidate_pairs(people: DataFrame) -> DataFrame:
-    """``ncid_a, ncid_b`` and the compared details of both sides (``_a``, ``_b``), from one row
-    for each ``ncid``."""
-    blocks = [
+def _members(people: DataFrame) -> DataFrame:
+    """``people`` once for each group (``group``) of two or more that share details."""
+    shared_details = [
         F.when(
             reduce(Column.__and__, [_plain(c).isNotNull() for c in shared]),
             F.to_json(F.struct(F.lit(number).alias("kind"), *(_plain(c).alias(c) for c in shared))),
         )
         for number, shared in enumerate(SHARED)
     ]
-    members = people.select("ncid", F.explode(F.array_compact(F.array(*blocks))).alias("block"))
-    members = saved(members, "linkage-blocks")
-    hubs = members.groupBy("block").agg(F.min("ncid").alias("ncid_b"), F.max("ncid").alias("last"))
-    hubs = saved(hubs.filter("ncid_b != last").drop("last"), "linkage-hubs")
-    pairs = members.withColumnRenamed("ncid", "ncid_a").join(hubs, "block").drop("block")
-    pairs = pairs.filter("ncid_a != ncid_b").distinct()
-    for side in "ab":
-        pairs = pairs.join(people.toDF(*(f"{c}_{side}" for c in people.columns)), f"ncid_{side}")
-    return pairs
+    members = people.withColumn("group", F.explode(F.array_compact(F.array(*shared_details))))
+    members = saved(members, "linkage-members")
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    return members.join(saved(sizes, "linkage-groups"), "group")
+
+
+def candidate_pairs(people: DataFrame) -> DataFrame:
+    """``ncid_a, ncid_b`` and the compared details of both sides (``_a``, ``_b``), from one row
+    for each ``ncid``. A pair comes once for each combination of details that it shares."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    members = saved(_members(people), "linkage-shared")
+    members = members.withColumn("block", F.pmod(F.xxhash64("ncid"), blocks).cast("int"))
+    # Every block of a group meets every other and itself.
+    spread = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    spread = spread.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    meeting = ["group", "low", "high"]
+    a, b = (
+        spread.select(*meeting, *(F.col(c).alias(f"{c}_{side}") for c in ["block", *people.columns]))
+        for side in "ab"
+    )
+    pairs = a.join(b, meeting).filter("ncid_a > ncid_b AND (low = high OR block_a != block_b)")
+    return pairs.drop(*meeting, "block_a", "block_b")
 
 
 def duplicate_person_linkage(

@@ -176,3 +176,22 @@ def test_linkage_tells_persons_apart_as_clerks_do(spark):
     model = reviews.fit_decisions(decided)
     got = {r.ncid: (r.person_id, r["keys"]) for r in linkage.duplicate_person_linkage(df, model).collect()}
     assert got == {"K1": ("K1", 2), "K2": ("K1", 2)}
+
+
+def _registrations(spark, people):
+    cols = ["last_name string", "first_name string", "res_street_address string", "zip_code string",
+            "full_phone_number string", "birth_year bigint"]
+    return spark.createDataFrame(people, ", ".join(["ncid string", *cols]))
+
+
+def test_everyone_who_shares_details_is_compared_once(spark, monkeypatch):
+    from itertools import combinations
+
+    from rollcall.operators import linkage
+
+    monkeypatch.setattr(linkage, "BLOCK", 3)
+    # Invented registrations for the test: a home with one phone for all, and somebody alone.
+    people = [(f"K{n}", f"NAME{n}", "ANA", f"{n} OAK ST", "27000", "9195550100", 1930 + n) for n in range(10)]
+    people.append(("L1", "JONES", "ANA", "12 ELM AVE", "27001", None, 1990))
+    pairs = linkage.candidate_pairs(_registrations(spark, people)).select("ncid_b", "ncid_a").collect()
+    assert sorted(map(tuple, pairs)) == list(combinations([p[0] for p in people[:10]], 2))
