@@ -3,7 +3,8 @@
 Clerks have decided for many pairs of registrations whether both are one person, and the review
 scores (:mod:`rollcall.operators.reviews`) learn from them. Here the same scores decide about the
 whole register. Candidates are people who share two details of different kinds, such as a phone
-and a first name; a name with a birth year is not enough. In a group that shares such details,
+and a first name; a name with a birth year is not enough, since namesakes share both. First names
+may be cut to an initial. In a group that shares such details,
 everyone is compared with everyone. A large group is cut into blocks and each pair of blocks is
 compared on its own, so that the group is spread over many tasks, and only pairs that score as one
 person are stored. These are joined into connected components.
@@ -31,8 +32,12 @@ SHARED = [
     ("res_street_address", "zip_code", "first_name"),
     ("res_street_address", "zip_code", "birth_year"),
     ("last_name", "first_name", "birth_year", "zip_code"),
+    ("last_name", "initial", "birth_year", "zip_code"),
 ]
 
+#: The combination that counts only when one of the first names is cut to its initial.
+CUT = len(SHARED) - 1
+
 #: Members of a group that are compared with each other at once.
 BLOCK = 1000
 
@@ -45,17 +50,22 @@ def _plain(name: str) -> Column:
 
 def _members(people: DataFrame) -> DataFrame:
     """``people`` once for each group (``group``) of two or more that share details."""
+    plain = {c: _plain(c) for c in COMPARED}
+    plain["initial"] = F.left(plain["first_name"], F.lit(1))
     shared_details = [
         F.when(
-            reduce(Column.__and__, [_plain(c).isNotNull() for c in shared]),
-            F.to_json(F.struct(F.lit(number).alias("kind"), *(_plain(c).alias(c) for c in shared))),
+            reduce(Column.__and__, [plain[c].isNotNull() for c in shared]),
+            F.to_json(F.struct(F.lit(number).alias("kind"), *(plain[c].alias(c) for c in shared))),
         )
         for number, shared in enumerate(SHARED)
     ]
-    members = people.withColumn("group", F.explode(F.array_compact(F.array(*shared_details))))
-    members = saved(members, "linkage-members")
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return members.join(saved(sizes, "linkage-groups"), "group")
+    members = people.select("*", F.posexplode(F.array(*shared_details)).alias("kind", "group"))
+    cut = (F.col("kind") == CUT) & (F.length(plain["first_name"]) == 1)
+    members = saved(members.filter("group IS NOT NULL").withColumn("cut", cut), "linkage-members")
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.max("cut").alias("any_cut"))
+    sizes = sizes.filter("size > 1")
+    members = members.join(saved(sizes, "linkage-groups"), "group")
+    return members.filter((F.col("kind") != CUT) | F.col("any_cut")).drop("any_cut")
 
 
 def candidate_pairs(people: DataFrame) -> DataFrame:
@@ -67,13 +77,14 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
     # Every block of a group meets every other and itself.
     spread = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     spread = spread.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    meeting = ["group", "low", "high"]
+    meeting, own = ["group", "kind", "low", "high"], ["block", "cut"]
     a, b = (
-        spread.select(*meeting, *(F.col(c).alias(f"{c}_{side}") for c in ["block", *people.columns]))
+        spread.select(*meeting, *(F.col(c).alias(f"{c}_{side}") for c in [*own, *people.columns]))
         for side in "ab"
     )
     pairs = a.join(b, meeting).filter("ncid_a > ncid_b AND (low = high OR block_a != block_b)")
-    return pairs.drop(*meeting, "block_a", "block_b")
+    pairs = pairs.filter((F.col("kind") != CUT) | F.col("cut_a") | F.col("cut_b"))
+    return pairs.drop(*meeting, *(f"{c}_{side}" for c in own for side in "ab"))
 
 
 def duplicate_person_linkage(

@@ -195,3 +195,17 @@ def test_everyone_who_shares_details_is_compared_once(spark, monkeypatch):
     people.append(("L1", "JONES", "ANA", "12 ELM AVE", "27001", None, 1990))
     pairs = linkage.candidate_pairs(_registrations(spark, people)).select("ncid_b", "ncid_a").collect()
     assert sorted(map(tuple, pairs)) == list(combinations([p[0] for p in people[:10]], 2))
+
+
+def test_first_names_cut_to_an_initial_are_compared(spark):
+    from rollcall.operators import linkage
+
+    # Invented registrations for the test.
+    people = [
+        ("K1", "JONES", "CYNTHIA", "12 ELM AVE", "27001", None, 1990),
+        ("K2", "JONES", "C", "8 ASH CT", "27001", "7045550111", 1990),
+        ("K3", "JONES", "CLAIRE", "9 PINE CT", "27001", None, 1990),
+        ("K4", "JONES", "C", "5 BAY RD", "27001", None, 1950),
+    ]
+    pairs = linkage.candidate_pairs(_registrations(spark, people)).select("ncid_b", "ncid_a").collect()
+    assert sorted(map(tuple, pairs)) == [("K1", "K2"), ("K2", "K3")]
