@@ -97,9 +97,11 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     ``score`` is the Euclidean distance in double precision; the smaller id comes first among
     equal distances, and a query is not its own neighbour. Only vectors of the same number of
-    dimensions are compared. Queries that :func:`usable` leaves out get no rows.
+    dimensions are compared. Queries that :func:`usable` leaves out get no rows; of those that
+    repeat an id, the smallest vector is asked. Ids in ``index`` must be unique.
     """
-    asked = usable(queries)
+    asked = usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked = asked.withColumn("dims", F.size("vector"))
     groups = -(-asked.count() // QUERIES_AT_ONCE) or 1
     asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
     asked = asked.groupBy("part", "dims").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))

@@ -70,3 +70,11 @@ def test_nearest_equals_brute_force(spark):
         found += len({r.vec_id for r in mine} & set(want))
         assert all(math.isclose(r.score, far[r.vec_id], abs_tol=1e-12) for r in mine)
     assert found >= 0.97 * 200 and {r.query_id for r in got} <= set(range(400))
+
+
+def test_a_query_that_repeats_finds_as_many_neighbours(spark):
+    # Invented vectors on a line.
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id bigint, embedding array<double>")
+    asked = spark.createDataFrame([(0, [9.0, 1.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0])], vectors.schema)
+    got = neighbours.nearest(neighbours.build_index(vectors), asked, 4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in got] == [(n, n, float(n)) for n in range(1, 5)]
