@@ -26,7 +26,7 @@ from rollcall.llm.frames import text_or_empty
 
 class Rule(NamedTuple):
     """``trigger`` must occur wherever ``pattern`` has a match that counts: one whose ``group``
-    has at least ``least`` characters. Patterns are ASCII and cannot match a line break."""
+    has at least ``least`` characters. Triggers are ASCII and cannot match a line break."""
 
     kind: str
     pattern: str
@@ -44,12 +44,20 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]+", "[0-9a-f]{24}", least=24),
 )
 
+#: A private key up to its END line; without one, up to the last line of base64 after the headers.
+_PEM = (
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1-----"
+    r"|(?:[ \t]*\r?\n[A-Za-z-]+:[^\r\n]*)*(?:[ \t]*\r?\n)?"
+    r"(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/=]+(?=[ \t]*(?:[\r\n]|\Z)))+)?"
+)
+
 #: Tokens that well-known services mark with a prefix, and private keys in PEM files.
 PREFIX_RULES = (
     Rule("github", "gh[opsu]_[A-Za-z0-9]+", "gh[opsu]_[A-Za-z0-9]{4}", least=40),
     Rule("google", "AIza[A-Za-z0-9_-]+", "AIza[A-Za-z0-9_-]{4}", least=39),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-[A-Za-z0-9-]{4}", least=20),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----"),
+    Rule("private_key", _PEM, "PRIVATE KEY-----"),
 )
 
 RULES = BASE_RULES + PREFIX_RULES

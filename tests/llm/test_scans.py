@@ -84,3 +84,18 @@ def test_quality_rules_tell_shouting_from_prose(make, spark, odd):
     scores = [r.score for r in quality.score_quality(odd, rules).collect()]
     assert len(scores) == 12 and all(0 <= s <= 1 for s in scores)
     assert quality.fit_rules(docs, labels.limit(0)).weighted == ()
+
+
+def test_private_keys_are_found_whole(spark):
+    # Made-up keys for the test; none of them opens anything.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    keys = [
+        f"{begin}\nMIIMadeUp+/x\nQUJD==\n{end}",
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\n\r\nMIIMadeUp+/x\r\nQUJD==",  # cut off
+        begin,
+    ]
+    docs = [(n, f"My key:\n{key}\nis not for you.\n") for n, key in enumerate(keys)]
+    docs.append((3, f"{keys[1]}\n\n{keys[0]}"))
+    found = secrets.find_secrets(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    got = {r.doc_id: [docs[r.doc_id][1][s.start : s.stop] for s in r.spans if s.kind == "private_key"] for r in found}
+    assert got == {0: [keys[0]], 1: [keys[1]], 2: [keys[2]], 3: [keys[1], keys[0]]}
