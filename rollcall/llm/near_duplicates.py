@@ -1,9 +1,8 @@
 """Documents that share most of their five-word passages.
 
-Candidates come from a forest of min-hash signatures: each tree orders the texts by its own
-signature, and texts whose signatures begin alike may be similar. The compared beginning is
-shortened from the full signature until a pair at the threshold meets in some tree with the
-wanted chance. Texts that meet, directly or through others, form a pool; inside a pool every
+Candidates come from bands of min-hashes: texts that agree in all min-hashes of some band may be
+similar. The length of the bands follows from the threshold, so that a pair at the threshold meets
+in some band with the wanted chance. Texts that meet, directly or through others, form a pool; inside a pool every
 pair is compared exactly, in blocks, so that a pool of any size is spread over many tasks. A
 task returns counts and a spanning forest of the links it found, never the pairs themselves.
 """
