@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import exact_dedup as exact
 from rollcall.llm import line_dedup, mixing, neighbours, packing, quality, secrets, sharding
 from rollcall.llm import near_duplicates as near
+from rollcall.llm import phrases, repeated_passages, source_divergence
 from rollcall.llm import token_counts as counting
 
 SHARDS = 8
@@ -95,3 +96,27 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest(neighbours.build_index(vectors), vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def unrepeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: how many bytes lie in passages that occur elsewhere too, and a digest
+    of the rest."""
+    found = repeated_passages.drop_repeated_passages(_table(spark, tables_dir, "documents"))
+    size = F.octet_length("kept")
+    return found.select(
+        "doc_id",
+        F.col("n_bytes").cast("bigint").alias("n_bytes"),
+        (F.col("n_bytes") - size).cast("bigint").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every source: how far its words are from those of others, and which words stand out."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together more than apart."""
+    return phrases.phrase_collocations(_table(spark, tables_dir, "documents"))
