@@ -114,11 +114,16 @@ def drop_common_lines(
         .agg(F.collect_set("place").alias("gone"))
     )
     lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+
+    def without_gone(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        return F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n")
+
     return text.join(dropped, ["id", "version"], "left").select(
         "doc_id",
         F.when(F.col("gone").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n"))
+        # As the argument of a function the lines are split once, not for each line kept.
+        .otherwise(F.get(F.transform(F.array(lines), without_gone), 0))
         .alias("text"),
         F.size(lines).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("n_dropped"),

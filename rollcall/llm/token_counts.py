@@ -3,7 +3,8 @@
 A unigram model cuts a word into the pieces whose scores add up to the most. The best score
 of a word's first n letters does not depend on what follows, so all words share one trie: each
 node keeps the best score and the number of pieces up to it, a new word only adds the nodes
-that no earlier word had, and a word met again is a single look-up.
+that no earlier word had, and a word met again is a single look-up. The pieces that can end at a
+letter are read off a second trie, which holds the vocabulary backwards.
 """
 
 from __future__ import annotations
@@ -39,12 +40,23 @@ def zipf_scores(path: str) -> dict[str, float]:
 Node = list
 
 
+def backward_trie(scores: Mapping[str, float]) -> dict:
+    """The pieces letter by letter from their ends; a piece's score is filed under ``""``."""
+    root: dict = {}
+    for piece, score in scores.items():
+        node = root
+        for letter in reversed(piece):
+            node = node.setdefault(letter, {})
+        node[""] = score
+    return root
+
+
 class WordTrie(dict):
     """Maps a word to its number of tokens. The scores must cover every single byte."""
 
     def __init__(self, scores: Mapping[str, float]):
         super().__init__()
-        self._scores = scores
+        self._endings = backward_trie(scores)
         self._longest = max(map(len, scores))
         self._reset()
 
@@ -55,10 +67,14 @@ class WordTrie(dict):
 
     def _extend(self, letters: str, path: list[Node]) -> Node:
         """The node for ``letters``, given those of all its shorter beginnings."""
-        end, best, count = len(letters), -math.inf, 0
-        for start in range(max(0, end - self._longest), end):
-            score = self._scores.get(letters[start:])
-            if score is not None and path[start][0] + score > best:
+        best, count, ending = -math.inf, 0, self._endings
+        for start in range(len(letters) - 1, -1, -1):
+            ending = ending.get(letters[start])
+            if ending is None:
+                break
+            score = ending.get("")
+            # The longest of equally good pieces counts.
+            if score is not None and path[start][0] + score >= best:
                 best, count = path[start][0] + score, path[start][1] + 1
         return [best, count, None]
 
