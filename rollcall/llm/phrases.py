@@ -170,22 +170,25 @@ def _packed(suffixes: Suffixes, lang: str, depth: int, rows: np.ndarray, route:
 def frequent_beginnings(codes: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[tuple[int, ...], int]]:
     """All beginnings of the rows of ``codes`` (0 behind a row's end) that weigh at least ``least``,
     with their weight, by multikey three-way quicksort."""
-    parts = [(np.arange(len(codes)), ())]
+    words = np.ascontiguousarray(codes.T)
+    plain = bool((weights == 1).all())
+    parts = [(np.arange(len(codes)), ())] if int(weights.sum()) >= least else []
     while parts:
         rows, beginning = parts.pop()
-        if int(weights[rows].sum()) < least:
-            continue
-        key = codes[rows, len(beginning)]
+        key = words[len(beginning)][rows]
         pivot = key[len(key) // 2]
-        parts.append((rows[key < pivot], beginning))
-        parts.append((rows[key > pivot], beginning))
-        if pivot:
-            equal, phrase = rows[key == pivot], (*beginning, int(pivot))
-            weight = int(weights[equal].sum())
-            if weight >= least:
+        for part, phrase in (
+            (rows[key < pivot], beginning),
+            (rows[key > pivot], beginning),
+            (rows[key == pivot] if pivot else rows[:0], (*beginning, int(pivot))),
+        ):
+            weight = len(part) if plain else int(weights[part].sum())
+            if weight < least:
+                continue
+            if len(phrase) > len(beginning):
                 yield phrase, weight
-                if len(phrase) < codes.shape[1]:
-                    parts.append((equal, phrase))
+            if len(phrase) < len(words):
+                parts.append((part, phrase))
 
 
 def _phrase_counts(parcels: DataFrame, least: int) -> DataFrame:
