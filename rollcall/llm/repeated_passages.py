@@ -256,6 +256,7 @@ def _spans(texts: DataFrame, passage: int) -> DataFrame:
     phrases = _phrases(texts, passage)
     elsewhere = F.min("text_hash") != F.max("text_hash")
     repeated = phrases.groupBy("seed").agg((elsewhere | F.max("twice")).alias("again")).filter("again").select("seed")
+    repeated = saved(repeated, "common-phrases")  # as a table of its own, hot phrases can be split in the join
     places = phrases.join(repeated, "seed").groupBy(*key).agg(F.collect_set("place").alias("repeated"))
     places = saved(places, "repeated-phrases")
     contexts = _contexts(texts.join(places, key, "left"), passage).withColumn("digest", F.unhex(F.md5("context")))

@@ -13,6 +13,9 @@ Scale notes
 * The older side is reduced to distinct ``(key, date, compared values)`` with a copy count
   before the join. A key repeated many times therefore joins as a handful of rows, and the
   multiplication that the semantics ask for happens only for rows that are output.
+* Most people stay where they are from one snapshot to the next. Who changed is found from
+  keys, counties and precincts alone; all other columns are shuffled for those people only (see
+  :mod:`rollcall.operators.sieve`).
 * The pair table has one row per snapshot date (a catalog-sized table). It is collected and
   applied as an ``IN`` filter, which reaches the Parquet scan, and as literal date maps, so
   no join with it is needed.
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import eligible_flag, is_eligible, street_name
+from rollcall.operators.sieve import sift
 from rollcall.schema import CHANGE_SCHEMA, FLAG_COLUMNS, SOURCE_COLUMNS, further_columns
 
 KEY = "ncid"
@@ -120,6 +124,20 @@ def _older_counts(old: DataFrame, cols: list[str]) -> DataFrame:
     return keyed.groupBy(KEY, "prev_date", *cols).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def _with_changed_rows(new: DataFrame, old: DataFrame, differs: Column, compared: list[str]) -> DataFrame:
+    """Each keyed newer row with each group of older rows that differs from it, or with none if the
+    key is new. ``old`` comes from :func:`_older_counts`; ``differs`` compares the two sides and
+    reads no newer column but the ``compared`` ones."""
+    keyed = new.filter(F.col(KEY).isNotNull())
+
+    def changed(rows: DataFrame) -> DataFrame:
+        joined = rows.join(old, [KEY, "prev_date"], "left")
+        return joined.filter(F.col("_copies").isNull() | F.coalesce(differs, F.lit(False)))
+
+    people = changed(keyed.select(KEY, "prev_date", *compared)).select(KEY, "prev_date")
+    return changed(sift(keyed, people, [KEY, "prev_date"]))
+
+
 def _repeat(df: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times (at least once)."""
     return df.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), times.cast("int")))).drop(
@@ -177,12 +195,11 @@ def change_rows(history: DataFrame, pairs: DataFrame) -> DataFrame:
     keyless = new.filter(F.col(KEY).isNull()).withColumns(
         {"_old_county": F.lit(None).cast("bigint"), "_old_precinct": F.lit(None).cast("string")}
     )
-    joined = new.filter(F.col(KEY).isNotNull()).join(old, [KEY, "prev_date"], "left")
     matched = F.col("_copies").isNotNull()
     differs = (F.col("_old_county") != F.col("county_id")) | (
         F.col("_old_precinct") != F.col("precinct_abbrv")
     )
-    kept = joined.filter(~matched | F.coalesce(differs, F.lit(False)))
+    kept = _with_changed_rows(new, old, differs, ["county_id", "precinct_abbrv"])
     kept = _repeat(kept, F.coalesce(F.col("_copies"), F.lit(1)))
     return finish(kept, matched).unionByName(finish(keyless, F.lit(False)))
 
@@ -224,11 +241,7 @@ def quick_diff(history: DataFrame, old_date, new_date) -> DataFrame:
         ["_old_p"],
     )
     keyless = new.filter(F.col(KEY).isNull()).select(*SOURCE_COLUMNS)
-    joined = new.filter(F.col(KEY).isNotNull()).join(old, [KEY, "prev_date"], "left")
-    matched = F.col("_copies").isNotNull()
-    kept = joined.filter(
-        ~matched | F.coalesce(F.col("_old_p") != F.col("precinct_abbrv"), F.lit(False))
-    )
+    kept = _with_changed_rows(new, old, F.col("_old_p") != F.col("precinct_abbrv"), ["precinct_abbrv"])
     kept = _repeat(kept, F.coalesce(F.col("_copies"), F.lit(1))).select(*SOURCE_COLUMNS)
     return kept.unionByName(keyless)
 
