@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import changes as ch
+from rollcall.operators import balance as ba
 from rollcall.operators import clusters as cl
 from rollcall.operators import current as cur
 from rollcall.operators import estimates as es
+from rollcall.operators import fields as fl
 from rollcall.operators import forecast as fc
 from rollcall.operators import linkage as lk
 from rollcall.operators import pages as pg
@@ -32,6 +34,7 @@ from rollcall.operators import requests as rq
 from rollcall.operators import reviews as rv
 from rollcall.operators import versions as vs
 from rollcall.plans import archived as ar
+from rollcall.plans import downloads as dl
 from rollcall.plans import ledger as lg
 from rollcall.plans import publish as pb
 from rollcall.plans import extracts as ex
@@ -40,7 +43,7 @@ from rollcall.plans import withdraw as wd
 from rollcall.sources import archives as az
 from rollcall.sources import catalog as cat
 from rollcall.sources import landed as ld
-from rollcall.schema import CHANGE_SCHEMA, CURRENT_COLUMNS, SOURCE_COLUMNS
+from rollcall.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, CURRENT_COLUMNS, NEWER_COLUMNS, SOURCE_COLUMNS, further_columns
 from rollcall.session import new_run_dir
 from rollcall.sources.tables import latest_snapshot, load_history, load_table, table_path
 from rollcall.streaming import arrivals as st
@@ -54,8 +57,8 @@ def _history(spark, root):
 
 def _current(spark, root, warehouse=None):
     """The current register: published in ``warehouse`` if one is given, else from the history."""
-    location = rf.RegisterWarehouse(spark, warehouse).current_location() if warehouse else None
-    return pb.read_current(spark, location) if location else cur.current_view(_history(spark, root))
+    published = rf.RegisterWarehouse(spark, warehouse).read_current() if warehouse else None
+    return cur.current_view(_history(spark, root)) if published is None else published
 
 
 def _changes(spark, root, warehouse=None):
@@ -329,6 +332,16 @@ def county_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return qa.county_name_conflicts(_history(spark, root))
 
 
+def field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change to any field of a person's registration, with old and new values."""
+    return fl.field_changes(_history(spark, root))
+
+
+def precinct_balance(spark: SparkSession, root: str) -> DataFrame:
+    """How each precinct's electorate came about from that of the snapshot before."""
+    return ba.precinct_balance(_history(spark, root))
+
+
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Register rows delivered more than once, identical in every column."""
     return qa.exact_duplicate_rows(_history(spark, root))
@@ -507,7 +520,7 @@ def report_pages(spark: SparkSession, root: str, warehouse: str | None = None) -
         history = _history(spark, root)
         rf.publish_pending_changes(history, wh)
         rf.publish_latest_current(history, wh)
-    return pg.report_pages(pb.read_current(spark, wh.current_location()), wh.read_changes())
+    return pg.report_pages(wh.read_current(), wh.read_changes())
 
 
 def refresh_from_archives(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -517,6 +530,32 @@ def refresh_from_archives(spark: SparkSession, root: str, warehouse: str | None
     return ar.refresh_from_archives(archives, _history(spark, root), _warehouse(spark, "archives", warehouse))
 
 
+def _refresh_from_deliveries(spark: SparkSession, root: str, wh: rf.RegisterWarehouse) -> None:
+    landed, catalog, archives = (load_table(spark, root, n) for n in ("landed_lines", "snapshot_catalog", "landed_archives"))
+    ar.refresh_from_deliveries(landed, catalog, archives, _history(spark, root), wh)
+
+
+def refresh_all_deliveries(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Bring the published tables up to date from every delivery, unzipped or zipped; returns the
+    change table with the known columns and those of newer deliveries."""
+    wh = _warehouse(spark, "deliveries", warehouse)
+    _refresh_from_deliveries(spark, root, wh)
+    changes = wh.read_changes()
+    newer = [F.col(c) if c in changes.columns else F.lit(None).cast("string").alias(c) for c in NEWER_COLUMNS]
+    return changes.select(*SOURCE_COLUMNS, *newer, *CHANGE_COLUMNS[len(SOURCE_COLUMNS) :])
+
+
+def county_downloads(
+    spark: SparkSession, root: str, warehouse: str | None = None, out: str | None = None
+) -> DataFrame:
+    """The CSV files of every county, from the published tables of ``warehouse`` (by default all
+    deliveries are first published into a new one); returns the records of all files."""
+    wh = _warehouse(spark, "downloads", warehouse)
+    if warehouse is None:
+        _refresh_from_deliveries(spark, root, wh)
+    return dl.write_county_downloads(wh, f"{out or new_run_dir(spark, 'county-files')}/downloads")
+
+
 def register_versions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All snapshots compacted into a table of versions, from which
     ``operators.versions.restore_snapshot`` gives back any of them."""
@@ -538,30 +577,33 @@ def _materialized_changes(spark: SparkSession, root: str, folder: str) -> DataFr
 
 def export_changes_csv(
     spark: SparkSession, root: str, delta_date=None, county_id=None, precinct_id=None,
-    columns=None, out: str | None = None,
+    columns=None, out: str | None = None, warehouse: str | None = None,
 ) -> DataFrame:
     """CSV extract of one date's change rows of a county or precinct.
 
-    The change set of that date is published first, and the extract reads only the
-    requested date and county partitions of the change table. Defaults: the newest change
-    date, the busiest county, the whole county, the default columns.
+    With a ``warehouse``, the extract reads the published change set of that date and no other;
+    otherwise the set is computed and stored first. Only the county's part is read. Any delivered
+    column may be named. Defaults: the newest change date, the busiest county, the whole county, the
+    default columns.
     """
-    history = _history(spark, root)
     folder = out or new_run_dir(spark, "extract-changes")
-    ex.check_columns("changes", columns)
+    history = None if warehouse else _history(spark, root)
     if delta_date is None:
-        delta_date = _latest_pair(history)[0]
+        published = rf.RegisterWarehouse(spark, warehouse).ledger.outputs("changes") if warehouse else []
+        delta_date = published[-1]["for_date"] if warehouse else _latest_pair(history)[0]
+    day = ch._as_date(delta_date)
     if county_id is None:
-        county_id = busiest_county(cur.current_view(history))
-    pair = ch.history_pairs(history).filter(F.col("snapshot_date") == F.lit(delta_date)).collect()
-    wh = rf.RegisterWarehouse(spark, folder)
-    if pair:
-        pb.write_change_set(
-            ch.snapshot_delta(history, delta_date, pair[0]["prev_date"]), wh.changes, delta_date
-        )
-        table = wh.read_changes()
+        county_id = busiest_county(_current(spark, root, warehouse))
+    if warehouse:
+        table = rf.RegisterWarehouse(spark, warehouse).read_changes([day])
     else:
+        ex.check_columns("changes", columns, further_columns(history))
+        pair = ch.history_pairs(history).filter(F.col("snapshot_date") == F.lit(day)).collect()
         table = spark.createDataFrame([], CHANGE_SCHEMA)
+        if pair:
+            further = further_columns(history)
+            pb.write_change_set(ch.snapshot_delta(history, day, pair[0]["prev_date"]), f"{folder}/changes", day)
+            table = pb.read_changes(spark, f"{folder}/changes", further)
     path = f"{folder}/extract.csv"
     return ex.export_changes(table, path, delta_date, county_id, precinct_id, columns)
 
@@ -577,7 +619,6 @@ def export_current_csv(
     the county filter pushed into the scan. Defaults: the busiest county, whole county.
     """
     folder = out or new_run_dir(spark, "extract-current")
-    ex.check_columns("current", columns)
     table = _current(spark, root, warehouse)
     if county_id is None:
         county_id = busiest_county(table)

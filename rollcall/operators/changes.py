@@ -145,9 +145,19 @@ def _repeat(df: DataFrame, times: Column) -> DataFrame:
     )
 
 
-def change_rows(history: DataFrame, pairs: DataFrame) -> DataFrame:
+def snapshot_keys(history: DataFrame) -> DataFrame:
+    """What later snapshots are compared with: ``snapshot_date, ncid, county_id, precinct_abbrv``
+    of eligible rows and their number of ``copies``."""
+    keyed = eligible(history).filter(F.col(KEY).isNotNull())
+    return keyed.groupBy("snapshot_date", KEY, "county_id", "precinct_abbrv").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def change_rows(history: DataFrame, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Change rows for the given pairs of snapshots of ``history``.
 
+    ``known`` may hold the :func:`snapshot_keys` of the older snapshots; their rows in ``history``
+    are then not read.
+
     Output: the newer row's columns, ``delta_date`` (the newer date), the three flags
     and ``street_name``.
 
@@ -162,16 +172,13 @@ def change_rows(history: DataFrame, pairs: DataFrame) -> DataFrame:
     p = _Pairs(pairs)
     if not p:
         return history.sparkSession.createDataFrame([], CHANGE_SCHEMA)
-    rows = eligible(p.restrict(history))
-    new = p.newer(rows)
-    old = _older_counts(
-        p.older(rows).select(
-            KEY,
-            "prev_date",
-            F.col("county_id").alias("_old_county"),
-            F.col("precinct_abbrv").alias("_old_precinct"),
-        ),
-        ["_old_county", "_old_precinct"],
+    new = p.newer(eligible(history))
+    old = p.older(snapshot_keys(p.restrict(history)) if known is None else known).select(
+        KEY,
+        "prev_date",
+        F.col("county_id").alias("_old_county"),
+        F.col("precinct_abbrv").alias("_old_precinct"),
+        F.col("copies").alias("_copies"),
     )
 
     def finish(df: DataFrame, matched: Column) -> DataFrame:
@@ -230,9 +237,10 @@ def quick_diff(history: DataFrame, old_date, new_date) -> DataFrame:
 
     One row per active new row with no old row of the same non-null key, and one per
     (active new row, old row of that key) whose precincts are both non-null and differ.
-    County, race and the old status are ignored. Output: the new row's source columns.
+    County, race and the old status are ignored. Output: the new row's delivered columns.
     """
     spark = history.sparkSession
+    columns = SOURCE_COLUMNS + further_columns(history)
     p = _Pairs(pair_table(spark, new_date, old_date))
     rows = p.restrict(history)
     new = p.newer(rows).filter(F.col("status_cd") == "A")
@@ -240,9 +248,9 @@ def quick_diff(history: DataFrame, old_date, new_date) -> DataFrame:
         p.older(rows).select(KEY, "prev_date", F.col("precinct_abbrv").alias("_old_p")),
         ["_old_p"],
     )
-    keyless = new.filter(F.col(KEY).isNull()).select(*SOURCE_COLUMNS)
+    keyless = new.filter(F.col(KEY).isNull()).select(*columns)
     kept = _with_changed_rows(new, old, F.col("_old_p") != F.col("precinct_abbrv"), ["precinct_abbrv"])
-    kept = _repeat(kept, F.coalesce(F.col("_copies"), F.lit(1))).select(*SOURCE_COLUMNS)
+    kept = _repeat(kept, F.coalesce(F.col("_copies"), F.lit(1))).select(*columns)
     return kept.unionByName(keyless)
 
 

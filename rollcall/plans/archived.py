@@ -1,4 +1,4 @@
-"""Refreshing a warehouse from deliveries that are still in their zip archives.
+"""Refreshing a warehouse from all deliveries, unzipped or still in their zip archives.
 
 Archives are opened inside tasks and their lines stored once. An archive that is damaged or lacks
 the register's file is reported, and its date gives no snapshot, since a part of it would be
@@ -10,16 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rollcall.plans.ledger import live_marks
-from rollcall.plans.publish import read_changes
-from rollcall.plans.refresh import RegisterWarehouse, publish_latest_current, publish_pending_changes
-from rollcall.schema import HISTORY_SCHEMA, SOURCE_COLUMNS, further_columns
-from rollcall.session import file_count, path_exists, saved
+from rollcall.plans.refresh import (
+    RegisterRefresh,
+    RegisterWarehouse,
+    publish_latest_current,
+    publish_pending_changes,
+)
+from rollcall.schema import SOURCE_COLUMNS
+from rollcall.session import file_count, saved
 from rollcall.sources.archives import archive_lines
 from rollcall.sources.catalog import usable_directories
-from rollcall.sources.landed import decode_lines, headers, parse_lines
+from rollcall.sources.landed import parse_lines, unknown_columns
 
 MEMBER = "register_export.txt"
 
@@ -31,23 +34,22 @@ def _date_of(part: str = "dir_name"):
 def stage_archives(archives: DataFrame, base_history: DataFrame, warehouse: RegisterWarehouse) -> None:
     """Stage every complete archived snapshot whose date neither ``base_history`` nor the
     warehouse holds. Malformed lines go to the quarantine under ``date/archive_id``."""
-    staged = live_marks(warehouse.ledger.read()).filter(F.col("kind") == "staged")
+    staged = live_marks(warehouse.ledger.read()).filter((F.col("kind") == "staged") & F.col("location").isNotNull())
     known = base_history.select("snapshot_date").union(staged.select("for_date")).distinct()
     waiting = usable_directories(archives).join(F.broadcast(known), "snapshot_date", "left_anti")
     named = waiting.withColumn("dir_name", F.concat_ws("/", "snapshot_date", "archive_id"))
     lines = saved(archive_lines(named, MEMBER), "archive-lines")
 
     problems = lines.filter(F.col("problem").isNotNull()).select("dir_name", "problem")
-    if not problems.isEmpty():
-        problems.write.mode("append").parquet(f"{warehouse.root}/archive_problems")
+    # An archive that is still damaged when it is tried again replaces its earlier report.
+    reports = problems.withColumn("archive", F.col("dir_name"))
+    by_archive = reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("archive")
+    by_archive.parquet(f"{warehouse.root}/archive_problems")
     broken = problems.select(_date_of().alias("date")).distinct()
     whole = lines.withColumn("date", _date_of()).join(F.broadcast(broken), "date", "left_anti")
     whole = whole.select("dir_name", "line_no", "line")
 
-    # One row per different header, so few reach the driver.
-    first_lines = headers(decode_lines(whole.filter(F.col("line_no") == 0)))
-    layouts = first_lines.groupBy("header").agg(F.min("dir_name").alias("since")).orderBy("since").collect()
-    further = list(dict.fromkeys(c for r in layouts for c in r.header or [] if c not in SOURCE_COLUMNS))
+    further = unknown_columns(whole)
     parsed = saved(parse_lines(whole, further).withColumn("date", _date_of()), "archive-rows")
     for (date,) in parsed.select("date").distinct().orderBy("date").collect():
         rows = parsed.filter(F.col("date") == F.lit(date))
@@ -56,18 +58,7 @@ def stage_archives(archives: DataFrame, base_history: DataFrame, warehouse: Regi
         good.select(*SOURCE_COLUMNS, *further).write.mode("overwrite").option("compression", "zstd").parquet(path)
         bad = rows.filter(F.col("reason").isNotNull()).select("dir_name", "line_no", "line", "reason")
         bad.write.mode("overwrite").parquet(f"{warehouse.quarantine}/snapshot_date={date}")
-        warehouse.ledger.append("staged", date, None, file_count(warehouse.spark, path), good.count(), path)
-
-
-def whole_history(base_history: DataFrame, warehouse: RegisterWarehouse) -> DataFrame:
-    """The history with all staged snapshots and every column that any of them brought."""
-    if not path_exists(warehouse.spark, warehouse.staged):
-        return base_history
-    reader = warehouse.spark.read
-    further = further_columns(reader.option("mergeSchema", "true").parquet(warehouse.staged))
-    schema = T.StructType([*HISTORY_SCHEMA, *(T.StructField(c, T.StringType()) for c in further)])
-    staged = warehouse.spark.read.schema(schema).parquet(warehouse.staged)
-    return base_history.unionByName(staged, allowMissingColumns=True)
+        warehouse.ledger.append("staged", date, None, file_count(warehouse.spark, path), good.count(), path, further)
 
 
 def refresh_from_archives(
@@ -76,11 +67,23 @@ def refresh_from_archives(
     """Stage the archived snapshots, publish what is missing, and return the published change
     rows of all archived dates. A second run finds nothing to build and returns the same rows."""
     stage_archives(archives, base_history, warehouse)
-    history = whole_history(base_history, warehouse)
+    history = warehouse.whole_history(base_history)
+    publish_pending_changes(history, warehouse)
+    publish_latest_current(history, warehouse)
+    dates = usable_directories(archives).select("snapshot_date").subtract(base_history.select("snapshot_date"))
+    return warehouse.read_changes([r[0] for r in dates.collect()])
+
+
+def refresh_from_deliveries(
+    landed: DataFrame, catalog: DataFrame, archives: DataFrame, base_history: DataFrame, warehouse: RegisterWarehouse
+) -> None:
+    """Bring the published tables up to date from every delivery there is.
+
+    A date that arrives in several ways is taken from ``base_history`` first, then from the ``landed``
+    files of the ``catalog``, then from the ``archives``. A second run builds nothing.
+    """
+    RegisterRefresh(warehouse, base_history, landed, catalog).run_staging()
+    stage_archives(archives, base_history, warehouse)
+    history = warehouse.whole_history(base_history)
     publish_pending_changes(history, warehouse)
     publish_latest_current(history, warehouse)
-    archived = usable_directories(archives).select(F.col("snapshot_date").alias("delta_date")).distinct()
-    older = base_history.select(F.col("snapshot_date").alias("delta_date"))
-    archived = archived.join(older, "delta_date", "left_anti")
-    changes = read_changes(warehouse.spark, warehouse.changes, further_columns(history))
-    return changes.join(F.broadcast(archived), "delta_date", "left_semi").select(*changes.columns)

@@ -26,6 +26,8 @@ MARK_SCHEMA = T.StructType(
         T.StructField("written_at", T.TimestampType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("location", T.StringType()),
+        # Columns of the output beyond the known ones.
+        T.StructField("further", T.ArrayType(T.StringType())),
     ]
 )
 MARK_COLUMNS = MARK_SCHEMA.fieldNames()
@@ -114,7 +116,14 @@ class Ledger:
         """Start the ledger from marks found in an existing warehouse."""
         as_marks(marks).write.mode("append").parquet(self.path)
 
-    def append(self, kind, for_date, prev_date, file_count, row_count, location) -> None:
+    def outputs(self, kind: str) -> list:
+        """The newest mark of each date whose output was written here, oldest date first."""
+        marks = live_marks(self.read()).filter((F.col("kind") == kind) & F.col("location").isNotNull())
+        newest = Window.partitionBy("for_date").orderBy(F.desc("mark_id"))
+        marks = marks.withColumn("_n", F.row_number().over(newest)).filter("_n = 1")
+        return marks.orderBy("for_date").collect()
+
+    def append(self, kind, for_date, prev_date, file_count, row_count, location, further=None) -> None:
         """Record one finished output. Called only after its write has succeeded."""
         last = self.read().agg(F.max("mark_id")).collect()[0][0] or 0
         row = (
@@ -126,6 +135,7 @@ class Ledger:
             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
             None if row_count is None else int(row_count),
             location,
+            further,
         )
         self.spark.createDataFrame([row], MARK_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path

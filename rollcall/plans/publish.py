@@ -5,7 +5,9 @@ Layout
 * Change table: ``<root>/delta_date=D/county_id=C/precinct_abbrv=P/*.parquet``. Each change
   set (one snapshot pair) owns its ``delta_date=D`` folder and is written by a static
   overwrite of that folder alone, so rebuilding a date replaces exactly its rows, including
-  precincts that no longer occur, and leaves every other date untouched.
+  precincts that no longer occur, and leaves every other date untouched. A warehouse gives each
+  build a root of its own, ``build=B``, and readers open the folders that the ledger names: they
+  see a date as it was or as it is now, never half of it.
 * Current register: ``<root>/<as-of date>/county_id=C/precinct_abbrv=P/*.parquet``. Every
   publication goes to its own folder, and readers take the folder named by the newest
   current mark in the ledger, so a reader never sees a half-replaced table and precincts
@@ -28,7 +30,9 @@ text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,14 +49,12 @@ from rollcall.session import file_count, path_exists, saved
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _write(df: DataFrame, path: str, partitions: list[str], mode: str = "overwrite") -> None:
-    (
-        range_clustered(df, partitions)
-        .write.mode(mode)
-        .option("compression", "zstd")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+def _write(df: DataFrame, path: str, partitions: list[str], mode: str = "overwrite") -> int:
+    """Write ``df`` and return its number of rows, counted on the way."""
+    seen = Observation()
+    rows = range_clustered(df, partitions).observe(seen, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode(mode).option("compression", "zstd").partitionBy(*partitions).parquet(path)
+    return seen.get["rows"]
 
 
 def range_clustered(df: DataFrame, partitions: list[str], sort_by: str = "street_name") -> DataFrame:
@@ -64,17 +66,20 @@ def range_clustered(df: DataFrame, partitions: list[str], sort_by: str = "street
 
 def write_current(current: DataFrame, path: str) -> tuple[int, int]:
     """Write a current register to its own folder; returns ``(files, rows)``."""
-    _write(current, path, CURRENT_PARTITIONS)
-    spark = current.sparkSession
-    return file_count(spark, path), read_current(spark, path).count()
+    rows = _write(current, path, CURRENT_PARTITIONS)
+    return file_count(current.sparkSession, path), rows
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, further: list[str] | None) -> DataFrame:
-    """A published table with ``schema`` and, after the source columns, the ``further`` ones."""
+def _read(
+    spark: SparkSession, path: str, schema: T.StructType, further: list[str] | None, folders: list[str] | None = None
+) -> DataFrame:
+    """A published table with ``schema`` and, after the source columns, the ``further`` ones; only
+    its ``folders`` if they are named."""
     more = [T.StructField(c, T.StringType()) for c in further or []]
     n = len(SOURCE_COLUMNS)
     wanted = T.StructType([*schema.fields[:n], *more, *schema.fields[n:]])
-    return spark.read.schema(wanted).option("basePath", path).parquet(path).select(*wanted.names)
+    reader = spark.read.schema(wanted).option("basePath", path)
+    return reader.parquet(*(folders or [path])).select(*wanted.names)
 
 
 def read_current(spark: SparkSession, path: str, further: list[str] | None = None) -> DataFrame:
@@ -109,7 +114,9 @@ def write_change_sets(rows: DataFrame, root: str, dates: list) -> dict:
             empty.coalesce(1).write.mode("overwrite").parquet(
                 f"{path}/county_id={NULL_PARTITION}/precinct_abbrv={NULL_PARTITION}"
             )
-    return {d: (file_count(spark, change_set_path(root, d)), counts.get(str(d), 0)) for d in dates}
+    names = read_changes(spark, root, folders=[change_set_path(root, d) for d in dates]).inputFiles()
+    files = Counter(name.split("/delta_date=")[1].split("/")[0] for name in names)
+    return {d: (files[str(d)], counts.get(str(d), 0)) for d in dates}
 
 
 def write_change_set(rows: DataFrame, root: str, delta_date) -> tuple[int, int]:
@@ -117,6 +124,8 @@ def write_change_set(rows: DataFrame, root: str, delta_date) -> tuple[int, int]:
     return write_change_sets(rows, root, [delta_date])[delta_date]
 
 
-def read_changes(spark: SparkSession, root: str, further: list[str] | None = None) -> DataFrame:
+def read_changes(
+    spark: SparkSession, root: str, further: list[str] | None = None, folders: list[str] | None = None
+) -> DataFrame:
     """The published change table, with the register's types and column order."""
-    return _read(spark, root, CHANGE_SCHEMA, further)
+    return _read(spark, root, CHANGE_SCHEMA, further, folders)

@@ -17,19 +17,21 @@ pending pairs are compared in one distributed job that reads just the snapshots
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rollcall.operators.changes import change_rows, history_pairs
+from rollcall.operators.changes import change_rows, history_pairs, snapshot_keys
 from rollcall.operators.current import current_view
 from rollcall.plans.ledger import Ledger, done_marks, live_marks, pending_outputs
-from rollcall.plans.publish import read_changes, read_current, write_change_sets, write_current
-from rollcall.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, SOURCE_COLUMNS
+from rollcall.plans.publish import change_set_path, read_changes, read_current, write_change_sets, write_current
+from rollcall.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, SOURCE_COLUMNS, further_columns
 from rollcall.session import file_count, path_exists
 from rollcall.sources.catalog import valid_snapshots
-from rollcall.sources.landed import parse_lines
+from rollcall.sources.landed import parse_lines, unknown_columns
 
 BUILT_SCHEMA = "kind string, for_date date, prev_date date, row_count bigint"
 
@@ -38,8 +40,20 @@ class RefreshStopped(RuntimeError):
     """Raised by a ``on_written`` hook to stop a refresh between a write and its mark."""
 
 
+def _all_columns(marks: list) -> list[str]:
+    """The further columns of some outputs, in the order in which they first appeared."""
+    return list(dict.fromkeys(c for mark in marks for c in mark["further"] or []))
+
+
+def new_build(root: str) -> str:
+    return f"{root}/build={uuid.uuid4().hex[:12]}"
+
+
 class RegisterWarehouse:
-    """Folders of one warehouse: staged history, quarantine, change table, current, ledger."""
+    """Folders of one warehouse: staged history, quarantine, change table, current, ledger.
+
+    Readers open what the ledger names, so an output is visible from its mark on, as a whole.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -48,49 +62,78 @@ class RegisterWarehouse:
         self.quarantine = f"{self.root}/quarantine"
         self.changes = f"{self.root}/changes"
         self.current_root = f"{self.root}/current"
+        self.keys = f"{self.root}/keys"
         self.ledger = Ledger(spark, f"{self.root}/ledger")
 
     def staged_history(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.staged):
+        """All staged snapshots with every column that any of them brought, or None."""
+        marks = self.ledger.outputs("staged")
+        if not marks:
             return None
-        return (
-            self.spark.read.schema(HISTORY_SCHEMA)
-            .option("basePath", self.staged)
-            .parquet(self.staged)
-            .select("snapshot_date", *SOURCE_COLUMNS)
-        )
-
-    def read_changes(self) -> DataFrame:
-        return read_changes(self.spark, self.changes)
+        further = _all_columns(marks)
+        schema = T.StructType([*HISTORY_SCHEMA, *(T.StructField(c, T.StringType()) for c in further)])
+        reader = self.spark.read.schema(schema).option("basePath", self.staged)
+        return reader.parquet(*(m["location"] for m in marks)).select(*schema.names)
+
+    def whole_history(self, base_history: DataFrame) -> DataFrame:
+        """``base_history`` and the staged snapshots; a column that some lack is null there."""
+        staged = self.staged_history()
+        return base_history if staged is None else base_history.unionByName(staged, allowMissingColumns=True)
+
+    def read_changes(self, dates: list[dt.date] | None = None) -> DataFrame:
+        """The published change rows, of some ``dates`` only if they are given. No other date's
+        folders are opened."""
+        marks = [m for m in self.ledger.outputs("changes") if dates is None or m["for_date"] in dates]
+        if not marks:
+            return self.spark.createDataFrame([], CHANGE_SCHEMA)
+        folders = [change_set_path(m["location"], m["for_date"]) for m in marks]
+        return read_changes(self.spark, self.changes, _all_columns(marks), folders)
+
+    def read_current(self, for_date: dt.date | None = None) -> DataFrame | None:
+        """The current register published for a date, or the newest, with every column; None if
+        there is none."""
+        marks = [m for m in self.ledger.outputs("current") if for_date in (None, m["for_date"])]
+        return read_current(self.spark, marks[-1]["location"], marks[-1]["further"]) if marks else None
+
+    def known_keys(self, history: DataFrame, dates: list[dt.date]) -> DataFrame:
+        """The :func:`snapshot_keys` of ``dates``. Each snapshot's are taken from ``history`` once
+        and kept, so that comparing the next snapshot with it need not read its rows again."""
+        kept = {m["for_date"]: m["location"] for m in self.ledger.outputs("keys")}
+        missing = sorted(set(dates) - set(kept))
+        if missing:
+            build = new_build(self.keys)
+            keys = snapshot_keys(history.filter(F.col("snapshot_date").isin(missing)))
+            keys.write.option("compression", "zstd").partitionBy("snapshot_date").parquet(build)
+            written = self.spark.read.parquet(build).select("snapshot_date").distinct().collect()
+            for d in sorted(r[0] for r in written):
+                kept[d] = f"{build}/snapshot_date={d}"
+                self.ledger.append("keys", d, None, 1, None, kept[d])
+        folders = [kept[d] for d in dates if d in kept]
+        schema = "snapshot_date date, ncid string, county_id bigint, precinct_abbrv string, copies bigint"
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.keys)
+        return reader.parquet(*folders).drop("build")
 
     def current_location(self, for_date: dt.date | None = None) -> str | None:
-        """Folder of the current register published for a date (the newest one without a
-        date), from the ledger."""
-        marks = live_marks(self.ledger.read())
-        if for_date is not None:
-            marks = marks.filter(F.col("for_date") == F.lit(for_date))
-        row = (
-            marks.filter(F.col("kind") == "current")
-            .filter(F.col("location").isNotNull())
-            .orderBy(F.col("for_date").desc(), F.col("mark_id").desc())
-            .select("location")
-            .limit(1)
-            .collect()
-        )
-        return row[0][0] if row else None
+        """Folder of the current register published for a date, or of the newest."""
+        marks = [m for m in self.ledger.outputs("current") if for_date in (None, m["for_date"])]
+        return marks[-1]["location"] if marks else None
 
 
 def stage_snapshot(lines: DataFrame, snapshot_date, staged_root: str, quarantine_root: str):
     """Parse one landed file leniently and store it as a staged snapshot.
 
-    Returns ``(files, rows)`` of the staged folder. Malformed lines are written, raw, to the
-    quarantine with their line number and reason.
+    Returns ``(files, rows, further)`` of the staged folder; ``further`` names its columns beyond
+    the known ones. Malformed lines are written, raw, to the quarantine with their line number and
+    reason.
     """
     spark = lines.sparkSession
+    further = unknown_columns(lines)
     # Parsed once for both writes; the cache can always be recomputed from the lines.
-    parsed = parse_lines(lines).persist()
+    parsed = parse_lines(lines, further).persist()
     try:
-        good = parsed.filter(F.col("reason").isNull()).select(*SOURCE_COLUMNS)
+        good = parsed.filter(F.col("reason").isNull()).select(*SOURCE_COLUMNS, *further)
         path = f"{staged_root}/snapshot_date={snapshot_date}"
         good.write.mode("overwrite").option("compression", "zstd").parquet(path)
         bad = parsed.filter(F.col("reason").isNotNull()).select(
@@ -99,7 +142,7 @@ def stage_snapshot(lines: DataFrame, snapshot_date, staged_root: str, quarantine
         bad.write.mode("overwrite").parquet(f"{quarantine_root}/snapshot_date={snapshot_date}")
     finally:
         parsed.unpersist()
-    return file_count(spark, path), spark.read.parquet(path).count()
+    return file_count(spark, path), spark.read.parquet(path).count(), further
 
 
 class RegisterRefresh:
@@ -129,8 +172,7 @@ class RegisterRefresh:
             self.wh.ledger.seed(marks)
 
     def history(self) -> DataFrame:
-        staged = self.wh.staged_history()
-        return self.base_history if staged is None else self.base_history.unionByName(staged)
+        return self.wh.whole_history(self.base_history)
 
     def _written(self, kind, for_date, prev_date):
         if self.on_written is not None:
@@ -156,11 +198,11 @@ class RegisterRefresh:
         for d, name in sorted(dir_of.items()):
             if d in staged_dates or name not in landed_dirs:
                 continue
-            files, rows = stage_snapshot(
+            files, rows, further = stage_snapshot(
                 self.landed.filter(F.col("dir_name") == name), d, self.wh.staged, self.wh.quarantine
             )
             self._written("staged", d, None)
-            self.wh.ledger.append("staged", d, None, files, rows, f"{self.wh.staged}/snapshot_date={d}")
+            self.wh.ledger.append("staged", d, None, files, rows, f"{self.wh.staged}/snapshot_date={d}", further)
             built.append(("staged", d, None, rows))
 
         return built
@@ -178,9 +220,10 @@ class RegisterRefresh:
         available = {r[0] for r in history.select("snapshot_date").distinct().collect()}
         pairs = [(p["for_date"], p["prev_date"]) for p in pending if p["kind"] == "changes"]
         pairs = sorted(pair for pair in pairs if available.issuperset(pair))
-        for d, prev, files, rows in _write_pairs(history, pairs, self.wh):
+        for d, prev, *output in _write_pairs(history, pairs, self.wh):
             self._written("changes", d, prev)
-            self.wh.ledger.append("changes", d, prev, files, rows, self.wh.changes)
+            self.wh.ledger.append("changes", d, prev, *output)
+            rows = output[1]
             built.append(("changes", d, prev, rows))
 
         for item in (p for p in pending if p["kind"] == "current"):
@@ -191,7 +234,7 @@ class RegisterRefresh:
             rows_of_date = history.filter(F.col("snapshot_date") == F.lit(d))
             files, rows = write_current(current_view(rows_of_date), location)
             self._written("current", d, None)
-            self.wh.ledger.append("current", d, None, files, rows, location)
+            self.wh.ledger.append("current", d, None, files, rows, location, further_columns(history))
             built.append(("current", d, None, rows))
 
         return self.spark.createDataFrame(built, BUILT_SCHEMA)
@@ -210,12 +253,15 @@ class RegisterRefresh:
 
 
 def _write_pairs(history: DataFrame, pairs: list[tuple], warehouse: RegisterWarehouse) -> list[tuple]:
-    """Compare and write the (newer, older) ``pairs``; returns ``(newer, older, files, rows)``."""
+    """Compare and write the (newer, older) ``pairs`` as one build; returns ``(newer, older, files,
+    rows, location, further columns)`` for the ledger."""
     if not pairs:
         return []
     table = warehouse.spark.createDataFrame(pairs, "snapshot_date date, prev_date date")
-    written = write_change_sets(change_rows(history, table), warehouse.changes, [d for d, _ in pairs])
-    return [(d, prev, *written[d]) for d, prev in pairs]
+    known = warehouse.known_keys(history, [prev for _, prev in pairs])
+    build = new_build(warehouse.changes)
+    written = write_change_sets(change_rows(history, table, known), build, [d for d, _ in pairs])
+    return [(d, prev, *written[d], build, further_columns(history)) for d, prev in pairs]
 
 
 def publish_pending_changes(history: DataFrame, warehouse: RegisterWarehouse) -> DataFrame:
@@ -232,20 +278,18 @@ def publish_pending_changes(history: DataFrame, warehouse: RegisterWarehouse) ->
     )
     if not pending:
         return spark.createDataFrame([], CHANGE_SCHEMA)
-    for d, prev, files, rows in _write_pairs(history, [tuple(p) for p in pending], warehouse):
-        warehouse.ledger.append("changes", d, prev, files, rows, warehouse.changes)
-    return warehouse.read_changes().filter(F.col("delta_date").isin([p["for_date"] for p in pending]))
+    for output in _write_pairs(history, [tuple(p) for p in pending], warehouse):
+        warehouse.ledger.append("changes", *output)
+    return warehouse.read_changes([p["for_date"] for p in pending])
 
 
 def publish_latest_current(history: DataFrame, warehouse: RegisterWarehouse) -> DataFrame:
     """Publish the current register of the newest snapshot of ``history`` unless the ledger
     names a folder that holds it; returns the published table read back."""
-    spark = warehouse.spark
     newest = history.agg(F.max("snapshot_date")).collect()[0][0]
-    location = warehouse.current_location(newest)
-    if location is None:
+    if warehouse.current_location(newest) is None:
         location = f"{warehouse.current_root}/{newest}"
         rows = history.filter(F.col("snapshot_date") == F.lit(newest))
         files, n = write_current(current_view(rows), location)
-        warehouse.ledger.append("current", newest, None, files, n, location)
-    return read_current(spark, location)
+        warehouse.ledger.append("current", newest, None, files, n, location, further_columns(history))
+    return warehouse.read_current(newest)

@@ -1,8 +1,8 @@
 """Taking a faulty snapshot back out of a warehouse.
 
-The ledger forgets the outputs made from the snapshot before anything else changes. A withdrawal
-that is stopped half-way therefore leaves outputs that count as missing, and running it again
-completes it. Change sets of unaffected dates are not touched.
+Readers open what the ledger names. Taking back the marks of a snapshot and of everything made from
+it is therefore enough to make it vanish; what the other snapshots then lack is built anew. A
+withdrawal that is stopped half-way is completed by running it again.
 """
 
 from __future__ import annotations
@@ -13,36 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.plans.ledger import live_marks
-from rollcall.plans.publish import write_change_set
 from rollcall.plans.refresh import RegisterWarehouse, publish_latest_current, publish_pending_changes
-from rollcall.schema import CHANGE_SCHEMA, HISTORY_SCHEMA
+from rollcall.schema import further_columns
 
 
 def stage_history(history: DataFrame, warehouse: RegisterWarehouse) -> DataFrame:
     """Store a history of snapshots as the staged history of a new warehouse; returns it."""
     history.write.option("compression", "zstd").partitionBy("snapshot_date").parquet(warehouse.staged)
+    for d, n in history.groupBy("snapshot_date").count().orderBy("snapshot_date").collect():
+        warehouse.ledger.append("staged", d, None, 1, n, f"{warehouse.staged}/snapshot_date={d}", further_columns(history))
     return warehouse.staged_history()
 
 
 def withdraw_snapshot(warehouse: RegisterWarehouse, withdrawn_date) -> None:
     """Leave the warehouse as if ``withdrawn_date`` had never been staged."""
-    spark, ledger = warehouse.spark, warehouse.ledger
     day = withdrawn_date if isinstance(withdrawn_date, dt.date) else dt.date.fromisoformat(withdrawn_date)
     involved = (F.col("for_date") == F.lit(day)) | (F.col("prev_date") == F.lit(day))
-    marks = live_marks(ledger.read()).filter(involved)
+    marks = live_marks(warehouse.ledger.read()).filter(involved)
     for mark in marks.select("kind", "for_date", "prev_date").distinct().collect():
-        ledger.revoke(*mark)
-
-    dates = {r[0] for r in warehouse.staged_history().select("snapshot_date").distinct().collect()}
-    if day in dates:
-        nothing = spark.createDataFrame([], HISTORY_SCHEMA).drop("snapshot_date")
-        nothing.write.mode("overwrite").parquet(f"{warehouse.staged}/snapshot_date={day}")
-    no_changes = spark.createDataFrame([], CHANGE_SCHEMA)
-    write_change_set(no_changes, warehouse.changes, day)
-    left = sorted(dates - {day})
-    if left and day < left[0]:  # the first snapshot has nothing to be compared with
-        write_change_set(no_changes, warehouse.changes, left[0])
-    if left:
-        history = warehouse.staged_history()
+        warehouse.ledger.revoke(*mark)
+    history = warehouse.staged_history()
+    if history is not None:
         publish_pending_changes(history, warehouse)
         publish_latest_current(history, warehouse)

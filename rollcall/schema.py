@@ -52,6 +52,9 @@ CHANGE_SCHEMA = T.StructType(
 CHANGE_COLUMNS = CHANGE_SCHEMA.fieldNames()
 CURRENT_COLUMNS = CURRENT_SCHEMA.fieldNames()
 
+# Columns that newer deliveries bring besides the twenty.
+NEWER_COLUMNS = ["middle_name", "name_suffix_lbl", "municipality_desc", "cong_dist_abbrv", "license_ind"]
+
 # Partition layout of the published tables.
 CURRENT_PARTITIONS = ["county_id", "precinct_abbrv"]
 CHANGE_PARTITIONS = ["delta_date", "county_id", "precinct_abbrv"]

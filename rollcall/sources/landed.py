@@ -59,6 +59,14 @@ def headers(decoded: DataFrame) -> DataFrame:
     )
 
 
+def unknown_columns(lines: DataFrame) -> list[str]:
+    """Names in the headers of landed files that are no source columns, in the order in which the
+    files, by name, bring them. Only different headers reach the driver."""
+    found = headers(decode_lines(lines.filter(F.col("line_no") == 0)))
+    layouts = found.groupBy("header").agg(F.min("dir_name").alias("since")).orderBy("since").collect()
+    return list(dict.fromkeys(c for r in layouts for c in r["header"] or [] if c not in SOURCE_COLUMNS))
+
+
 def _header_positions(hdr: DataFrame, columns: list[str]) -> DataFrame:
     """Per file: the field count and the 1-based position of each known column (0 if absent)."""
     return hdr.select(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rollcall.schema import HISTORY_SCHEMA, SOURCE_COLUMNS
+from rollcall.schema import HISTORY_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,13 +22,16 @@ def load_history(spark: SparkSession, root: str, name: str = "register_rows") ->
     """The staged snapshot history, pinned to the register's types.
 
     Reading with an explicit schema keeps codes such as precinct '01' as text and fails
-    loudly, instead of silently retyping, if the files drift. A missing column is an error.
+    loudly, instead of silently retyping, if the files drift. A missing column is an error;
+    further ones follow the known columns.
     """
     path = table_path(root, name)
-    missing = set(HISTORY_SCHEMA.fieldNames()) - set(spark.read.parquet(path).columns)
+    stored = spark.read.parquet(path).schema
+    missing = set(HISTORY_SCHEMA.fieldNames()) - set(stored.names)
     if missing:
         raise ValueError(f"{name} lacks columns: {sorted(missing)}")
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("snapshot_date", *SOURCE_COLUMNS)
+    schema = T.StructType([*HISTORY_SCHEMA, *(f for f in stored if f.name not in HISTORY_SCHEMA.names)])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
