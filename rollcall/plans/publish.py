@@ -32,7 +32,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,18 +43,15 @@ from rollcall.schema import (
     CURRENT_SCHEMA,
     SOURCE_COLUMNS,
 )
-from rollcall.session import file_count, path_exists, saved
+from rollcall.session import path_exists, saved
 
 # Partition value Spark writes for null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _write(df: DataFrame, path: str, partitions: list[str], mode: str = "overwrite") -> int:
-    """Write ``df`` and return its number of rows, counted on the way."""
-    seen = Observation()
-    rows = range_clustered(df, partitions).observe(seen, F.count(F.lit(1)).alias("rows"))
+def _write(df: DataFrame, path: str, partitions: list[str], mode: str = "overwrite") -> None:
+    rows = range_clustered(df, partitions)
     rows.write.mode(mode).option("compression", "zstd").partitionBy(*partitions).parquet(path)
-    return seen.get["rows"]
 
 
 def range_clustered(df: DataFrame, partitions: list[str], sort_by: str = "street_name") -> DataFrame:
@@ -66,8 +63,9 @@ def range_clustered(df: DataFrame, partitions: list[str], sort_by: str = "street
 
 def write_current(current: DataFrame, path: str) -> tuple[int, int]:
     """Write a current register to its own folder; returns ``(files, rows)``."""
-    rows = _write(current, path, CURRENT_PARTITIONS)
-    return file_count(current.sparkSession, path), rows
+    _write(current, path, CURRENT_PARTITIONS)
+    written = read_current(current.sparkSession, path)
+    return len(written.inputFiles()), written.count()
 
 
 def _read(
