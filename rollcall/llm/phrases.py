@@ -32,8 +32,10 @@ NO_LANGUAGE = "und"
 PIECES = bytes(b + 32 if 65 <= b <= 90 else 10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
 #: Bytes of text cut into suffixes at once.
 BLOCK_BYTES = 6 << 20
-#: The finest share of all suffixes at which a leading phrase counts as heavy. Bounds how many are
-#: known to every task: at most one for each such share and length.
+#: Suffixes that a task should sort at once; there are as many buckets as that takes.
+BUCKET = 250_000
+#: A leading phrase is heavy if it fills half a bucket and this share of all suffixes. Bounds how
+#: many are known to every task: at most one for each such share and length.
 FINEST_SHARE = 1 / 20_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -82,9 +84,10 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
         yield lang, b"\n".join(texts)
 
 
-def _heavy(texts: DataFrame, share: float) -> tuple[DataFrame, dict[str, list[np.ndarray]]]:
-    """``lang, n`` (all words of each language), and the names of the phrases of one, two and three
-    words that lead at least twice ``share`` of all suffixes."""
+def _heavy(texts: DataFrame) -> tuple[DataFrame, int, dict[str, list[np.ndarray]]]:
+    """``lang, n`` (all words of each language), the number of buckets for them, and the names of the
+    heavy phrases of one, two and three words."""
+    share = FINEST_SHARE
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _texts_by_language(batches):
@@ -107,12 +110,13 @@ def _heavy(texts: DataFrame, share: float) -> tuple[DataFrame, dict[str, list[np
     found = saved(found.groupBy("lang", "length", "name").agg(F.sum("n").alias("n")), "heavy-phrases")
     words = found.filter("length = 0").select("lang", "n")
     total = words.agg(F.sum("n")).first()[0] or 0
+    least = max(BUCKET / 2, share * total)
     heavy: dict[str, list] = {}
     for lang, length, name in (
-        found.filter((F.col("length") > 0) & (F.col("n") >= share * total)).select("lang", "length", "name").collect()
+        found.filter((F.col("length") > 0) & (F.col("n") >= least)).select("lang", "length", "name").collect()
     ):
         heavy.setdefault(lang, [[] for _ in range(LONGEST - 1)])[length - 1].append(name)
-    return words, {lang: [np.array(names, np.int64).view(np.uint64) for names in each] for lang, each in heavy.items()}
+    return words, 1 + total // BUCKET, {lang: [np.array(names, np.int64).view(np.uint64) for names in each] for lang, each in heavy.items()}
 
 
 PARCEL = "lang string, depth int, bucket int, phrase binary, n bigint, words binary, codes binary, weights binary"
@@ -245,10 +249,8 @@ def phrase_collocations(docs: DataFrame, least: int = 30, top: int = 2_000, cont
     frequent phrase, then by bytes. A null text is empty, a null language ``und``; every row counts,
     repeated ones too. Other columns are ignored.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 8 * partitions
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), text_or_empty().alias("text"))
-    words, heavy = _heavy(texts, max(FINEST_SHARE, 0.5 / buckets))
+    words, buckets, heavy = _heavy(texts)
     counts = saved(_phrase_counts(_parcels(texts, heavy, buckets), least), "phrase-counts")
 
     split = counts.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))

@@ -91,9 +91,9 @@ def plain_phrases(rows) -> set:
     return out
 
 
-@pytest.mark.parametrize("finest", [phrases.FINEST_SHARE, 0.5])
-def test_phrases(docs, rows, monkeypatch, finest):
-    monkeypatch.setattr(phrases, "FINEST_SHARE", finest)
+@pytest.mark.parametrize("bucket", [phrases.BUCKET, 700, 40])
+def test_phrases(docs, rows, monkeypatch, bucket):
+    monkeypatch.setattr(phrases, "BUCKET", bucket)
     got = [tuple(row) for row in phrases.phrase_collocations(docs).collect()]
     assert len(got) == len(set(got)) > 50
     assert set(got) == plain_phrases(rows)
