@@ -23,6 +23,8 @@ from rollcall.session import saved
 WORDS_ONLY = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 #: Shares are counted in parts of a billion.
 WHOLE = 1_000_000_000
+#: Terms for which a task compares all sources at once.
+TERMS_AT_ONCE = 8_000
 #: Entries of the counters that a task keeps before it passes them on.
 MOST_ENTRIES = 500_000
 
@@ -117,7 +119,6 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, smoothing: int = 5, t
     Ranks start at 1, the largest value first, ties in the byte order of ``item``. Nulls count as
     empty text. A source without any counted term is still compared. Other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts = saved(_term_counts(docs), "term-counts")
     usual = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n_lang"))
@@ -138,7 +139,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, smoothing: int = 5, t
         _share("n_lang", "total_lang", smoothing).alias("usual_share"),
     )
     none = F.when(F.col("terms") > 0, _share("0", "total", smoothing)).otherwise(0).alias("none")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (languages.agg(F.max("terms")).first()[0] or 0) // TERMS_AT_ONCE
     pairs = _distances(shares, groups.select("lang", "source", none), parts)
     above = shares.filter("share > usual_share").select(
         "lang", "source", F.col("term").alias("item"), (F.col("share") - F.col("usual_share")).alias("value")
