@@ -38,3 +38,42 @@ def test_unreadable_archives_are_named(spark):
     rows = archives.archive_lines(df, "other.txt").orderBy("dir_name").collect()
     assert [r.line for r in rows] == [None, None]
     assert rows[0].problem == "has no member other.txt" and rows[1].problem.startswith("is damaged")
+
+
+def test_members_are_read_without_the_rest_of_their_archive(spark, scratch):
+    """A made-up archive with a large stored member: the small one's task must not read past it."""
+    folder = os.path.join(scratch.removeprefix("file:"), "2024-05-01")
+    os.makedirs(folder)
+    path = os.path.join(folder, "register.zip")
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("large.bin", bytes(50_000_000))
+        archive.writestr("small.txt", b"one\ntwo\n")
+
+    def counting(uri):
+        file = archives.open_seekable(uri)
+
+        class Counted(io.RawIOBase):
+            taken = 0
+
+            def read(self, size=-1):
+                data = file.read(size if size >= 0 else None)
+                self.taken += len(data)
+                if self.taken > 1_000_000:
+                    raise MemoryError("read more than its member")
+                return data
+
+            def seek(self, *place):
+                return file.seek(*place)
+
+            def tell(self):
+                return file.tell()
+
+            def seekable(self):
+                return True
+
+        return Counted()
+
+    lines = archives.read_zip_lines(spark, f"{folder}/*.zip", "small.txt", counting).collect()
+    assert [(r.line_no, bytes(r.line)) for r in lines] == [(0, b"one"), (1, b"two")]
+    every = archives.read_zip_lines(spark, f"{folder}/*.zip").select("member").distinct().collect()
+    assert {r.member for r in every} == {"large.bin", "small.txt"}

@@ -63,3 +63,16 @@ def test_change_extract_reads_only_its_partitions(spark, scratch):
     assert "county_id" in plan.split("PartitionFilters")[1].split("\n")[0]
     want = table.filter((table.delta_date == d) & (table.county_id == 37)).count()
     assert out.count() == want
+
+
+@pytest.mark.parametrize("name", ["snapshot_delta", "quick_diff"])
+def test_only_changed_people_are_shuffled_with_all_columns(spark, monkeypatch, name):
+    """Rows that reach the last join: a few more than the changed ones, far from all."""
+    from rollcall.operators import changes
+
+    sifted = []
+    real = changes.sift
+    monkeypatch.setattr(changes, "sift", lambda rows, *rest: sifted.append((rows, real(rows, *rest))) or sifted[-1][1])
+    changed = getattr(jobs, name)(spark, data_root("sf0.001")).count()
+    before, after = (df.count() for df in sifted[0])
+    assert after <= changed * 1.1 + 5 < before / 2
