@@ -32,6 +32,7 @@ from rollcall.operators import quality as qa
 from rollcall.operators import reports as rp
 from rollcall.operators import requests as rq
 from rollcall.operators import reviews as rv
+from rollcall.operators import turfs as tf
 from rollcall.operators import versions as vs
 from rollcall.plans import archived as ar
 from rollcall.plans import downloads as dl
@@ -332,6 +333,11 @@ def county_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return qa.county_name_conflicts(_history(spark, root))
 
 
+def canvass_turfs(spark: SparkSession, root: str, max_voters: int = 20) -> DataFrame:
+    """Every address of the current register with the walking turf it belongs to."""
+    return tf.canvass_turfs(_current(spark, root), max_voters)
+
+
 def field_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every change to any field of a person's registration, with old and new values."""
     return fl.field_changes(_history(spark, root))
