@@ -1,15 +1,19 @@
 """Documents that share most of their five-word passages.
 
-Candidates come from bands of min-hashes: texts that agree in all min-hashes of some band may be
-similar. The length of the bands follows from the threshold, so that a pair at the threshold meets
-in some band with the wanted chance. Texts that meet, directly or through others, form a pool; inside a pool every
+Candidates come from a forest of min-hash signatures. In each tree texts are sorted by their
+signature, and those that begin alike meet. How much must agree depends on the place: prefixes are
+as short as the wanted recall needs, but where a crowd meets under one prefix, its texts go on to
+longer prefixes in as many more trees as keep the recall. Texts that meet are compared by their whole signatures;
+those that may reach the threshold, directly or through others, form a pool. Inside a pool every
 pair is compared exactly, in blocks, so that a pool of any size is spread over many tasks. A
 task returns counts and a spanning forest of the links it found, never the pairs themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,22 +27,33 @@ from rollcall.session import saved
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+
+#: Trees of the shortest prefixes.
 TREES = 24
-SIGNATURE = 8
 
 #: Chance that a pair exactly at the threshold becomes a candidate.
 RECALL = 0.999
 
-#: Texts that one task compares with each other.
+#: More texts than this under one prefix are a crowd, which longer prefixes divide.
+CROWD = 256
+
+#: Texts, and words of texts, that one task compares with each other.
 BLOCK = 1000
+BLOCK_WORDS = 1 << 20
 
 
-def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
-    """How much of a signature must agree: all of it, shortened until ``recall`` is reached."""
-    length = SIGNATURE
+def forest(threshold: float = THRESHOLD, recall: float = RECALL) -> list[tuple[int, int]]:
+    """(length of the prefix, number of trees), first for all texts, then for those in crowds.
+
+    A prefix of n min-hashes agrees with a chance of ``threshold`` to the power of n.
+    """
+    length = 8
     while length > 1 and 1 - (1 - threshold**length) ** TREES < recall:
         length -= 1
-    return length
+    longer = length + max(1, 2 * length // 3)
+    if threshold >= 1:
+        return [(length, TREES), (longer, TREES)]
+    return [(length, TREES), (longer, math.ceil(math.log(1 - recall) / math.log(1 - threshold**longer)))]
 
 
 def _text_key(text: Column) -> Column:
@@ -75,17 +90,19 @@ def _shingles(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return total, counts
 
 
-def _prefixes(shingles: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-    """[text with shingles, tree]: a hash of the first ``length`` min-hashes in each tree."""
-    draws = np.random.default_rng(0).integers(0, 2**63, (TREES, SIGNATURE, 2), np.uint64)
+def _signatures(shingles: np.ndarray, counts: np.ndarray, length: int, trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text with shingles: a hash of its prefix in each tree, and a byte of each min-hash."""
+    draws = np.random.default_rng(length).integers(0, 2**63, (trees, length, 2), np.uint64)
     first = np.cumsum(counts) - counts
     first = first[counts > 0]
-    out = np.zeros((len(first), TREES), np.uint64)
-    for tree in range(TREES):
-        for flip, factor in draws[tree, :length]:
+    nodes = np.zeros((len(first), trees), np.uint64)
+    marks = np.zeros((len(first), trees, length), np.uint8)
+    for tree in range(trees):
+        for depth, (flip, factor) in enumerate(draws[tree]):
             least = np.minimum.reduceat((shingles ^ flip) * (factor | np.uint64(1)), first)
-            out[:, tree] = _mixed(out[:, tree] + least + np.uint64(tree))
-    return out
+            nodes[:, tree] = _mixed(nodes[:, tree] + least + np.uint64(tree))
+            marks[:, tree, depth] = least & np.uint64(255)
+    return nodes, marks.reshape(len(first), trees * length)
 
 
 def _pieces(words: pa.ListArray, most: int = 1 << 19) -> Iterator[tuple[int, int]]:
@@ -97,39 +114,109 @@ def _pieces(words: pa.ListArray, most: int = 1 << 19) -> Iterator[tuple[int, int
         start = stop
 
 
-def _sketches(texts: DataFrame, length: int) -> DataFrame:
-    """``id, key, prefixes`` for every row; ``prefixes`` is null for a text without words."""
+def _sketches(texts: DataFrame, length: int, trees: int) -> DataFrame:
+    """``id, key, words, nodes, marks`` for every row: the number of words, the prefixes and the
+    signature; the last two are empty for a text without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in _pieces(batch.column("words")):
                 part = batch.slice(start, stop - start)
                 shingles, counts = _shingles(part.column("words"))
-                found = np.zeros((0, TREES), np.uint64)
+                nodes, marks = np.zeros((0, trees), np.uint64), np.zeros((0, trees * length), np.uint8)
                 if len(shingles):
-                    found = _prefixes(shingles, counts, length)
+                    nodes, marks = _signatures(shingles, counts, length, trees)
                 # A missing list starts where the next one does.
-                bounds = np.concatenate([[0], np.cumsum(np.where(counts > 0, TREES, 0))])
+                bounds = np.concatenate([[0], np.cumsum(np.where(counts > 0, trees, 0))])
                 lists = pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(found.ravel().view(np.int64))
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("key"), lists], names=["id", "key", "prefixes"]
+                    pa.array(bounds, pa.int32()), pa.array(nodes.ravel().view(np.int64))
                 )
+                rows = iter(marks)
+                signatures = pa.array([next(rows).tobytes() if n else b"" for n in counts], pa.binary())
+                columns = [part.column("id"), part.column("key"), pa.array(counts, pa.int64()), lists, signatures]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "words", "nodes", "marks"])
 
     return texts.select("id", "key", _word_hashes(F.col("text")).alias("words")).mapInArrow(
-        sketch, "id bigint, key binary, prefixes array<bigint>"
+        sketch, "id bigint, key binary, words bigint, nodes array<bigint>, marks binary"
     )
 
 
-def _pools(sketches: DataFrame) -> DataFrame:
-    """``key, pool`` for every text that meets another one in some tree."""
-    texts = sketches.groupBy("key").agg(F.first("prefixes").alias("prefixes"))
-    spots = saved(texts.select("key", F.explode("prefixes").alias("prefix")), "prefixes")
-    shared = spots.groupBy("prefix").agg(F.min("key").alias("hub"), F.max("key").alias("last"))
-    edges = spots.join(shared.filter("hub != last").select("prefix", "hub"), "prefix")
-    met = connected_components(edges.select(F.col("key").alias("a"), F.col("hub").alias("b")))
-    return met.toDF("key", "pool")
+def _by_node(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and signatures of one node at a time, from rows that are sorted by node."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        marks = np.frombuffer(b"".join(batch["marks"]), np.uint8).reshape(len(batch), -1)
+        rows = [batch["node"].to_numpy(), batch["key"].to_numpy(), marks]
+        if held is not None:
+            rows = [np.concatenate(both) for both in zip(held, rows, strict=True)]
+        nodes, keys, marks = rows
+        bounds = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1)]
+        for start, stop in zip(bounds, bounds[1:], strict=False):
+            yield keys[start:stop], marks[start:stop]
+        held = [x[bounds[-1] :] for x in rows]
+    if held is not None:
+        yield held[1], held[2]
+
+
+def _alike(marks: np.ndarray, enough: float) -> np.ndarray:
+    """A label for each signature; those that agree in ``enough`` places, directly or through
+    others, share one."""
+    label = np.arange(len(marks))
+    for me in range(len(marks) - 1):
+        others = me + 1 + np.flatnonzero(label[me + 1 :] != label[me])
+        if len(others):
+            partners = others[(marks[others] == marks[me]).sum(1) >= enough]
+            if len(partners):
+                met = np.unique(label[np.append(partners, me)])
+                label[np.isin(label, met)] = met[0]
+    return label
+
+
+def _met(spots: DataFrame, sketches: DataFrame, places: int, threshold: float) -> DataFrame:
+    """``a, b``: ties between texts that share a node and may reach the threshold."""
+    # Four standard deviations below the number of places that agree at the threshold.
+    enough = places * threshold - 4 * math.sqrt(places * threshold * (1 - threshold))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        a, b = [], []
+        for keys, marks in _by_node(batches):
+            label = _alike(marks, enough)
+            tied = np.flatnonzero(label != np.arange(len(label)))
+            a.extend(keys[tied])
+            b.extend(keys[label[tied]])
+            if len(a) >= 10_000:
+                yield pd.DataFrame({"a": a, "b": b})
+                a, b = [], []
+        yield pd.DataFrame({"a": a, "b": b})
+
+    signed = spots.join(sketches.select("key", "marks"), "key")
+    return signed.repartition("node").sortWithinPartitions("node").mapInPandas(compare, "a binary, b binary")
+
+
+def _pools(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """``key, pool`` for every text that may be similar to another one."""
+    ties, rounds = [], forest(threshold)
+    for length, trees in rounds:
+        sketches = sketches.groupBy("key").agg(F.first("id").alias("id"), F.first(F.struct("nodes", "marks")).alias("s"))
+        sketches = sketches.select("id", "key", "s.*")
+        spots = saved(sketches.select("key", F.explode("nodes").alias("node")), "nodes")
+        nodes = spots.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("hub"))
+        shared = saved(spots.join(nodes.filter("size > 1"), "node"), "shared-nodes")
+        ties.append(saved(_met(shared.filter(F.col("size") <= CROWD), sketches, length * trees, threshold), "ties"))
+        crowded = shared.filter(F.col("size") > CROWD)
+        if (length, trees) == rounds[-1]:
+            ties.append(crowded.select(F.col("key").alias("a"), F.col("hub").alias("b")))
+            break
+        # Enough trees without a crowd find all partners of a text.
+        missed = F.pow(F.lit(1 - threshold**length), F.lit(trees) - F.count(F.lit(1)))
+        short = crowded.groupBy("key").agg(missed.alias("missed")).filter(F.col("missed") > 1 - RECALL)
+        short = saved(short.join(sketches, "key").select("id", "key"), "crowded")
+        if short.isEmpty():
+            break
+        sketches = saved(_sketches(texts.join(short, ["id", "key"]), *rounds[-1]), "sketches")
+    return connected_components(reduce(DataFrame.unionByName, ties)).toDF("key", "pool")
 
 
 def _linked(mine: list[np.ndarray], others: list[np.ndarray], threshold: float) -> Iterator[np.ndarray]:
@@ -177,12 +264,14 @@ def _compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 def _links(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """``key, links, tie`` for texts of pools; a text may have several rows."""
-    copies = sketches.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("id"))
-    pools = saved(_pools(sketches), "pools")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    sizes = pools.groupBy("pool").agg(F.count(F.lit(1)).alias("size")).select("pool", blocks.alias("blocks"))
-    bins = max(1, pools.count() // BLOCK)
-    members = pools.join(sizes, "pool").join(copies, "key")
+    copies = sketches.groupBy("key").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("id").alias("id"), F.first("words").alias("words")
+    )
+    pools = saved(_pools(texts, sketches, threshold).join(copies, "key"), "pools")
+    load = F.greatest(F.count(F.lit(1)) / BLOCK, F.coalesce(F.sum("words"), F.lit(0)) / BLOCK_WORDS)
+    sizes = pools.groupBy("pool").agg(F.ceil(load).cast("int").alias("blocks"))
+    bins = max(1, math.ceil(pools.agg(load).first()[0]))
+    members = pools.drop("words").join(sizes, "pool")
     members = members.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
 
     def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +303,7 @@ def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     smallest id there."""
     texts = docs.select(id_or_least("doc_id").alias("id"), text_or_empty().alias("text"))
     texts = texts.withColumn("key", _text_key(F.col("text")))
-    sketches = saved(_sketches(texts, prefix_length(threshold)), "sketches")
+    sketches = saved(_sketches(texts, *forest(threshold)[0]), "sketches")
     links = saved(_links(texts, sketches, threshold), "links")
     classes = connected_components(links.select(F.col("key").alias("a"), F.col("tie").alias("b")))
     counted = links.groupBy("key").agg(F.sum("links").alias("links"))

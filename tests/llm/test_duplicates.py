@@ -79,6 +79,29 @@ def test_pools_larger_than_a_block(make, monkeypatch):
     assert {(r.class_id, r.links) for r in rows} == {(0, 39)}
 
 
+def test_crowds_are_divided_by_longer_prefixes(make, monkeypatch):
+    """Pages that share half of a template meet in crowds, yet only near copies are compared."""
+    template = [f"t{n}" for n in range(130)]
+    pages = [" ".join([*template, *(f"p{page}w{n}" for n in range(65))]) for page in range(120)]
+    copies = [page + " end" for page in pages[:30]]
+    monkeypatch.setattr(near_duplicates, "CROWD", 12)
+    docs = make(*enumerate(pages + copies))
+    rows = near_duplicates.near_duplicates(docs).collect()
+    assert {r.doc_id: (r.class_id, r.links) for r in rows} == {
+        n: (n % 120, int(n < 30 or n >= 120)) for n in range(150)
+    }
+    texts = docs.selectExpr("doc_id as id", "text", "unhex(md5(text)) as key")
+    sketches = near_duplicates._sketches(texts, *near_duplicates.forest()[0])
+    pools = near_duplicates._pools(texts, sketches, 0.8).groupBy("pool").count().collect()
+    assert len(pools) >= 25 and max(r["count"] for r in pools) <= 6
+
+
+def test_every_part_of_the_forest_reaches_the_recall():
+    for threshold in (0.5, 0.8, 0.9):
+        for length, trees in near_duplicates.forest(threshold):
+            assert 1 - (1 - threshold**length) ** trees >= near_duplicates.RECALL
+
+
 def test_near_duplicates_of_odd_rows(odd):
     rows = near_duplicates.near_duplicates(odd).collect()
     assert len(rows) == 12
