@@ -31,6 +31,7 @@ from rollcall.operators import propensity as pr
 from rollcall.operators import quality as qa
 from rollcall.operators import reports as rp
 from rollcall.operators import requests as rq
+from rollcall.operators import returns as rt
 from rollcall.operators import reviews as rv
 from rollcall.operators import turfs as tf
 from rollcall.operators import versions as vs
@@ -45,7 +46,7 @@ from rollcall.sources import archives as az
 from rollcall.sources import catalog as cat
 from rollcall.sources import landed as ld
 from rollcall.schema import CHANGE_COLUMNS, CHANGE_SCHEMA, CURRENT_COLUMNS, NEWER_COLUMNS, SOURCE_COLUMNS, further_columns
-from rollcall.session import new_run_dir
+from rollcall.session import new_run_dir, saved
 from rollcall.sources.tables import latest_snapshot, load_history, load_table, table_path
 from rollcall.streaming import arrivals as st
 
@@ -536,9 +537,14 @@ def refresh_from_archives(spark: SparkSession, root: str, warehouse: str | None
     return ar.refresh_from_archives(archives, _history(spark, root), _warehouse(spark, "archives", warehouse))
 
 
+def _deliveries(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Landed files, their catalog, archives and the staged history."""
+    tables = [load_table(spark, root, n) for n in ("landed_lines", "snapshot_catalog", "landed_archives")]
+    return [*tables, _history(spark, root)]
+
+
 def _refresh_from_deliveries(spark: SparkSession, root: str, wh: rf.RegisterWarehouse) -> None:
-    landed, catalog, archives = (load_table(spark, root, n) for n in ("landed_lines", "snapshot_catalog", "landed_archives"))
-    ar.refresh_from_deliveries(landed, catalog, archives, _history(spark, root), wh)
+    ar.refresh_from_deliveries(*_deliveries(spark, root), wh)
 
 
 def refresh_all_deliveries(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -812,6 +818,18 @@ def duplicate_person_linkage(spark: SparkSession, root: str) -> DataFrame:
     return lk.duplicate_person_linkage(_current(spark, root), decisions)
 
 
+def returns_under_new_keys(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """New registrations, over all deliveries, of people who were listed before under another key.
+    How many of each date's new keys are returns is logged."""
+    reviewed = load_table(spark, root, "reviewed_pairs")
+    decisions = rv.fit_decisions(reviewed.filter(F.col("same_person").isNotNull()))
+    history = ar.stage_deliveries(*_deliveries(spark, root), _warehouse(spark, "returns", warehouse))
+    found = saved(rt.returns_under_new_keys(history, decisions), "returns-found")
+    for row in rt.returns_by_date(rt.key_listings(history), found).orderBy("delta_date").collect():
+        log.info("%s: %d of %d new keys are returns", row["delta_date"], row["returns"], row["new_keys"])
+    return found
+
+
 # --- clerks' reviews ---------------------------------------------------------------------
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 SIEVE_BITS = 1 << 27
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, keys: list[str], bits: int = SIEVE_BITS) -> DataFrame:
     """``rows`` without most of those whose ``keys`` are not among the ``wanted``. No wanted row is
-    lost; a null counts as a value like any other."""
-    place = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_BITS))
+    lost; a null counts as a value like any other. Fewer ``bits`` cost less when few keys are wanted."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(bits))
     marks = (
         wanted.select(place.alias("_place"))
         .groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))

@@ -74,16 +74,24 @@ def refresh_from_archives(
     return warehouse.read_changes([r[0] for r in dates.collect()])
 
 
-def refresh_from_deliveries(
+def stage_deliveries(
     landed: DataFrame, catalog: DataFrame, archives: DataFrame, base_history: DataFrame, warehouse: RegisterWarehouse
-) -> None:
-    """Bring the published tables up to date from every delivery there is.
+) -> DataFrame:
+    """Stage every delivery that the warehouse lacks; returns the whole history.
 
     A date that arrives in several ways is taken from ``base_history`` first, then from the ``landed``
-    files of the ``catalog``, then from the ``archives``. A second run builds nothing.
+    files of the ``catalog``, then from the ``archives``.
     """
     RegisterRefresh(warehouse, base_history, landed, catalog).run_staging()
     stage_archives(archives, base_history, warehouse)
-    history = warehouse.whole_history(base_history)
+    return warehouse.whole_history(base_history)
+
+
+def refresh_from_deliveries(
+    landed: DataFrame, catalog: DataFrame, archives: DataFrame, base_history: DataFrame, warehouse: RegisterWarehouse
+) -> None:
+    """Bring the published tables up to date from every delivery there is, as
+    :func:`stage_deliveries` takes them. A second run builds nothing."""
+    history = stage_deliveries(landed, catalog, archives, base_history, warehouse)
     publish_pending_changes(history, warehouse)
     publish_latest_current(history, warehouse)
