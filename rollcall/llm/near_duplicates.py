@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.frames import free_names, id_or_least, text_or_empty
 from rollcall.operators.components import connected_components
+from rollcall.operators.sieve import sift
 from rollcall.session import saved
 
 SHINGLE_WORDS = 5
@@ -41,6 +42,9 @@ CROWD = 256
 BLOCK = 1000
 BLOCK_WORDS = 1 << 20
 
+#: Size of the sieve that keeps texts without partners out of a shuffle.
+SIEVE_BITS = 1 << 24
+
 
 def forest(threshold: float = THRESHOLD, recall: float = RECALL) -> list[tuple[int, int]]:
     """(length of the prefix, number of trees), first for all texts, then for those in crowds.
@@ -191,7 +195,8 @@ def _met(spots: DataFrame, sketches: DataFrame, places: int, threshold: float) -
                 a, b = [], []
         yield pd.DataFrame({"a": a, "b": b})
 
-    signed = spots.join(sketches.select("key", "marks"), "key")
+    signatures = sketches.select("key", "marks").dropDuplicates(["key"])
+    signed = spots.join(signatures, "key")
     return signed.repartition("node").sortWithinPartitions("node").mapInPandas(compare, "a binary, b binary")
 
 
@@ -199,9 +204,8 @@ def _pools(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame
     """``key, pool`` for every text that may be similar to another one."""
     ties, rounds = [], forest(threshold)
     for length, trees in rounds:
-        sketches = sketches.groupBy("key").agg(F.first("id").alias("id"), F.first(F.struct("nodes", "marks")).alias("s"))
-        sketches = sketches.select("id", "key", "s.*")
-        spots = saved(sketches.select("key", F.explode("nodes").alias("node")), "nodes")
+        distinct = sketches.groupBy("key").agg(F.first("nodes").alias("nodes"))
+        spots = saved(distinct.select("key", F.explode("nodes").alias("node")), "nodes")
         nodes = spots.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("hub"))
         shared = saved(spots.join(nodes.filter("size > 1"), "node"), "shared-nodes")
         ties.append(saved(_met(shared.filter(F.col("size") <= CROWD), sketches, length * trees, threshold), "ties"))
@@ -212,10 +216,11 @@ def _pools(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame
         # Enough trees without a crowd find all partners of a text.
         missed = F.pow(F.lit(1 - threshold**length), F.lit(trees) - F.count(F.lit(1)))
         short = crowded.groupBy("key").agg(missed.alias("missed")).filter(F.col("missed") > 1 - RECALL)
-        short = saved(short.join(sketches, "key").select("id", "key"), "crowded")
+        short = sketches.select("id", "key").join(short, "key")
+        short = saved(short.groupBy("key").agg(F.min("id").alias("id")), "crowded")
         if short.isEmpty():
             break
-        sketches = saved(_sketches(texts.join(short, ["id", "key"]), *rounds[-1]), "sketches")
+        sketches = saved(_sketches(sift(texts, short, ["key"], SIEVE_BITS).join(short, ["id", "key"]), *rounds[-1]), "sketches")
     return connected_components(reduce(DataFrame.unionByName, ties)).toDF("key", "pool")
 
 
@@ -285,7 +290,7 @@ def _links(texts: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(sets, pa.binary())], names=[*names, "shingles"])
 
     kept = ["key", "pool", "copies", "block", "blocks"]
-    words = texts.join(members, ["id", "key"]).select(*kept, _word_hashes(F.col("text")).alias("words"))
+    words = sift(texts, members, ["key"], SIEVE_BITS).join(members, ["id", "key"]).select(*kept, _word_hashes(F.col("text")).alias("words"))
     schema = "key binary, pool binary, copies bigint, block int, blocks int, shingles binary"
     sets = words.mapInArrow(shingle_sets, schema)
     # Every block of a pool meets every other; pools of one block share tasks.
