@@ -78,3 +78,31 @@ def test_a_query_that_repeats_finds_as_many_neighbours(spark):
     asked = spark.createDataFrame([(0, [9.0, 1.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0])], vectors.schema)
     got = neighbours.nearest(neighbours.build_index(vectors), asked, 4).orderBy("rank").collect()
     assert [(r.rank, r.vec_id, r.score) for r in got] == [(n, n, float(n)) for n in range(1, 5)]
+
+
+def test_an_id_that_repeats_in_the_index_is_found_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_COMPONENTS", 8)  # several scans
+    # Invented vectors on a line; number 3 is there thirty times, at two places.
+    rows = [(i, [float(i), 1.0]) for i in range(20)] + [(3, [3.0, 1.0])] * 20 + [(3, [1.5, 1.0])] * 9
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(1)
+    got = neighbours.nearest(neighbours.build_index(vectors), vectors.filter("vec_id % 2 = 0"), 3)
+    found = {}
+    for row in got.orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append((row.vec_id, row.score))
+    assert set(found) == set(range(0, 20, 2))
+    assert found[0] == [(1, 1.0), (3, 1.5), (2, 2.0)]
+    assert found[10] == [(9, 1.0), (11, 1.0), (8, 2.0)]
+
+
+def test_byte_tables_add_up_to_the_product_with_the_signs():
+    draw = np.random.default_rng(1)
+    turned, signs = draw.standard_normal((3, 21)), draw.integers(0, 2, (5, 21))
+    codes = np.packbits(signs.astype(bool), axis=1)
+    tables = neighbours.byte_tables(turned)
+    sums = sum(tables[place][codes[:, place]] for place in range(codes.shape[1]))
+    assert np.allclose(sums, (2 * signs - 1) @ turned.T, atol=1e-4)
+
+
+def test_no_vectors(spark):
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<double>")
+    assert neighbours.nearest(neighbours.build_index(vectors), vectors).count() == 0
