@@ -743,7 +743,7 @@ def _delta_dates(history: DataFrame) -> DataFrame:
 def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-snapshot forecast of new registrations and moves per county."""
     history = _history(spark, root)
-    return fc.churn_forecast(ch.delta_history(history), _delta_dates(history))
+    return fc.churn_forecast(ch.delta_history(history), ch.history_pairs(history))
 
 
 # --- ad-hoc diff of landed files ---------------------------------------------------------
@@ -807,7 +807,7 @@ def churn_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How well the county forecast would have predicted the newest date from the earlier
     ones, next to repeating the previous date: ``measure, forecast_mae, naive_mae``."""
     history = _history(spark, root)
-    return fc.backtest(ch.delta_history(history), _delta_dates(history))
+    return fc.backtest(ch.delta_history(history), ch.history_pairs(history))
 
 
 def duplicate_person_linkage(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,16 +120,73 @@ def test_contact_clusters_match_union_find(spark):
 
 
 def test_forecast_runs_per_county_and_backtests(spark, history):
-    dates = changes.history_pairs(history).select(F.col("snapshot_date").alias("delta_date"))
+    pairs = changes.history_pairs(history)
     delta = changes.delta_history(history)
-    f = forecast.churn_forecast(delta, dates)
+    f = forecast.churn_forecast(delta, pairs)
     counties = delta.filter("county_id IS NOT NULL").select("county_id").distinct().count()
     assert f.count() == counties
     assert f.filter("new_registrations < 0 OR moved_counties < 0").count() == 0
-    scores = forecast.backtest(delta, dates).collect()
+    scores = forecast.backtest(delta, pairs).collect()
     assert {r.measure for r in scores} == set(forecast.MEASURES)
 
 
+def test_forecast_follows_the_days_and_a_trend(spark):
+    # Invented changes: snapshots 7, 14, 7 and 7 days apart. New registrations come at two a day
+    # in county 1 and one a day in county 2; moves between counties grow from snapshot to snapshot.
+    dates = [datetime.date(2024, 1, d) for d in (1, 8, 22, 29)] + [datetime.date(2024, 2, 5)]
+    pairs = spark.createDataFrame(list(zip(dates[1:], dates)), "snapshot_date date, prev_date date")
+    rows = []
+    for step, (date, before) in enumerate(zip(dates[1:], dates), 1):
+        days = (date - before).days
+        for county in (1, 2):
+            rows += [(county, date, True, False, False)] * (days * (3 - county))
+            rows += [(county, date, False, True, False)] * (days * step * county)
+    delta = spark.createDataFrame(
+        rows, "county_id int, delta_date date, new_registration boolean, moved_counties boolean, moved_precints boolean"
+    )
+    got = {r.county_id: tuple(r)[1:] for r in forecast.churn_forecast(delta, pairs).collect()}
+    assert got == {1: pytest.approx((5, 14, 35, 0)), 2: pytest.approx((5, 7, 70, 0))}
+    errors = {r.measure: tuple(r)[1:] for r in forecast.backtest(delta, pairs).collect()}
+    assert errors["new_registrations"] == pytest.approx((0, 0))
+    assert errors["moved_counties"] == pytest.approx((0, 10.5))
+
+
+def test_forecast_from_one_snapshot(spark):
+    date = datetime.date(2024, 1, 8)
+    pairs = spark.createDataFrame([(date, datetime.date(2024, 1, 1))], "snapshot_date date, prev_date date")
+    delta = spark.createDataFrame(
+        [(1, date, True, False, False)] * 3,
+        "county_id int, delta_date date, new_registration boolean, moved_counties boolean, moved_precints boolean",
+    )
+    assert [tuple(r) for r in forecast.churn_forecast(delta, pairs).collect()] == [(1, 2, pytest.approx(3), 0, 0)]
+
+
+def test_move_model_learns_who_moves(spark):
+    from rollcall.operators import propensity
+
+    # Invented register: of 80 people, those who rent a unit and are young move each time.
+    dates = [datetime.date(2024, 1, d) for d in (1, 8, 15, 22)]
+    people, moves = [], []
+    for n in range(80):
+        mover = n % 4 == 0
+        address = f"{n} OAK ST APT 2" if mover else f"{n} OAK ST"
+        for step, date in enumerate(dates):
+            people.append((date, f"K{n:02}", 1 + step * mover, "P1", 2000 if mover else 1950 + n % 30, None, address,
+                           "UNA", "F", "W", "01/02/2015", "A"))
+            if mover and step:
+                moves.append((f"K{n:02}", date, True, False))
+    history = spark.createDataFrame(
+        people,
+        "snapshot_date date, ncid string, county_id int, precinct_abbrv string, birth_year int, full_phone_number string,"
+        " res_street_address string, party_cd string, gender_code string, race_code string, registr_dt string, status_cd string",
+    )
+    delta = spark.createDataFrame(moves, "ncid string, delta_date date, moved_counties boolean, moved_precints boolean")
+    assert propensity.evaluate(propensity.training_examples(history, delta)) > 0.95
+    chances = {r.ncid: r.move_probability for r in propensity.move_propensity(history, delta).collect()}
+    assert len(chances) == 80
+    assert min(chances[f"K{n:02}"] for n in range(0, 80, 4)) > max(chances[f"K{n:02}"] for n in range(80) if n % 4)
+
+
 def test_move_labels_and_scores(spark, history):
     from rollcall.operators import propensity
 
