@@ -811,11 +811,11 @@ def churn_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_person_linkage(spark: SparkSession, root: str) -> DataFrame:
-    """Registrations of the current register under different keys that belong to one person, by
-    what clerks decided about other pairs."""
+    """Registrations under different keys that belong to one person, by what clerks decided about
+    some pairs: over every snapshot of the register and both sides of all reviewed pairs."""
     reviewed = load_table(spark, root, "reviewed_pairs")
     decisions = rv.fit_decisions(reviewed.filter(F.col("same_person").isNotNull()))
-    return lk.duplicate_person_linkage(_current(spark, root), decisions)
+    return lk.duplicate_person_linkage(lk.registrations(_history(spark, root), reviewed), decisions)
 
 
 def returns_under_new_keys(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -221,7 +221,7 @@ def test_linkage_tells_persons_apart_as_clerks_do(spark):
     people = [
         ("K1", "PENA", "ANA", 1980, "9195550100", "1 OAK ST", "27000"),
         ("K2", "Pena", "Ana", 1980, "9195550100", "1  OAK ST", "27000"),  # K1 again
-        ("K3", "PENA", "ANA", 1980, "7045550111", "977 MILL CREEK RD", "28999"),  # a namesake far away
+        ("K3", "PENA", "ANA", 1961, "7045550111", "977 MILL CREEK RD", "28999"),  # a namesake far away
         ("K4", "WHITAKER", "ROBERT", 1951, "9195550100", "1 OAK ST", "27000"),  # lives with K1
         ("K5", "JONES", "CYNTHIA", 1990, None, "12 ELM AVE", "27001"),
         ("K5", "JONES", "CYNTHIA", 1990, None, None, None),  # one key twice is not a link
@@ -232,8 +232,26 @@ def test_linkage_tells_persons_apart_as_clerks_do(spark):
     df = spark.createDataFrame(people, ", ".join(
         f"{c} {'bigint' if c == 'birth_year' else 'string'}" for c in cols))
     model = reviews.fit_decisions(decided)
-    got = {r.ncid: (r.person_id, r["keys"]) for r in linkage.duplicate_person_linkage(df, model).collect()}
-    assert got == {"K1": ("K1", 2), "K2": ("K1", 2)}
+    got = linkage.duplicate_person_linkage(df, model).collect()
+    assert [(r.ncid_a, r.ncid_b) for r in got] == [("K1", "K2")] and 0.5 < got[0].score <= 1
+
+
+def test_linkage_agrees_with_hidden_decisions(spark, history):
+    from rollcall.operators import linkage, reviews
+    from rollcall.sources.tables import load_table
+
+    reviewed = load_table(spark, data_root("odd"), "reviewed_pairs")
+    part = F.pmod(F.xxhash64("pair_id"), F.lit(5))
+    decided = reviewed.filter("same_person is not null")
+    model = reviews.fit_decisions(decided.filter(part != 0))
+    links = linkage.duplicate_person_linkage(linkage.registrations(history, reviewed), model)
+    linked = {(r.ncid_a, r.ncid_b) for r in links.collect()}
+    assert all(a < b for a, b in linked)
+    hits = collections.defaultdict(list)
+    for r in decided.filter(part == 0).collect():
+        hits[r.same_person].append(tuple(sorted((r.ncid_a, r.ncid_b))) in linked)
+    assert sum(hits[True]) >= 0.9 * len(hits[True])
+    assert sum(hits[False]) <= 0.1 * len(hits[False])
 
 
 def _registrations(spark, people):
