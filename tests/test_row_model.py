@@ -70,3 +70,26 @@ def test_cohort_trends_add_up_to_the_eligible_register(spark):
     for r in jobs.cohort_trends(spark, root).collect():
         got[r.snapshot_date, r.county_id] += r.voters
     assert got == collections.Counter((r["snapshot_date"], r["county_id"]) for r in rows_of(spark, root) if eligible(r))
+
+
+def test_new_registrations_of_all_generations(spark):
+    root = data_root("odd")
+    got = collections.Counter()
+    for r in jobs.new_registration_profile(spark, root).collect():
+        got[r.delta_date, r.county_id] += r.freq
+    assert got == collections.Counter((date, county) for date, county, new, *_ in moves(rows_of(spark, root)) if new)
+
+
+def test_codes_outside_their_sets_are_counted(spark):
+    root = data_root("odd")
+    rows = rows_of(spark, root)
+    newest = max(r["snapshot_date"] for r in rows)
+    current = [r for r in rows if r["snapshot_date"] == newest and eligible(r)]
+    known = {"race": ("race_code", "A B I M O P U W"), "ethnicity": ("ethnic_code", "HL NL UN")}
+    want = collections.Counter(
+        (name, r[column])
+        for name, (column, codes) in known.items()
+        for r in current
+        if r[column] is not None and r[column] not in codes.split(" ")
+    )
+    assert {(r.column_name, r.value): r.freq for r in jobs.domain_violations(spark, root).collect()} == want
