@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.plans.extracts import LINE_END, csv_field
+from rollcall.plans.extracts import LINE_END, csv_fields
 from rollcall.plans.refresh import RegisterWarehouse
 from rollcall.schema import SOURCE_COLUMNS, extract_columns, further_columns
 
@@ -23,8 +23,8 @@ def _records(kind: str, table: DataFrame) -> DataFrame:
     date = F.col("delta_date") if kind == "changes" else F.lit(None).cast("date")
     file = [F.lit(kind).alias("kind"), date.alias("delta_date"), "county_id"]
     table = table.filter(F.col("county_id").isNotNull())
-    fields = (csv_field(F.col(c), table.schema[c].dataType) for c in columns)
-    rows = table.select(*file, F.lit(1).alias("_order"), F.concat_ws(",", *fields).alias("record"))
+    record = F.array_join(csv_fields(table, columns), ",")
+    rows = table.select(*file, F.lit(1).alias("_order"), record.alias("record"))
     header = table.select(*file).distinct().withColumns({"_order": F.lit(0), "record": F.lit(",".join(columns))})
     return header.unionByName(rows)
 
