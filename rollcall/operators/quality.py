@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import eligible_flag
+from rollcall.operators.sieve import sift
 from rollcall.schema import SOURCE_COLUMNS
 
 
@@ -97,14 +98,14 @@ def county_name_conflicts(history: DataFrame) -> DataFrame:
 def exact_duplicate_rows(history: DataFrame) -> DataFrame:
     """Rows identical in every column that occur more than once, with ``copies``.
 
-    A 64-bit hash of each row is counted first (a narrow shuffle with map-side counts);
-    only rows whose hash repeats are then grouped on all their columns, which settles hash
-    collisions and null placement exactly.
+    A 64-bit hash of each row is counted first (a narrow shuffle with map-side counts). Rows whose
+    hash does not repeat stay where they are; the others are grouped on all their columns, which
+    settles hash collisions and null placement exactly.
     """
     cols = history.columns
     hashed = history.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
     repeated = hashed.groupBy("_h").agg(_count().alias("_n")).filter(F.col("_n") > 1)
-    candidates = hashed.join(repeated.select("_h"), "_h", "left_semi")
+    candidates = sift(hashed, repeated, ["_h"])
     return (
         candidates.groupBy(*cols)
         .agg(_count().alias("copies"))

@@ -76,3 +76,8 @@ def test_only_changed_people_are_shuffled_with_all_columns(spark, monkeypatch, n
     changed = getattr(jobs, name)(spark, data_root("sf0.001")).count()
     before, after = (df.count() for df in sifted[0])
     assert after <= changed * 1.1 + 5 < before / 2
+
+
+def test_rows_without_copies_skip_the_shuffle(spark):
+    plan = plan_of(jobs.exact_duplicate_rows(spark, data_root("sf0.001")))
+    assert "LeftSemi" not in plan and "_marks" in plan
