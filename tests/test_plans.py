@@ -81,3 +81,8 @@ def test_only_changed_people_are_shuffled_with_all_columns(spark, monkeypatch, n
 def test_rows_without_copies_skip_the_shuffle(spark):
     plan = plan_of(jobs.exact_duplicate_rows(spark, data_root("sf0.001")))
     assert "LeftSemi" not in plan and "_marks" in plan
+
+
+def test_landed_lines_are_parsed_once_for_diff_and_counts(spark):
+    plan = plan_of(jobs.adhoc_landed_diff(spark, data_root("sf0.001")))
+    assert "landed-diff" in plan and "landed_lines" not in plan
