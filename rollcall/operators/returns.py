@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.reviews import TEXTS, score_pairs
+from rollcall.operators.sieve import sift
 from rollcall.session import saved
 
 COMPARED = [*TEXTS, "birth_year"]
@@ -58,8 +59,9 @@ def _candidates(history: DataFrame, listings: DataFrame) -> DataFrame:
     first = history.select(F.min("snapshot_date")).scalar()
     details = history.select("ncid", "snapshot_date", *COMPARED)
     new = listings.filter(F.col("since") > first).select("ncid", F.col("since").alias("snapshot_date"))
-    new = details.join(new, ["ncid", "snapshot_date"]).distinct()
-    gone = details.join(listings.filter(F.size("missed") > 0).select("ncid", "missed"), "ncid")
+    new = sift(details, new, ["ncid", "snapshot_date"]).join(new, ["ncid", "snapshot_date"]).distinct()
+    gone = listings.filter(F.size("missed") > 0).select("ncid", "missed")
+    gone = sift(details, gone, ["ncid"]).join(gone, "ncid")
     gone = gone.groupBy("ncid", "missed", *COMPARED).agg(F.min("snapshot_date").alias("seen"))
     a, b = (
         side.select(

@@ -86,3 +86,11 @@ def test_rows_without_copies_skip_the_shuffle(spark):
 def test_landed_lines_are_parsed_once_for_diff_and_counts(spark):
     plan = plan_of(jobs.adhoc_landed_diff(spark, data_root("sf0.001")))
     assert "landed-diff" in plan and "landed_lines" not in plan
+
+
+def test_people_who_stay_skip_the_shuffle_of_details(spark):
+    from rollcall.operators import returns
+    from rollcall.sources.tables import load_history
+
+    history = load_history(spark, data_root("sf0.001"))
+    assert "_marks" in plan_of(returns._candidates(history, returns.key_listings(history)))
