@@ -21,6 +21,7 @@ def _cp1252_translation() -> tuple[str, str]:
 
 
 _CP1252_SRC, _CP1252_DST = _cp1252_translation()
+_CONTROL_CLASS = r"[\x{80}-\x{9F}]"
 _UNASSIGNED_CLASS = "[" + "".join(f"\\x{{{b:02X}}}" for b in CP1252_UNASSIGNED) + "]"
 
 
@@ -33,9 +34,11 @@ def cp1252_chars(binary: Column) -> Column:
     """Windows-1252 bytes as text, unassigned bytes kept as U+0081 and so on.
 
     Spark's decoder has no Windows-1252 codec without a legacy setting, so the bytes are read
-    as ISO-8859-1 and the 27 assigned characters of 0x80-0x9F are translated.
+    as ISO-8859-1 and the 27 assigned characters of 0x80-0x9F are translated. Few lines hold any,
+    and looking for them costs much less than translating every character.
     """
-    return F.translate(latin1(binary), _CP1252_SRC, _CP1252_DST)
+    text = latin1(binary)
+    return F.when(text.rlike(_CONTROL_CLASS), F.translate(text, _CP1252_SRC, _CP1252_DST)).otherwise(text)
 
 
 def unassigned_free(text: Column) -> Column:
@@ -51,7 +54,7 @@ def decode_cp1252(binary: Column) -> Column:
 
 def drop_trailing_cr(text: Column) -> Column:
     """Remove one carriage return at the very end of a line."""
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def unquote(field: Column) -> Column:

@@ -26,6 +26,9 @@ from rollcall.sources.landed import parse_lines, unknown_columns
 
 MEMBER = "register_export.txt"
 
+#: One task unpacks an archive, so its lines lie in one file. Small row groups let many tasks parse it.
+LINES_IN_PARTS = {"parquet.block.size": 4 << 20}
+
 
 def _date_of(part: str = "dir_name"):
     return F.to_date(F.substring_index(part, "/", 1))
@@ -38,7 +41,7 @@ def stage_archives(archives: DataFrame, base_history: DataFrame, warehouse: Regi
     known = base_history.select("snapshot_date").union(staged.select("for_date")).distinct()
     waiting = usable_directories(archives).join(F.broadcast(known), "snapshot_date", "left_anti")
     named = waiting.withColumn("dir_name", F.concat_ws("/", "snapshot_date", "archive_id"))
-    lines = saved(archive_lines(named, MEMBER), "archive-lines")
+    lines = saved(archive_lines(named, MEMBER), "archive-lines", **LINES_IN_PARTS)
 
     problems = lines.filter(F.col("problem").isNotNull()).select("dir_name", "problem")
     # An archive that is still damaged when it is tried again replaces its earlier report.

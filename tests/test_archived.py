@@ -6,14 +6,16 @@ import collections
 import io
 import zipfile
 
+import pyarrow.parquet as pq
 import pyspark.sql.functions as F
 
 from conftest import data_root
 from rollcall import jobs
-from rollcall.plans import extracts
+from rollcall.plans import archived, extracts
 from rollcall.plans.publish import read_current
 from rollcall.plans.refresh import RegisterWarehouse
 from rollcall.schema import further_columns
+from rollcall.session import saved
 from rollcall.sources.tables import load_table
 
 FURTHER = ["middle_name", "name_suffix_lbl", "municipality_desc", "cong_dist_abbrv", "license_ind"]
@@ -51,3 +53,9 @@ def test_archived_deliveries_keep_all_their_columns(spark, scratch):
     county = jobs.busiest_county(current)
     chosen = extracts.export_current(current, f"{scratch}/extract.csv", county, None, ["ncid", "license_ind"])
     assert chosen.columns == ["ncid", "license_ind"]
+
+
+def test_lines_of_one_archive_are_parsed_by_many_tasks(spark):
+    texts = spark.range(200_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 512).alias("line"))
+    (path,) = saved(texts, "lines", **archived.LINES_IN_PARTS).inputFiles()
+    assert pq.ParquetFile(path.removeprefix("file://")).num_row_groups > 4

@@ -42,6 +42,7 @@ def test_every_delivery_is_published_once(spark, scratch):
     assert opened == {"2024-03-23"}
 
     records = downloads.write_county_downloads(wh, f"{scratch}/files")
+    assert not [name for name in records.inputFiles() if "/delta_date=" in name], "published tables are read once"
     county = jobs.busiest_county(wh.read_current())
     text = "\r\n".join(r.record for r in records.filter((F.col("kind") == "current") & (F.col("county_id") == county)).collect())
     read = list(csv.reader(io.StringIO(text, newline="")))
