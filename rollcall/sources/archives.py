@@ -5,13 +5,13 @@ stream, never decompressed whole.
 
 * :func:`read_zip_lines` reads files where they lie. A task seeks to its member and reads no more of
   the archive than that, so archives may be of any size and their members are read in parallel.
-* :func:`archive_lines` reads archives that a table holds as values. A task has one of them in
-  memory at a time, and a value holds at most 2 GiB.
+* :func:`archive_lines` reads archives that a table holds as values of at most 2 GiB. They reach
+  Python in pieces and are put together in a temporary file, so Python's memory does not grow with them.
 """
 
 from __future__ import annotations
 
-import io
+import tempfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "dir_name string, member string, line_no bigint, line binary, problem string"
 BATCH_LINES = 10_000
 
+#: Bytes of an archive that are handed to Python as one value.
+PIECE_BYTES = 4 << 20
+#: Smaller archives are put together in memory.
+SPOOL_BYTES = 32 << 20
+
 
 def _frame(dir_name: str, member: str | None, first: int, lines: list, problem: str | None = None) -> pd.DataFrame:
     numbers = range(first, first + len(lines))
@@ -56,6 +61,17 @@ def _lines_of(file: BinaryIO, dir_name: str, member: str | None, strict: bool) -
         yield _frame(dir_name, name, 0, [None], problem)
 
 
+def archive_pieces(archives: DataFrame) -> DataFrame:
+    """``dir_name, piece, last``: each archive cut into pieces, which follow each other in order. An
+    empty or null archive is one empty piece."""
+    content = F.coalesce("archive", F.lit(b""))
+    start = F.explode(F.sequence(F.lit(0), F.greatest(F.length("archive") - 1, F.lit(0)), F.lit(PIECE_BYTES)))
+    cut = archives.select("dir_name", content.alias("archive")).select("dir_name", "archive", start.alias("start"))
+    last = F.length("archive") - F.col("start") <= PIECE_BYTES
+    piece = F.substring("archive", F.col("start") + 1, F.lit(PIECE_BYTES))
+    return cut.select("dir_name", piece.alias("piece"), last.alias("last"))
+
+
 def archive_lines(archives: DataFrame, member: str | None = None, strict: bool = False) -> DataFrame:
     """``dir_name, member, line_no, line, problem`` of the named member, or of every member, of
     each archive (``dir_name, archive``). Lines are raw bytes without their line feed, numbered
@@ -66,11 +82,16 @@ def archive_lines(archives: DataFrame, member: str | None = None, strict: bool =
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for dir_name, content in zip(batch["dir_name"], batch["archive"]):
-                yield from _lines_of(io.BytesIO(content), dir_name, member, strict)
-
-    return archives.select("dir_name", "archive").mapInPandas(read, LINE_SCHEMA)
+        pieces = (row for batch in batches for row in zip(batch["dir_name"], batch["piece"], batch["last"]))
+        for dir_name, piece, last in pieces:
+            with tempfile.SpooledTemporaryFile(SPOOL_BYTES) as file:
+                file.write(piece)
+                while not last:
+                    _, piece, last = next(pieces)
+                    file.write(piece)
+                yield from _lines_of(file, dir_name, member, strict)
+
+    return archive_pieces(archives).mapInPandas(read, LINE_SCHEMA)
 
 
 def open_seekable(uri: str) -> BinaryIO:

@@ -77,3 +77,23 @@ def test_members_are_read_without_the_rest_of_their_archive(spark, scratch):
     assert [(r.line_no, bytes(r.line)) for r in lines] == [(0, b"one"), (1, b"two")]
     every = archives.read_zip_lines(spark, f"{folder}/*.zip").select("member").distinct().collect()
     assert {r.member for r in every} == {"large.bin", "small.txt"}
+
+
+def test_archives_reach_python_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(archives, "PIECE_BYTES", 100)
+    # Invented lines for the test.
+    lines = [b"line %d" % i for i in range(500)]
+    table = []
+    for day in ("2024-05-01", "2024-05-02"):
+        file = io.BytesIO()
+        with zipfile.ZipFile(file, "w") as archive:
+            archive.writestr("register.txt", b"\n".join(lines))
+        table.append((day, file.getvalue()))
+    df = spark.createDataFrame([*table, ("2024-05-03", None)], "dir_name string, archive binary").coalesce(1)
+    pieces = archives.archive_pieces(df).collect()
+    assert max(len(r.piece) for r in pieces) == 100
+    assert b"".join(bytes(r.piece) for r in pieces) == b"".join(content for _, content in table)
+    found = archives.archive_lines(df, "register.txt").collect()
+    for day, _ in table:
+        assert [bytes(r.line) for r in found if r.dir_name == day] == lines
+    assert [r.problem[:10] for r in found if r.dir_name == "2024-05-03"] == ["is damaged"]
